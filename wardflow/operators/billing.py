@@ -38,10 +38,18 @@ BILL_LINE_COLUMNS = ["tenantid", "consumercode", "demandid", "billid", "billdeta
                      "billtoperiod", "billfromperiod"]
 
 
-def bill_lines(bills: DataFrame) -> DataFrame:
-    """One row per bill detail; header values repeat on each line."""
+def _load_columns(with_load: bool) -> list[str]:
+    return ["load_id", "loaded_at"] if with_load else []
+
+
+def bill_lines(bills: DataFrame, with_load: bool = False) -> DataFrame:
+    """One row per bill detail; header values repeat on each line.
+
+    ``with_load`` appends the load id and load time of each line's row.
+    """
     docs = parse_document(bills, S.BILL_DDL).select(
-        "_doc", child_rows(_doc("billDetails"), S.BILL_DETAIL_DDL).alias("_d"))
+        "_doc", *_load_columns(with_load),
+        child_rows(_doc("billDetails"), S.BILL_DETAIL_DDL).alias("_d"))
     d = F.col("_d")
     return docs.select(
         _doc("tenantId").alias("tenantid"), _doc("consumerCode").alias("consumercode"),
@@ -52,13 +60,14 @@ def bill_lines(bills: DataFrame) -> DataFrame:
         d.getField("amount").alias("billamount"),
         epoch_ms_rounded_ntz(epoch(d.getField("toPeriod"))).alias("billtoperiod"),
         epoch_ms_rounded_ntz(epoch(d.getField("fromPeriod"))).alias("billfromperiod"),
+        *_load_columns(with_load),
     )
 
 
-def demand_lines(demands: DataFrame) -> DataFrame:
+def demand_lines(demands: DataFrame, with_load: bool = False) -> DataFrame:
     """One row per demand detail with its charge and the UTC dates of the period."""
     docs = parse_document(demands, S.DEMAND_DDL).select(
-        "_doc", child_rows(_doc("demandDetails"), S.DEMAND_DETAIL_DDL).alias("_d"))
+        "_doc", *_load_columns(with_load), child_rows(_doc("demandDetails"), S.DEMAND_DETAIL_DDL).alias("_d"))
     d = F.col("_d")
     return docs.select(
         _doc("tenantId").alias("tenantid"), _doc("id").alias("demandid"),
@@ -68,6 +77,7 @@ def demand_lines(demands: DataFrame) -> DataFrame:
         epoch_ms_utc_date(epoch(_doc("auditDetails").getField("lastModifiedTime")))
         .alias("lastmodifiedate"),
         d.getField("id").alias("demanddetailid"), d.getField("taxAmount").alias("demandamount"),
+        *_load_columns(with_load),
     )
 
 

@@ -118,3 +118,39 @@ def user_locations(dedup: DataFrame, subjects_norm: DataFrame, bridge: DataFrame
     return (joined.groupBy("username").agg(pick)
             .select("username", F.col("_p.location").alias("location"),
                     *[F.col("_p." + c).alias(c) for c in GEO]))
+
+
+def high_water_mark(existing: DataFrame):
+    """Greatest src_last_modified_at of a stored location table (None when empty)."""
+    return existing.agg(F.max("src_last_modified_at").alias("h")).first()["h"]
+
+
+def location_increment(subjects: DataFrame, existing: DataFrame) -> DataFrame:
+    """Location changes over only the subject rows modified at or after the target's newest time.
+
+    The mark is one scalar, read once and applied as a literal filter; an
+    empty target (or a NULL mark) means a full load.
+    """
+    h = high_water_mark(existing)
+    if h is None:
+        return location_changes(subjects)
+    modified = utc_timestamp(F.col("last_modified_at"))
+    return location_changes(subjects.where(modified >= F.lit(h)))
+
+
+def location_changes_upsert(subjects: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored location table merged with this run's increment by location id."""
+    inc = location_increment(subjects, stored).alias("n")
+    old = stored.select(*LOCATION_CHANGE_COLUMNS).alias("o")
+    j = old.join(inc, F.col("o.location_id") == F.col("n.location_id"), "full")
+
+    def pick(c):
+        return F.coalesce(F.col("o." + c), F.col("n." + c)).alias(c)
+
+    created = F.least(F.col("o.src_created_timestamp"), F.col("n.src_created_timestamp"))
+    modified = F.greatest(F.col("o.src_last_modified_at"), F.col("n.src_last_modified_at"))
+    merged = j.select(pick("location_id"), *[pick(c) for c in GEO],
+                      created.alias("src_created_timestamp"),
+                      modified.alias("src_last_modified_at"))
+    return merged.withColumn("op_type", change_type(F.col("src_last_modified_at"),
+                                                    F.col("src_created_timestamp")))

@@ -54,10 +54,13 @@ SUPPLY_LOG_COLUMNS = ["meeting_date", "reporting_year", "reporting_month", "ward
                       "days_with_water", "met_27_days_goal"]
 
 
-def supply_log_fact(base: DataFrame) -> DataFrame:
-    """Per log book: days with and without water in the month and the 27-day goal."""
+def supply_log_fact(base: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per log book: days with and without water in the month and the 27-day goal.
+
+    ``carry`` names extra base columns to keep after the fact's own columns.
+    """
     rows = form_rows(base, ob.LOG_BOOK).select(
-        "meeting_date", *GEO, "username",
+        "meeting_date", *GEO, "username", *carry,
         as_int(obs("_obs", ob.REPORTING_YEAR)).alias("reporting_year"),
         obs("_obs", ob.REPORTING_MONTH).alias("reporting_month"),
         _created_wall_clock().alias("created_at_timestamp"),
@@ -70,7 +73,7 @@ def supply_log_fact(base: DataFrame) -> DataFrame:
             .withColumn("days_with_water", with_water)
             .withColumn("met_27_days_goal",
                         F.when(F.col("days_with_water") >= 27, "Yes").otherwise("No"))
-            .select(*SUPPLY_LOG_COLUMNS))
+            .select(*SUPPLY_LOG_COLUMNS, *carry))
 
 
 def attendance_band(text):

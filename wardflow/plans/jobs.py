@@ -7,9 +7,27 @@ tables live in ``wardflow.plans.builds``.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.operators import dimensions as _dim
+from wardflow.operators import flatten as _flatten
+from wardflow.operators import ledger_analytics as _la
+from wardflow.operators import quality as _q
+from wardflow.operators import quarantine as _qa
+from wardflow.operators import survey_analytics as _sa
+from wardflow.operators.billing import bill_lines as _bill_lines
+from wardflow.operators.billing import demand_lines as _demand_lines
+from wardflow.plans import builds as _builds
+from wardflow.plans import storage as _storage
 from wardflow.plans.warehouse import Warehouse
+from wardflow.sources.schemas import BILLING_TABLES
+from wardflow.streaming import jobs as _stream
+
+REPORTING_FIRST_MONTH = _dt.date(2023, 1, 1)
+REPORTING_LAST_MONTH = _dt.date(2024, 12, 1)
+LATE_THRESHOLD_DAYS = 30
 
 
 def normalize_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +128,266 @@ def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).service_scorecard()
+
+
+
+# Ledger and billing analyses
+
+def tenant_collection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _la.tenant_collection_rate(Warehouse(spark, data_dir).monthly_ledger())
+
+
+def consumer_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _la.consumer_running_balance(Warehouse(spark, data_dir).monthly_ledger())
+
+
+def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _la.unmatched_payments(Warehouse(spark, data_dir).monthly_ledger())
+
+
+def arrears_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _la.arrears_aging(Warehouse(spark, data_dir).monthly_ledger())
+
+
+def demands_without_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return _la.demands_without_bills(_demand_lines(wh.raw("demands"), with_load=True),
+                                     wh.demand_latest_version(), wh.bill_lines())
+
+
+def bill_demand_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return _la.bill_demand_reconciliation(_demand_lines(wh.raw("demands"), with_load=True),
+                                          wh.demand_latest_version(),
+                                          _bill_lines(wh.raw("bills"), with_load=True))
+
+
+def payment_detail_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _la.payment_detail_consistency(Warehouse(spark, data_dir).payment_lines())
+
+
+def connection_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _la.connection_status_conflicts(Warehouse(spark, data_dir).raw("water_connections"))
+
+
+def expense_ratio_by_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return _la.expense_ratio_by_tenant(wh.expense_records(), wh.monthly_ledger())
+
+
+def tenant_id_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    docs = [wh.raw(t) for t in ("demands", "payments", "water_connections", "tenant_expenses")]
+    return _la.tenant_id_unmatched(docs, wh.user_tenants())
+
+
+def consumer_payment_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return _la.consumer_payment_delay(wh.payment_lines(), wh.bill_lines())
+
+
+def approx_consumers_per_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _la.approx_consumers_per_tenant(Warehouse(spark, data_dir).demand_lines())
+
+
+# Survey analyses
+
+def user_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sa.user_monthly_activity(Warehouse(spark, data_dir).dedup_encounters())
+
+
+def ward_supply_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sa.ward_supply_monthly(Warehouse(spark, data_dir).supply_log_fact())
+
+
+def district_supply_goal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sa.district_supply_goal_rate(Warehouse(spark, data_dir).supply_log_fact())
+
+
+def water_quality_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sa.water_quality_exceedances(Warehouse(spark, data_dir).water_quality_readings())
+
+
+def water_quality_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sa.water_quality_monthly_trend(Warehouse(spark, data_dir).water_quality_readings())
+
+
+def meeting_attendance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return _sa.meeting_attendance_summary(wh.committee_meeting_fact(), wh.community_meeting_fact())
+
+
+def women_participation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sa.women_participation_rate(Warehouse(spark, data_dir).committee_meeting_fact())
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sa.reporting_gaps(Warehouse(spark, data_dir).supply_log_fact(),
+                              REPORTING_FIRST_MONTH, REPORTING_LAST_MONTH)
+
+
+def late_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sa.late_submissions(Warehouse(spark, data_dir).dedup_encounters(), LATE_THRESHOLD_DAYS)
+
+
+def duplicate_submission_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return _sa.duplicate_submission_audit(wh.normalize_encounters(), wh.dedup_encounters())
+
+
+def orphan_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return _sa.orphan_encounters(wh.dedup_encounters(), wh.raw("subjects"))
+
+
+def voided_activity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sa.voided_activity_audit(Warehouse(spark, data_dir).dedup_encounters())
+
+
+def approx_supply_days_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sa.approx_supply_days_quantiles(Warehouse(spark, data_dir).supply_log_fact())
+
+
+def scorecard_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sa.scorecard_tier_distribution(Warehouse(spark, data_dir).service_scorecard())
+
+
+def district_scorecard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return _sa.district_scorecard_rollup(wh.service_scorecard(), wh.user_tenants())
+
+
+def roster_unreported_wards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sa.roster_unreported_wards(Warehouse(spark, data_dir).roster_coverage())
+
+
+# Utilities: flattening and incremental locations
+
+def flatten_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every top-level observation key of the submissions as a text column, by submission id."""
+    return _flatten.flatten_json(Warehouse(spark, data_dir).raw("encounters"), "observations", "ID")
+
+
+def location_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Increment against a target already loaded from the same subjects (a nightly rerun)."""
+    wh = Warehouse(spark, data_dir)
+    return _dim.location_increment(wh.raw("subjects"), wh.location_changes())
+
+
+def location_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append this run's locations to the location dimension already published from the same subjects."""
+    wh = Warehouse(spark, data_dir)
+    existing = wh.location_dimension().drop("block_level")
+    return _dim.location_backfill(existing, wh.location_changes(), wh.params.run_id,
+                                  wh.params.run_ts)
+
+
+def location_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First load into an empty store, then a rerun merge; returns the stored table."""
+    out = _storage.new_run_dir(spark, "location_changes_upsert")
+    _builds.location_upsert_build(spark, data_dir, out, "load-1")
+    return _builds.location_upsert_build(spark, data_dir, out, "load-2")
+
+
+# Checks
+
+RAW_NOT_NULL = {
+    "encounters": ["ID", "Subject_ID", "audit"],
+    "subjects": ["ID", "Subject_type", "audit"],
+    "roster": ["display_name", "survey_username"],
+    **{t: ["data", "load_id", "loaded_at"] for t in BILLING_TABLES},
+}
+RAW_UNIQUE = {"encounters": "ID", "subjects": "ID", "roster": "survey_username",
+              **{t: "load_id" for t in BILLING_TABLES}}
+
+
+def _union(parts):
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the identifying columns of every raw table."""
+    wh = Warehouse(spark, data_dir)
+    return _union([_q.check_not_null(wh.raw(t), t, cols) for t, cols in RAW_NOT_NULL.items()])
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated identifiers in every raw table."""
+    wh = Warehouse(spark, data_dir)
+    return _union([_q.check_unique(wh.raw(t), t, c) for t, c in RAW_UNIQUE.items()])
+
+
+def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-book day counts outside 0-31."""
+    log = Warehouse(spark, data_dir).supply_log_fact()
+    return _union([_q.check_range(log, "supply_log_fact", "days_no_water", 0, 31),
+                   _q.check_range(log, "supply_log_fact", "days_with_water", 0, 31)])
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared rules over the fact and mart tables built from this folder."""
+    wh = Warehouse(spark, data_dir)
+    rules = _q.declared_rules()
+    tables = {t: getattr(wh, t)() for t in {r.table for r in rules}}
+    return _q.quality_report(spark, tables, rules)
+
+
+# Quarantine
+
+def billing_document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return _qa.billing_document_quarantine({t: wh.raw(t) for t in BILLING_TABLES})
+
+
+def survey_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse(spark, data_dir)
+    return _qa.survey_record_quarantine(wh.raw("encounters"), wh.raw("subjects"))
+
+
+# Builds (write under the session's shared checkpoint folder)
+
+def survey_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _builds.survey_star_build(spark, data_dir, _storage.new_run_dir(spark, "survey_star"))
+
+
+def billing_ledger_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _builds.billing_ledger_build(spark, data_dir,
+                                        _storage.new_run_dir(spark, "billing_ledger"))
+
+
+def nightly_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _builds.nightly_rebuild(spark, data_dir, _storage.new_run_dir(spark, "nightly"))
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild, then return the stored report of the declared rules over that run."""
+    out = _storage.new_run_dir(spark, "nightly")
+    _builds.nightly_rebuild(spark, data_dir, out)
+    return _storage.read_table(spark, out, "quality_report")
+
+
+# Streams (run until the available input is consumed, then read the result)
+
+def encounters_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _storage.new_run_dir(spark, "encounters_stream")
+    _stream.encounters_stream_dedup(spark, data_dir, out, f"{out}/_checkpoint",
+                                    file_glob="encounters.parquet")
+    return _stream.read_dedup(spark, out)
+
+
+def payments_stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _storage.new_run_dir(spark, "payments_stream")
+    _stream.payments_stream_ledger(spark, data_dir, out, f"{out}/_checkpoint",
+                                   file_glob="payments.parquet")
+    return _stream.read_paid_ledger(spark, out)
+
+
+def supply_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _storage.new_run_dir(spark, "supply_log_stream")
+    wh = Warehouse(spark, data_dir)
+    _stream.supply_log_stream(spark, data_dir, wh.raw("subjects"), out, f"{out}/_checkpoint",
+                              file_glob="encounters.parquet")
+    return _stream.read_supply_log(spark, out)
