@@ -9,6 +9,7 @@ it, so readers never see a half-written table; rewriting the same version
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,20 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    On a cluster the setting is required.  A local-mode session without it
+    (a laptop or a test) gets a fresh folder of its own, recorded in the
+    session so that later jobs reuse it.
+    """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="wardflow-")
+        spark.conf.set(CHECKPOINT_CONF, path)
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
