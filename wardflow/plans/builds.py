@@ -9,7 +9,9 @@ rerun with the same run id rewrites the same versions with the same rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,20 @@ SURVEY_TABLES = ["normalize_encounters", "normalize_subjects", "dedup_encounters
 BILLING_STAGING = ["bill_lines", "demand_lines", "payment_lines", "expense_records",
                    "connection_holders"]
 
+ALL_TABLES = SURVEY_TABLES + BILLING_STAGING + ["user_tenants", "monthly_ledger",
+                                                 "income_vs_expense", "roster_coverage",
+                                                 "service_scorecard"]
+
+# Survey tables in dependency levels: each level reads only stored tables of
+# earlier levels (or raw inputs).
+SURVEY_LEVELS = [
+    ["normalize_encounters", "normalize_subjects", "subject_bridge", "activity_dimension",
+     "location_changes"],
+    ["dedup_encounters", "location_dimension"],
+    ["user_locations", "supply_log_fact", "community_meeting_fact", "committee_meeting_fact",
+     "tank_cleaning_fact", "water_quality_fact", "task_matrix"],
+]
+
 # Tables that later steps read back from storage instead of recomputing.
 REUSED = {"normalize_subjects", "dedup_encounters", "subject_bridge", "activity_dimension",
           "supply_log_fact", "bill_lines", "demand_lines", "payment_lines", "expense_records",
@@ -57,43 +73,51 @@ class BuildContext:
     out_dir: str
     version: str
     counts: list
+    parallel_writes: int = 8
+    _lock: threading.Lock = field(default_factory=threading.Lock)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write one table, record its row count, and hand back the stored copy."""
         path = storage.write_table(df, self.out_dir, name, self.version)
         stored = self.spark.read.parquet(path)
-        self.counts.append((name, stored.count()))
-        if name in REUSED:
-            self.warehouse.provide(name, stored)
+        n = stored.count()
+        with self._lock:
+            self.counts.append((name, n))
+            if name in REUSED:
+                self.warehouse.provide(name, stored)
         return stored
 
+    def write_level(self, names: list[str]) -> None:
+        """Write tables that do not depend on each other as concurrent Spark jobs.
+
+        Plans are built on the calling thread; only the writes run in
+        parallel, so the scheduler can overlap small jobs on idle cores.
+        """
+        plans = [(n, getattr(self.warehouse, n)()) for n in names]
+        with ThreadPoolExecutor(max_workers=max(1, self.parallel_writes)) as pool:
+            for f in [pool.submit(self.write, n, df) for n, df in plans]:
+                f.result()
+
     def result(self) -> DataFrame:
-        return self.spark.createDataFrame(self.counts, COUNT_SCHEMA)
+        order = {n: i for i, n in enumerate(ALL_TABLES)}
+        rows = sorted(self.counts, key=lambda r: order.get(r[0], len(order)))
+        return self.spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
-def _context(spark, data_dir, out_dir, params, clean_billing=False):
+def _context(spark, data_dir, out_dir, params):
     params = params or RunParams()
-    wh = Warehouse(spark, data_dir, params)
-    if clean_billing:
-        for t in BILLING_TABLES:
-            wh.provide("raw:" + t, readable_documents(wh.raw(t), t))
-    return BuildContext(spark, wh, out_dir, params.run_id, [])
+    return BuildContext(spark, Warehouse(spark, data_dir, params), out_dir, params.run_id, [])
 
 
 def _survey_steps(ctx: BuildContext) -> None:
-    wh = ctx.warehouse
-    for name in SURVEY_TABLES:
-        ctx.write(name, getattr(wh, name)())
+    for level in SURVEY_LEVELS:
+        ctx.write_level(level)
 
 
-def _billing_steps(ctx: BuildContext, with_user_tenants: bool = True) -> None:
-    wh = ctx.warehouse
-    for name in BILLING_STAGING:
-        ctx.write(name, getattr(wh, name)())
-    if with_user_tenants:
-        ctx.write("user_tenants", wh.user_tenants())
-    ctx.write("monthly_ledger", wh.monthly_ledger())
-    ctx.write("income_vs_expense", wh.income_vs_expense())
+def _billing_steps(ctx: BuildContext) -> None:
+    ctx.write_level(BILLING_STAGING + ["user_tenants"])
+    ctx.write_level(["monthly_ledger"])
+    ctx.write_level(["income_vs_expense"])
 
 
 def survey_star_build(spark: SparkSession, data_dir: str, out_dir: str,
@@ -105,25 +129,41 @@ def survey_star_build(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def _check_documents(ctx: BuildContext) -> None:
-    """Stop before any table is written if a billing document cannot be read."""
+    """Stop before any table is written if a billing document is not a readable JSON object."""
+    from wardflow.operators.quarantine import unreadable_json
     wh = ctx.warehouse
-    from wardflow.operators.quarantine import with_document_reason
     bad = None
     for t in BILLING_TABLES:
-        part = with_document_reason(wh.raw(t), t).where(F.col("reason") == "not_json").select("load_id")
+        part = wh.raw(t).where(unreadable_json(F.col("data"))).select("load_id")
         bad = part if bad is None else bad.unionByName(part)
     if bad.limit(1).count() > 0:
         raise ValueError("malformed billing JSON found; no table was replaced")
 
 
+def _quarantine_billing(ctx: BuildContext) -> None:
+    """Write the quarantine table and let staging read only the readable rows."""
+    from wardflow.operators.quarantine import billing_document_quarantine
+    wh = ctx.warehouse
+    raw = {t: wh.raw(t) for t in BILLING_TABLES}
+    storage.write_table(billing_document_quarantine(raw), ctx.out_dir,
+                        "billing_document_quarantine", ctx.version)
+    for t in BILLING_TABLES:
+        wh.provide("raw:" + t, readable_documents(raw[t], t))
+
+
 def billing_ledger_build(spark: SparkSession, data_dir: str, out_dir: str,
-                         params: RunParams | None = None) -> DataFrame:
+                         params: RunParams | None = None, quarantine: bool = False) -> DataFrame:
     """Five billing staging tables, user tenants, the monthly ledger and income against expense.
 
-    Malformed JSON stops the build before any table is written.
+    By default malformed JSON stops the build before any table is written.
+    With ``quarantine`` the unreadable rows are written aside with their
+    reason and the tables are built from the rest.
     """
     ctx = _context(spark, data_dir, out_dir, params)
-    _check_documents(ctx)
+    if quarantine:
+        _quarantine_billing(ctx)
+    else:
+        _check_documents(ctx)
     _billing_steps(ctx)
     return ctx.result()
 
@@ -147,19 +187,22 @@ def quality_gate(spark: SparkSession, out_dir: str, version: str,
 
 
 def nightly_rebuild(spark: SparkSession, data_dir: str, out_dir: str,
-                    params: RunParams | None = None, fail_on_quality: bool = False) -> DataFrame:
-    """Rebuild all 24 warehouse tables in dependency order, then run the quality gate."""
+                    params: RunParams | None = None, fail_on_quality: bool = False,
+                    quarantine: bool = False) -> DataFrame:
+    """Rebuild all 24 warehouse tables in dependency order, then run the quality gate.
+
+    Independent tables of one level are written concurrently.
+    """
     ctx = _context(spark, data_dir, out_dir, params)
-    _check_documents(ctx)
-    _survey_steps(ctx)
-    wh = ctx.warehouse
-    for name in BILLING_STAGING:
-        ctx.write(name, getattr(wh, name)())
-    ctx.write("user_tenants", wh.user_tenants())
-    ctx.write("monthly_ledger", wh.monthly_ledger())
-    ctx.write("income_vs_expense", wh.income_vs_expense())
-    ctx.write("roster_coverage", wh.roster_coverage())
-    ctx.write("service_scorecard", wh.service_scorecard())
+    if quarantine:
+        _quarantine_billing(ctx)
+    else:
+        _check_documents(ctx)
+    levels = [SURVEY_LEVELS[0] + BILLING_STAGING, SURVEY_LEVELS[1], SURVEY_LEVELS[2],
+              ["user_tenants"], ["monthly_ledger", "roster_coverage"],
+              ["income_vs_expense", "service_scorecard"]]
+    for level in levels:
+        ctx.write_level(level)
     quality_gate(spark, out_dir, ctx.version, fail_on_error=fail_on_quality)
     return ctx.result()
 

@@ -11,9 +11,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores.
+
+    JSON parsing is the heaviest per-row work here; a small table that lands
+    in one or two file splits would otherwise parse on one core.  Large
+    inputs already have many splits and are left untouched (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema (no inference pass)."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name)))
 
 
 def read_all(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
