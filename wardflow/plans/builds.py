@@ -210,15 +210,19 @@ def nightly_rebuild(spark: SparkSession, data_dir: str, out_dir: str,
 def location_upsert_build(spark: SparkSession, data_dir: str, out_dir: str, version: str) -> DataFrame:
     """Merge this run's location increment into the stored location table.
 
-    Reads the newest committed version (an empty table when there is none)
-    and writes the merged table as ``version``; rerunning with no new
+    Reads the newest committed version older than ``version`` (an empty
+    table when there is none) and writes the merged table as ``version``; rerunning with no new
     subject rows rewrites the same rows, and a restart never duplicates a
     location because the merge is keyed by location id.
     """
     from wardflow.operators import dimensions
     wh = Warehouse(spark, data_dir)
-    if storage.committed_versions(spark, out_dir, "location_changes"):
-        stored = storage.read_table(spark, out_dir, "location_changes")
+    # Merge into the newest version written before this one, never into the
+    # version being (re)written, so a rerun of a version is a clean redo.
+    earlier = [v for v in storage.committed_versions(spark, out_dir, "location_changes")
+               if v < version]
+    if earlier:
+        stored = storage.read_table(spark, out_dir, "location_changes", earlier[-1])
     else:
         stored = dimensions.location_changes(wh.raw("subjects")).limit(0)
     merged = dimensions.location_changes_upsert(wh.raw("subjects"), stored)
