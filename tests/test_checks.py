@@ -143,4 +143,7 @@ def test_build_reports_tables(spark, sf0001):
     assert len(counts) == 14
     for name, n in counts.items():
         assert storage.read_table(spark, out, name).count() == n
-    assert os.path.isdir(os.path.join(out, "dedup_encounters"))
+    stored = storage.read_table(spark, out, "supply_log_fact")
+    assert Counter(spark_rows(stored)) == Counter(spark_rows(jobs.supply_log_fact(spark, sf0001)))
+    assert os.path.isdir(os.path.join(out, "dedup_encounters", "v=wardflow-run",
+                                      "encounter_type=Log book record"))

@@ -49,6 +49,10 @@ SURVEY_LEVELS = [
      "tank_cleaning_fact", "water_quality_fact", "task_matrix"],
 ]
 
+# Stored tables laid out by a column their readers filter on: every form fact
+# reads only its own form's folder of the deduplicated submissions.
+PARTITIONED = {"dedup_encounters": "encounter_type", "normalize_encounters": "encounter_type"}
+
 # Tables that later steps read back from storage instead of recomputing.
 REUSED = {"normalize_subjects", "dedup_encounters", "subject_bridge", "activity_dimension",
           "supply_log_fact", "bill_lines", "demand_lines", "payment_lines", "expense_records",
@@ -78,8 +82,9 @@ class BuildContext:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write one table, record its row count, and hand back the stored copy."""
-        path = storage.write_table(df, self.out_dir, name, self.version)
-        stored = self.spark.read.parquet(path)
+        path = storage.write_table(df, self.out_dir, name, self.version, PARTITIONED.get(name))
+        # Partition columns come back last; restore the table's column order.
+        stored = self.spark.read.parquet(path).select(*[F.col(f"`{c}`") for c in df.columns])
         n = stored.count()
         with self._lock:
             self.counts.append((name, n))
@@ -228,3 +233,19 @@ def location_upsert_build(spark: SparkSession, data_dir: str, out_dir: str, vers
     merged = dimensions.location_changes_upsert(wh.raw("subjects"), stored)
     path = storage.write_table(merged, out_dir, "location_changes", version)
     return spark.read.parquet(path)
+
+
+def location_backfill_append(spark: SparkSession, data_dir: str, target: str,
+                             params: RunParams | None = None) -> int:
+    """Append this run's locations to a stored location dimension (Parquet folder).
+
+    Existing files are left untouched and nothing is de-duplicated, so
+    running it twice appends twice.  Returns the number of rows appended.
+    """
+    from wardflow.operators import dimensions
+    params = params or RunParams()
+    wh = Warehouse(spark, data_dir, params)
+    new_rows = dimensions.location_dimension(wh.location_changes(), params.run_id,
+                                             params.run_ts).drop("block_level")
+    new_rows.write.mode("append").parquet(target)
+    return new_rows.count()

@@ -76,15 +76,26 @@ def committed_versions(spark: SparkSession, root: str, table: str) -> list[str]:
     return sorted(found)
 
 
-def write_table(df: DataFrame, root: str, table: str, version: str) -> str:
-    """Write one version of a table (replacing that version only) and return its path."""
+def write_table(df: DataFrame, root: str, table: str, version: str,
+                partition_by: str | None = None) -> str:
+    """Write one version of a table (replacing that version only) and return its path.
+
+    ``partition_by`` lays the files out in one folder per value of a column,
+    so readers filtering on it skip the other folders.
+    """
     path = version_path(root, table, version)
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     return path
 
 
 def read_table(spark: SparkSession, root: str, table: str, version: str | None = None) -> DataFrame:
-    """The given committed version of a table, or its newest committed one."""
+    """The given committed version of a table, or its newest committed one.
+
+    A table written with ``partition_by`` has its partition column last.
+    """
     versions = committed_versions(spark, root, table)
     if not versions:
         raise FileNotFoundError(f"no committed version of {table} under {root}")
