@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wardflow.operators.billing import parse_document, _doc
+from wardflow.functions.columns import epoch_ms_utc_date
+from wardflow.operators.billing import _doc, epoch, parse_document
 from wardflow.sources import schemas as S
 
 SUM_AMOUNT = "decimal(34,4)"
+
+
+def child_rows_outer(array_text, ddl: str):
+    """Children of a document, one NULL child for a document without any."""
+    return F.explode_outer(F.from_json(array_text, ddl))
 LEDGER_KEY = ["tenantid", "consumercode", "reporting_year", "reporting_month"]
 
 
@@ -111,32 +117,41 @@ def arrears_aging(ledger: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_open").cast(SUM_AMOUNT), zero).alias("open_arrears")))
 
 
-def _latest_demand_lines(demand_lines_loaded: DataFrame, latest: DataFrame) -> DataFrame:
-    """Detail lines of the kept version of each demand, one per detail id."""
-    kept = demand_lines_loaded.join(latest.select("demandid", "load_id"), ["demandid", "load_id"])
-    per_detail = (kept.groupBy("demandid", "demanddetailid")
-                  .agg(F.min(F.struct("demandamount", "tenantid", "consumercode",
-                                      "demandtodate")).alias("_d")))
+def kept_demands(demands: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per demand id: header values of its kept version and the sum of that version's lines.
+
+    Each detail id counts once; a kept version without lines keeps its header
+    and has a NULL amount.
+    """
+    docs = parse_document(demands, S.DEMAND_DDL).select(
+        _doc("id").alias("demandid"), "load_id",
+        _doc("tenantId").alias("tenantid"), _doc("consumerCode").alias("consumercode"),
+        epoch_ms_utc_date(epoch(_doc("taxPeriodTo"))).alias("demandtodate"),
+        child_rows_outer(_doc("demandDetails"), S.DEMAND_DETAIL_DDL).alias("_d"))
+    kept = docs.join(latest.select("demandid", "load_id"), ["demandid", "load_id"])
+    per_detail = (kept.groupBy("demandid", F.col("_d.id").alias("demanddetailid"))
+                  .agg(F.min(F.struct(F.col("_d.taxAmount").alias("amount"), "tenantid",
+                                      "consumercode", "demandtodate")).alias("_r")))
     return (per_detail.groupBy("demandid")
-            .agg(F.sum("_d.demandamount").cast(SUM_AMOUNT).alias("demand_amount"),
-                 F.min(F.struct("_d.tenantid", "_d.consumercode", "_d.demandtodate")).alias("_h"))
+            .agg(F.sum("_r.amount").cast(SUM_AMOUNT).alias("demand_amount"),
+                 F.min(F.struct("_r.tenantid", "_r.consumercode", "_r.demandtodate")).alias("_h"))
             .select("demandid", "_h.tenantid", "_h.consumercode", "_h.demandtodate",
                     "demand_amount"))
 
 
-def demands_without_bills(demand_lines_loaded: DataFrame, latest: DataFrame,
+def demands_without_bills(demands: DataFrame, demand_lines: DataFrame, latest: DataFrame,
                           bill_lines: DataFrame) -> DataFrame:
     """Demands that no bill detail refers to, with the amount of their kept version."""
     billed = bill_lines.select("demandid").where(F.col("demandid").isNotNull())
-    ids = (demand_lines_loaded.select("demandid").where(F.col("demandid").isNotNull())
+    ids = (demand_lines.select("demandid").where(F.col("demandid").isNotNull())
            .join(billed, "demandid", "left_anti").distinct())
-    return _latest_demand_lines(demand_lines_loaded, latest).join(ids, "demandid", "inner")
+    return kept_demands(demands, latest).join(ids, "demandid", "inner")
 
 
-def bill_demand_reconciliation(demand_lines_loaded: DataFrame, latest: DataFrame,
+def bill_demand_reconciliation(demands: DataFrame, latest: DataFrame,
                                bill_lines_loaded: DataFrame) -> DataFrame:
     """Per demand: amount charged against amount billed, and whether they agree."""
-    demand = _latest_demand_lines(demand_lines_loaded, latest).select("demandid", "demand_amount")
+    demand = kept_demands(demands, latest).select("demandid", "demand_amount")
     ordering = F.struct(F.col("loaded_at").isNull(), F.negative(F.unix_micros("loaded_at")),
                         F.col("load_id"))
     per_detail = (bill_lines_loaded.where(F.col("demandid").isNotNull())

@@ -18,7 +18,6 @@ from wardflow.operators import quality as _q
 from wardflow.operators import quarantine as _qa
 from wardflow.operators import survey_analytics as _sa
 from wardflow.operators.billing import bill_lines as _bill_lines
-from wardflow.operators.billing import demand_lines as _demand_lines
 from wardflow.plans import builds as _builds
 from wardflow.plans import storage as _storage
 from wardflow.plans.warehouse import Warehouse
@@ -181,15 +180,14 @@ def arrears_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 def demands_without_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demands that no bill detail refers to."""
     wh = Warehouse(spark, data_dir)
-    return _la.demands_without_bills(_demand_lines(wh.raw("demands"), with_load=True),
+    return _la.demands_without_bills(wh.raw("demands"), wh.demand_lines(),
                                      wh.demand_latest_version(), wh.bill_lines())
 
 
 def bill_demand_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per demand: amount charged against amount billed."""
     wh = Warehouse(spark, data_dir)
-    return _la.bill_demand_reconciliation(_demand_lines(wh.raw("demands"), with_load=True),
-                                          wh.demand_latest_version(),
+    return _la.bill_demand_reconciliation(wh.raw("demands"), wh.demand_latest_version(),
                                           _bill_lines(wh.raw("bills"), with_load=True))
 
 
