@@ -28,7 +28,8 @@ def norm(v):
         return v
     if isinstance(v, (int, float, decimal.Decimal)):
         f = float(v)
-        return None if math.isnan(f) else round(f, 6)
+        # nine significant digits: sums in another order differ far below that
+        return None if math.isnan(f) else float(f"{f:.9g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
