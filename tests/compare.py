@@ -50,12 +50,36 @@ def duck_rows(con, sql):
     return rel.columns, [tuple(norm(x) for x in r) for r in rel.fetchall()]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_close(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Drop missing/extra pairs that differ only in the last digits of floats."""
+    extra_list = list(extra.elements())
+    left = Counter()
+    for row in missing.elements():
+        for i, cand in enumerate(extra_list):
+            if _close(row, cand):
+                extra_list.pop(i)
+                break
+        else:
+            left[row] += 1
+    return left, Counter(extra_list)
+
+
 def assert_same(df, con, sql):
     cols, expected = duck_rows(con, sql)
     assert list(df.columns) == list(cols), (df.columns, cols)
     got = spark_rows(df)
     missing = Counter(expected) - Counter(got)
     extra = Counter(got) - Counter(expected)
+    if missing and extra and len(missing) <= 1000:
+        missing, extra = _pair_close(missing, extra)
     assert not missing and not extra, (
         f"{len(got)} rows vs {len(expected)} expected; "
         f"missing {list(missing.items())[:3]}; extra {list(extra.items())[:3]}")
