@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 from tests.compare import spark_rows
 from wardflow.plans import jobs
 from wardflow.sources.tables import read_raw
+from wardflow.streaming import changelog
 from wardflow.streaming import jobs as stream
 
 
@@ -46,6 +47,7 @@ def test_dedup_stream_with_restart(spark, sf001):
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     _feed(files, landing, 2)
     stream.encounters_stream_dedup(spark, landing, out, ckpt, max_files=1)
+    changelog.compact(spark, os.path.join(out, "dedup_encounters_log"))
     _feed(files, landing, 3)  # restart with the same checkpoint after more rows land
     stream.encounters_stream_dedup(spark, landing, out, ckpt, max_files=1)
     got = stream.read_dedup(spark, out)
@@ -59,10 +61,13 @@ def test_supply_log_stream_matches_batch(spark, sf001):
     os.makedirs(landing)
     enc = read_raw(spark, sf001, "encounters")
     files = _split(spark, enc, "ID", 2, os.path.join(work, "parts"))
-    _feed(files, landing, 2)
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    stream.supply_log_stream(spark, landing, read_raw(spark, sf001, "subjects"), out, ckpt,
-                             max_files=1)
+    subjects = read_raw(spark, sf001, "subjects")
+    _feed(files, landing, 1)
+    stream.supply_log_stream(spark, landing, subjects, out, ckpt, max_files=1)
+    changelog.compact(spark, os.path.join(out, "supply_log_log"))
+    _feed(files, landing, 2)
+    stream.supply_log_stream(spark, landing, subjects, out, ckpt, max_files=1)
     got = stream.read_supply_log(spark, out)
     assert Counter(spark_rows(got)) == Counter(spark_rows(jobs.supply_log_fact(spark, sf001)))
 

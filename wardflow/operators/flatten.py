@@ -13,14 +13,16 @@ def column_name(key: str) -> str:
     return re.sub(r"[/\- ]", "_", key).lower()
 
 
-def discover_keys(df: DataFrame, json_col: str) -> list[str]:
+def discover_keys(df: DataFrame, json_col: str, max_keys: int | None = None) -> list[str]:
     """Distinct top-level keys over the whole column, sorted.
 
-    Runs as a distributed distinct; only the key names reach the driver.
+    Runs as a distributed distinct; only key names reach the driver, and at
+    most ``max_keys + 1`` of them when a bound is given.
     """
-    keys = (df.select(F.explode(F.json_object_keys(F.col(json_col))).alias("k"))
-            .distinct().collect())
-    return sorted(r["k"] for r in keys)
+    keys = df.select(F.explode(F.json_object_keys(F.col(json_col))).alias("k")).distinct()
+    if max_keys is not None:
+        keys = keys.limit(max_keys + 1)
+    return sorted(r["k"] for r in keys.collect())
 
 
 def flatten_json(df: DataFrame, json_col: str, id_col: str, keys: list[str] | None = None,
@@ -31,9 +33,9 @@ def flatten_json(df: DataFrame, json_col: str, id_col: str, keys: list[str] | No
     whose output names collide are rejected rather than silently merged.
     """
     if keys is None:
-        keys = discover_keys(df, json_col)
+        keys = discover_keys(df, json_col, max_columns)
     if len(keys) > max_columns:
-        raise ValueError(f"{len(keys)} distinct keys exceed max_columns={max_columns}")
+        raise ValueError(f"more than max_columns={max_columns} distinct keys")
     names: dict[str, str] = {}
     for k in keys:
         n = column_name(k)

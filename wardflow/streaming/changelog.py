@@ -1,5 +1,9 @@
 """A keyed change log written by streaming micro-batches.
 
+``compact`` folds the batches up to a point into one snapshot; readers then
+read the newest snapshot plus the batches after it, so reading cost follows
+the live table and recent changes rather than the whole history.
+
 Each micro-batch writes the current rows of every key it changed into its
 own ``batch=<id>`` folder.  A retried batch overwrites its own folder with
 the same rows, and the stream's checkpoint records which batches are done,
@@ -30,12 +34,64 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
      .write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}"))
 
 
+def _entries(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[len(prefix):]))
+    return sorted(found)
+
+
+def _read_log(spark: SparkSession, root: str) -> DataFrame:
+    """The newest committed snapshot (if any) and the batches written after it."""
+    root = root.rstrip("/")
+    snapshots = _entries(spark, root, "snapshot=")
+    since = snapshots[-1] if snapshots else -1
+    paths = [f"{root}/batch={b}" for b in _entries(spark, root, "batch=") if b > since]
+    if snapshots:
+        paths.insert(0, f"{root}/snapshot={since}")
+    if not paths:
+        raise FileNotFoundError(f"no committed batches under {root}")
+    return spark.read.option("mergeSchema", "false").parquet(*paths)
+
+
+def compact(spark: SparkSession, root: str) -> int:
+    """Fold every committed batch into a snapshot; returns the last batch folded in.
+
+    Earlier batches and snapshots stay where they are (readers ignore them).
+    """
+    batches = _entries(spark, root, "batch=")
+    if not batches:
+        raise FileNotFoundError(f"no committed batches under {root}")
+    upto = batches[-1]
+    log = _read_log(spark, root)
+    # A key's removal only needs to hide older rows, and the snapshot holds
+    # no older rows, so removal markers can be dropped here.
+    current = _drop_removed(_newest_per_key(log))
+    current.write.mode("overwrite").parquet(f"{root.rstrip('/')}/snapshot={upto}")
+    return upto
+
+
+def _newest_per_key(log: DataFrame) -> DataFrame:
+    newest = Window.partitionBy(KEY)
+    return (log.withColumn("_newest", F.max(BATCH).over(newest))
+            .where(F.col(BATCH) == F.col("_newest")).drop("_newest"))
+
+
 def resolve(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     """The current table: per key, the rows of its newest batch, removal markers dropped."""
-    log = spark.read.parquet(root)
-    newest = Window.partitionBy(KEY)
-    current = (log.withColumn("_newest", F.max(BATCH).over(newest))
-               .where(F.col(BATCH) == F.col("_newest")))
-    if REMOVED in log.columns:
-        current = current.where(~F.coalesce(F.col(REMOVED), F.lit(False)))
+    current = _drop_removed(_newest_per_key(_read_log(spark, root)))
     return current.select(*columns)
+
+
+def _drop_removed(df: DataFrame) -> DataFrame:
+    if REMOVED in df.columns:
+        return df.where(~F.coalesce(F.col(REMOVED), F.lit(False)))
+    return df
