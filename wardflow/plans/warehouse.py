@@ -46,6 +46,20 @@ class Warehouse:
     def raw(self, name: str) -> DataFrame:
         return self._memo("raw:" + name, lambda: read_raw(self.spark, self.data_dir, name))
 
+    def materialize(self, names: list[str]) -> None:
+        """Compute tables once and keep them as reliable checkpoints for later readers.
+
+        Names must be given in dependency order; each later table is built
+        from the checkpointed copies of the earlier ones, so shared inputs
+        are computed once and lineage stays short.  Checkpoints go to the
+        session's ``spark.checkpoint.dir``.
+        """
+        from wardflow.plans.storage import shared_dir
+        if self.spark.sparkContext.getCheckpointDir() is None:
+            self.spark.sparkContext.setCheckpointDir(shared_dir(self.spark) + "/checkpoints")
+        for name in names:
+            self._cache[name] = getattr(self, name)().checkpoint(eager=True)
+
     def provide(self, name: str, df: DataFrame) -> None:
         """Use an already built (for example, stored) table in place of building it."""
         self._cache[name] = df
