@@ -242,3 +242,26 @@ def test_location_increment_is_inclusive(spark):
     assert sorted(r.ward_name for r in inc.collect()) == ["W02", "W03"]
     empty = existing.limit(0)
     assert dimensions.location_increment(subj, empty).count() == 3
+
+
+def test_ledger_options(spark):
+    details = [{"id": "pd1", "totalAmountPaid": 60, "bill": {"consumerCode": "c1"}},
+               {"id": "pd2", "totalAmountPaid": 0, "bill": {"consumerCode": "c1"}}]
+    demands = b.documents_df(spark, [{"id": "dm1", "tenantId": "t1", "consumerCode": "c1",
+                                      "taxPeriodTo": 1706745599999,
+                                      "demandDetails": [{"id": "dd1", "taxAmount": 100}]}])
+    payments = b.documents_df(spark, [{"id": "p1", "tenantId": "t2", "totalAmountPaid": 60,
+                                       "transactionDate": 1707566400000,
+                                       "paymentDetails": details}])
+    holders = b.documents_df(spark, [])
+    tenants = spark.createDataFrame([], "username string, tenantid string")
+    args = (billing.payment_lines(payments), billing.demand_lines(demands),
+            billing.connection_holders(holders), tenants)
+    default = marts.monthly_ledger(*args).collect()
+    assert [(r.tenantid, r.total_amount_paid) for r in default] == [("t1", Decimal(120))]
+    fixed = marts.monthly_ledger(*args, join_on_tenant=True, paid_from_details=True).collect()
+    assert sorted((r.tenantid, r.total_amount_paid, r.total_amount_due) for r in fixed) == [
+        ("t1", Decimal(0), Decimal(100)), ("t2", Decimal(60), Decimal(0))]
+    labels = marts.income_vs_expense(marts.monthly_ledger(*args), billing.expense_records(
+        b.documents_df(spark, [])), true_month_labels=True).collect()
+    assert [r["माह"] for r in labels] == ["01 - January"]

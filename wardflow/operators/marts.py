@@ -40,14 +40,16 @@ def _month_key(d):
     return [month_name(d).alias("reporting_month"), F.year(d).alias("reporting_year")]
 
 
-def paid_by_month(payment_lines: DataFrame) -> DataFrame:
+def paid_by_month(payment_lines: DataFrame, paid_from_details: bool = False) -> DataFrame:
     """Payments shifted back one month, summed per consumer, tenant and month.
 
     The header total repeats on every detail of a payment and is summed as it
-    stands, so a payment with n details counts n times.
+    stands, so a payment with n details counts n times.  ``paid_from_details``
+    sums each detail's own paid amount instead.
     """
+    amount = "totalpaymentdetailpaid" if paid_from_details else "totalpaymentpaid"
     shifted = payment_lines.select(
-        "consumercode", "tenantid", "totalpaymentpaid",
+        "consumercode", "tenantid", F.col(amount).alias("totalpaymentpaid"),
         (F.col("paymentdate") - F.make_ym_interval(F.lit(0), F.lit(1))).alias("_d"))
     return (shifted.groupBy("consumercode", "tenantid", *_month_key(F.col("_d")))
             .agg(F.min(F.to_date("_d")).alias("meeting_date"),
@@ -67,19 +69,26 @@ LEDGER_COLUMNS = ["tenantid", "consumercode", "meeting_date", "reporting_month",
 
 
 def monthly_ledger(payment_lines: DataFrame, demand_lines: DataFrame,
-                   holders: DataFrame, tenants: DataFrame) -> DataFrame:
+                   holders: DataFrame, tenants: DataFrame, join_on_tenant: bool = False,
+                   paid_from_details: bool = False) -> DataFrame:
     """Due against paid per consumer and month, with connection status and user.
 
     Charges and payments are aggregated before they are joined, and the
     connection side is reduced to distinct (connection, status) pairs before
-    its join, so holders never fan the ledger out.  The two sides join on
-    consumer, month and year only, as the ledger always has.
+    its join, so holders never fan the ledger out.  By default the two sides
+    join on consumer, month and year only, as the ledger always has, so a
+    consumer code used by two tenants cross-matches; ``join_on_tenant`` adds
+    the tenant to the join.  ``paid_from_details`` is passed to
+    ``paid_by_month``.
     """
-    p = paid_by_month(payment_lines).alias("p")
+    p = paid_by_month(payment_lines, paid_from_details).alias("p")
     d = due_by_month(demand_lines).alias("d")
-    joined = p.join(d, (F.col("p.consumercode") == F.col("d.consumercode"))
-                    & (F.col("p.reporting_month") == F.col("d.reporting_month"))
-                    & (F.col("p.reporting_year") == F.col("d.reporting_year")), "full")
+    cond = ((F.col("p.consumercode") == F.col("d.consumercode"))
+            & (F.col("p.reporting_month") == F.col("d.reporting_month"))
+            & (F.col("p.reporting_year") == F.col("d.reporting_year")))
+    if join_on_tenant:
+        cond = cond & (F.col("p.tenantid") == F.col("d.tenantid"))
+    joined = p.join(d, cond, "full")
     paid = F.coalesce(F.col("p.amount_paid"), F.lit(0)).cast(LEDGER_AMOUNT)
     due = F.coalesce(F.col("d.amount_due"), F.lit(0)).cast(LEDGER_AMOUNT)
     both = joined.select(
@@ -115,7 +124,8 @@ def _padded_month_label(padded_name):
     return expr.otherwise(F.lit(UNKNOWN))
 
 
-def income_vs_expense(ledger: DataFrame, expenses: DataFrame) -> DataFrame:
+def income_vs_expense(ledger: DataFrame, expenses: DataFrame,
+                      true_month_labels: bool = False) -> DataFrame:
     """Collections against spending per tenant and date.
 
     Spending is summed per tenant and expense date and matched to ledger rows
@@ -124,6 +134,10 @@ def income_vs_expense(ledger: DataFrame, expenses: DataFrame) -> DataFrame:
     (expense dates no ledger row reaches): the result is the same, but a
     tenant holding a large share of the ledger stays splittable by adaptive
     skew handling, which a full outer join does not allow.
+
+    Ledger month names are not blank-padded while the labels expect padded
+    names, so by default ledger rows other than September read 'Unknown'.
+    ``true_month_labels`` pads them first and labels every month.
     """
     e = (expenses.groupBy("tenantid", F.col("todate").alias("meeting_date"))
          .agg(F.coalesce(F.sum("totalexpenditure"), F.lit(0)).alias("total_expenditure"))
@@ -137,7 +151,9 @@ def income_vs_expense(ledger: DataFrame, expenses: DataFrame) -> DataFrame:
                .select("tenantid", "username",
                        F.coalesce(F.col("total_expenditure"), F.lit(0)).alias("total_expenditure"),
                        F.col("_next").alias("meeting_date"), "reporting_year",
-                       _padded_month_label(F.col("reporting_month")).alias("month_label"),
+                       _padded_month_label(
+                           F.rpad(F.col("reporting_month"), 9, " ") if true_month_labels
+                           else F.col("reporting_month")).alias("month_label"),
                        "total_amount_paid"))
     reached = d.where(F.col("tenantid").isNotNull() & F.col("_next").isNotNull()).select(
         F.col("tenantid").alias("_lt"), F.col("_next").alias("_ld")).distinct()
