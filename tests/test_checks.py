@@ -147,3 +147,29 @@ def test_build_reports_tables(spark, sf0001):
     assert Counter(spark_rows(stored)) == Counter(spark_rows(jobs.supply_log_fact(spark, sf0001)))
     assert os.path.isdir(os.path.join(out, "dedup_encounters", "v=wardflow-run",
                                       "encounter_type=Log book record"))
+
+
+def _folder_with_broken_bill(spark, sf0001):
+    """A copy of the small tables where one bill document is made-up broken JSON."""
+    from wardflow.sources.tables import read_raw
+    folder = tempfile.mkdtemp(prefix="broken-")
+    for t in ["encounters", "subjects", "roster", "demands", "payments", "water_connections",
+              "tenant_expenses"]:
+        read_raw(spark, sf0001, t).write.parquet(os.path.join(folder, f"{t}.parquet"))
+    bills = read_raw(spark, sf0001, "bills")
+    broken = b.documents_df(spark, ['{"id": "x", "billDetails": [']).select(*bills.columns)
+    bills.unionByName(broken).write.parquet(os.path.join(folder, "bills.parquet"))
+    return folder
+
+
+def test_malformed_json_stops_billing_build(spark, sf0001):
+    import pytest
+    folder = _folder_with_broken_bill(spark, sf0001)
+    out = tempfile.mkdtemp(prefix="build-")
+    with pytest.raises(ValueError, match="malformed"):
+        builds.billing_ledger_build(spark, folder, out)
+    assert not os.listdir(out)
+    counts = dict(builds.billing_ledger_build(spark, folder, out, quarantine=True).collect())
+    assert len(counts) == 8
+    q = storage.read_table(spark, out, "billing_document_quarantine").collect()
+    assert [(r.table_name, r.load_id, r.reason) for r in q] == [("bills", "load-0", "not_json")]
