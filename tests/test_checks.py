@@ -173,3 +173,26 @@ def test_malformed_json_stops_billing_build(spark, sf0001):
     assert len(counts) == 8
     q = storage.read_table(spark, out, "billing_document_quarantine").collect()
     assert [(r.table_name, r.load_id, r.reason) for r in q] == [("bills", "load-0", "not_json")]
+
+
+def test_roster_export_and_views(spark, sf0001):
+    from wardflow.operators import marts
+    from wardflow.sources.roster import read_roster_export
+    folder = tempfile.mkdtemp(prefix="roster-")
+    path = os.path.join(folder, "roster.csv")
+    with open(path, "w", encoding="utf-8") as f:  # a made-up two-user export
+        f.write('AVNI Username,Username,Mobile Numbers,"Catchement( Dist, Block, GP, Ward)"\n')
+        f.write('FW1@demo,Someone,"0123, 0456","North, B1, Old Town, W07"\n')
+        f.write('fw2@demo ,Other,,\n')
+    roster = read_roster_export(spark, path)
+    assert roster.columns == ["survey_username", "display_name", "mobile_numbers", "catchment"]
+    tenants = spark.createDataFrame([("fw1@demo", "t1", "wah")],
+                                    "username string, tenantid string, ward_code string")
+    got = {r.survey_username: (r.ward_name, r.data_received)
+           for r in marts.roster_coverage(roster, tenants).collect()}
+    assert got == {"fw1@demo": ("w07", "YES"), "fw2@demo ": (None, "NO")}
+    out = tempfile.mkdtemp(prefix="views-")
+    builds.survey_star_build(spark, sf0001, out)
+    storage.register_views(spark, out, ["supply_log_fact"])
+    assert spark.sql("SELECT COUNT(*) FROM supply_log_fact").first()[0] == \
+        storage.read_table(spark, out, "supply_log_fact").count()

@@ -109,3 +109,10 @@ def read_table(spark: SparkSession, root: str, table: str, version: str | None =
 def row_count(spark: SparkSession, path: str) -> int:
     """Rows of a written Parquet folder (answered from file footers)."""
     return spark.read.parquet(path).count()
+
+
+def register_views(spark: SparkSession, root: str, tables: list[str],
+                   version: str | None = None) -> None:
+    """Expose stored tables to SQL as temporary views named after the tables."""
+    for t in tables:
+        read_table(spark, root, t, version).createOrReplaceTempView(t)
