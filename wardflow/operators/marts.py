@@ -129,11 +129,11 @@ def income_vs_expense(ledger: DataFrame, expenses: DataFrame,
     """Collections against spending per tenant and date.
 
     Spending is summed per tenant and expense date and matched to ledger rows
-    on tenant and ledger date + 1 day.  The full outer match is written as a
-    left join (ledger rows, with their expense if any) plus an anti join
-    (expense dates no ledger row reaches): the result is the same, but a
-    tenant holding a large share of the ledger stays splittable by adaptive
-    skew handling, which a full outer join does not allow.
+    on tenant and ledger date + 1 day.  The ledger is first summed to one row
+    per (tenant, user, month, year, date): every ledger row of such a group
+    meets the same expense row and lands in the same output row, so the sum
+    is unchanged, while the busy tenant's many consumers collapse before the
+    full outer join (which adaptive skew handling cannot split).
 
     Ledger month names are not blank-padded while the labels expect padded
     names, so by default ledger rows other than September read 'Unknown'.
@@ -141,29 +141,26 @@ def income_vs_expense(ledger: DataFrame, expenses: DataFrame,
     """
     e = (expenses.groupBy("tenantid", F.col("todate").alias("meeting_date"))
          .agg(F.coalesce(F.sum("totalexpenditure"), F.lit(0)).alias("total_expenditure"))
-         .withColumn("month_name", F.rpad(F.date_format("meeting_date", "MMMM"), 9, " ")))
-    d = ledger.select("tenantid", "username", "reporting_year", "reporting_month",
-                      "total_amount_paid", F.date_add("meeting_date", 1).alias("_next"))
-    e_keyed = e.select(F.col("tenantid").alias("_et"), F.col("meeting_date").alias("_ed"),
-                       "total_expenditure")
-    matched = (d.join(e_keyed, (d["tenantid"] == e_keyed["_et"]) & (d["_next"] == e_keyed["_ed"]),
-                      "left")
-               .select("tenantid", "username",
-                       F.coalesce(F.col("total_expenditure"), F.lit(0)).alias("total_expenditure"),
-                       F.col("_next").alias("meeting_date"), "reporting_year",
-                       _padded_month_label(
-                           F.rpad(F.col("reporting_month"), 9, " ") if true_month_labels
-                           else F.col("reporting_month")).alias("month_label"),
-                       "total_amount_paid"))
-    reached = d.where(F.col("tenantid").isNotNull() & F.col("_next").isNotNull()).select(
-        F.col("tenantid").alias("_lt"), F.col("_next").alias("_ld")).distinct()
-    expense_only = (e.join(reached, (e["tenantid"] == reached["_lt"])
-                           & (e["meeting_date"] == reached["_ld"]), "left_anti")
-                    .select("tenantid", F.lit(UNKNOWN).alias("username"), "total_expenditure",
-                            "meeting_date", F.year("meeting_date").alias("reporting_year"),
-                            _padded_month_label(F.col("month_name")).alias("month_label"),
-                            F.lit(0).cast(LEDGER_AMOUNT).alias("total_amount_paid")))
-    final = matched.unionByName(expense_only)
+         .withColumn("month_name", F.rpad(F.date_format("meeting_date", "MMMM"), 9, " "))
+         .alias("e"))
+    month = F.col("reporting_month")
+    d = (ledger.groupBy("tenantid", "username", "reporting_month", "reporting_year",
+                        F.date_add("meeting_date", 1).alias("_next"))
+         .agg(F.sum("total_amount_paid").alias("total_amount_paid"))
+         .withColumn("reporting_month", F.rpad(month, 9, " ") if true_month_labels else month)
+         .alias("d"))
+    joined = d.join(e, (F.col("d.tenantid") == F.col("e.tenantid"))
+                    & (F.col("d._next") == F.col("e.meeting_date")), "full")
+    month_text = F.coalesce(F.col("d.reporting_month"), F.col("e.month_name"))
+    final = joined.select(
+        F.coalesce(F.col("d.tenantid"), F.col("e.tenantid")).alias("tenantid"),
+        F.coalesce(F.col("d.username"), F.lit(UNKNOWN)).alias("username"),
+        F.coalesce(F.col("e.total_expenditure"), F.lit(0)).alias("total_expenditure"),
+        F.coalesce(F.col("d._next"), F.col("e.meeting_date")).alias("meeting_date"),
+        F.coalesce(F.col("d.reporting_year"), F.year(F.col("e.meeting_date"))).alias("reporting_year"),
+        _padded_month_label(month_text).alias("month_label"),
+        F.coalesce(F.col("d.total_amount_paid"), F.lit(0)).alias("total_amount_paid"),
+    )
     return (final.groupBy("tenantid", "username", "month_label", "reporting_year", "meeting_date")
             .agg(F.max("total_expenditure").alias("total_expenditure"),
                  F.sum("total_amount_paid").alias("total_amount_paid"))
