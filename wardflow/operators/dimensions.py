@@ -12,6 +12,11 @@ from wardflow.sources.schemas import AUDIT_DDL, LOCATION_DDL
 
 GEO = ["ward_name", "block_name", "district_name", "gp_name"]
 
+
+def run_timestamp(run_ts: _dt.datetime):
+    """The run time as a TIMESTAMP read in the session zone (UTC), not the driver's local zone."""
+    return F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+
 LOCATION_CHANGE_COLUMNS = ["location_id", *GEO, "src_created_timestamp",
                            "src_last_modified_at", "op_type"]
 
@@ -52,7 +57,7 @@ def activity_dimension(encounters: DataFrame, run_id: str, run_ts: _dt.datetime)
     types = encounters.select(F.col("Encounter_type").alias("activity_type")).distinct()
     return types.select(
         surrogate_key(F.col("activity_type")).alias("activity_id"), "activity_type",
-        F.lit(run_ts).cast("timestamp").alias("create_db_timestamp"),
+        run_timestamp(run_ts).alias("create_db_timestamp"),
         F.lit(run_id).alias("create_audit_id"), F.lit(1).alias("is_active"),
     )
 
@@ -67,7 +72,7 @@ def subject_bridge(subjects: DataFrame) -> DataFrame:
 
 def location_dimension(changes: DataFrame, run_id: str, run_ts: _dt.datetime) -> DataFrame:
     """Locations with a 'block ward' label and run audit columns."""
-    ts = F.lit(run_ts).cast("timestamp")
+    ts = run_timestamp(run_ts)
     return changes.select(
         F.col("location_id").alias("location_sk"), F.col("district_name").alias("district"),
         F.col("block_name").alias("block"), F.col("gp_name").alias("gram_panchayat"),
@@ -120,22 +125,16 @@ def user_locations(dedup: DataFrame, subjects_norm: DataFrame, bridge: DataFrame
                     *[F.col("_p." + c).alias(c) for c in GEO]))
 
 
-def high_water_mark(existing: DataFrame):
-    """Greatest src_last_modified_at of a stored location table (None when empty)."""
-    return existing.agg(F.max("src_last_modified_at").alias("h")).first()["h"]
-
-
 def location_increment(subjects: DataFrame, existing: DataFrame) -> DataFrame:
     """Location changes over only the subject rows modified at or after the target's newest time.
 
-    The mark is one scalar, read once and applied as a literal filter; an
-    empty target (or a NULL mark) means a full load.
+    The mark is a scalar subquery over the target, evaluated once by Spark
+    (no join, nothing collected to the driver).  An empty target, or a NULL
+    mark, means a full load.
     """
-    h = high_water_mark(existing)
-    if h is None:
-        return location_changes(subjects)
+    mark = existing.agg(F.max("src_last_modified_at")).scalar()
     modified = utc_timestamp(F.col("last_modified_at"))
-    return location_changes(subjects.where(modified >= F.lit(h)))
+    return location_changes(subjects.where(mark.isNull() | (modified >= mark)))
 
 
 def location_changes_upsert(subjects: DataFrame, stored: DataFrame) -> DataFrame:
