@@ -145,8 +145,8 @@ def test_build_reports_tables(spark, sf0001):
         assert storage.read_table(spark, out, name).count() == n
     stored = storage.read_table(spark, out, "supply_log_fact")
     assert Counter(spark_rows(stored)) == Counter(spark_rows(jobs.supply_log_fact(spark, sf0001)))
-    assert os.path.isdir(os.path.join(out, "dedup_encounters", "v=wardflow-run",
-                                      "encounter_type=Log book record"))
+    dedup = storage.table_path(spark, out, "dedup_encounters")
+    assert os.path.isdir(os.path.join(dedup.replace("file:", ""), "encounter_type=Log book record"))
 
 
 def _folder_with_broken_bill(spark, sf0001):

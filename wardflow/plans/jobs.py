@@ -329,7 +329,7 @@ def location_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the location dimension, append this run's locations to it, and read it back."""
     wh = Warehouse(spark, data_dir)
     target = _storage.new_run_dir(spark, "location_backfill") + "/location_dimension"
-    wh.location_dimension().drop("block_level").write.mode("overwrite").parquet(target)
+    wh.location_dimension().drop("block_level").write.mode("errorifexists").parquet(target)
     _builds.location_backfill_append(spark, data_dir, target, wh.params)
     return spark.read.parquet(target)
 

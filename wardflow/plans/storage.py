@@ -1,15 +1,20 @@
 """Where jobs keep their output, and how a table is published.
 
-A table is a folder of versions.  Each write goes to a new version folder
-and becomes visible only once Spark's committer has written ``_SUCCESS`` in
-it, so readers never see a half-written table; rewriting the same version
-(a restart with the same run id) overwrites it with the same rows.
+A table is a folder of versions, and each write of a version is a new
+attempt folder inside it: ``<table>/v=<version>/attempt=<time-ordered id>``.
+An attempt becomes visible only once Spark's committer has written
+``_SUCCESS`` in it, so readers never see a half-written table.  Readers take
+the newest committed attempt of the newest committed version.  Nothing is
+overwritten or deleted: a restart of a version simply adds an attempt with
+the same rows, and cleaning up old versions is left to the owner of the
+folder.
 """
 
 from __future__ import annotations
 
 import re
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,8 +66,28 @@ def version_path(root: str, table: str, version: str) -> str:
     return f"{root.rstrip('/')}/{table}/v={_safe_version(version)}"
 
 
+def new_attempt_name() -> str:
+    """A folder name that sorts by creation time and never repeats."""
+    return f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def committed_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Committed attempt folders directly under ``folder``, oldest first (full paths)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if (status.isDirectory() and name.startswith("attempt=")
+                and fs.exists(path_cls(status.getPath(), "_SUCCESS"))):
+            found.append(name)
+    return [f"{folder.rstrip('/')}/{n}" for n in sorted(found)]
+
+
 def committed_versions(spark: SparkSession, root: str, table: str) -> list[str]:
-    """Versions of a table whose write has committed, oldest first."""
+    """Versions of a table with at least one committed attempt, oldest first."""
     fs, p = _fs(spark, f"{root.rstrip('/')}/{table}")
     if not fs.exists(p):
         return []
@@ -70,32 +95,28 @@ def committed_versions(spark: SparkSession, root: str, table: str) -> list[str]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    status.getPath(), "_SUCCESS")):
+            if committed_attempts(spark, status.getPath().toString()):
                 found.append(name[2:])
     return sorted(found)
 
 
 def write_table(df: DataFrame, root: str, table: str, version: str,
                 partition_by: str | None = None) -> str:
-    """Write one version of a table (replacing that version only) and return its path.
+    """Write one attempt of a table version into a new folder and return its path.
 
     ``partition_by`` lays the files out in one folder per value of a column,
     so readers filtering on it skip the other folders.
     """
-    path = version_path(root, table, version)
-    writer = df.write.mode("overwrite")
+    path = f"{version_path(root, table, version)}/{new_attempt_name()}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     return path
 
 
-def read_table(spark: SparkSession, root: str, table: str, version: str | None = None) -> DataFrame:
-    """The given committed version of a table, or its newest committed one.
-
-    A table written with ``partition_by`` has its partition column last.
-    """
+def table_path(spark: SparkSession, root: str, table: str, version: str | None = None) -> str:
+    """Path of the newest committed attempt of the given (or newest) committed version."""
     versions = committed_versions(spark, root, table)
     if not versions:
         raise FileNotFoundError(f"no committed version of {table} under {root}")
@@ -103,7 +124,15 @@ def read_table(spark: SparkSession, root: str, table: str, version: str | None =
         version = versions[-1]
     elif version not in versions:
         raise FileNotFoundError(f"version {version} of {table} is not committed")
-    return spark.read.parquet(version_path(root, table, version))
+    return committed_attempts(spark, version_path(root, table, version))[-1]
+
+
+def read_table(spark: SparkSession, root: str, table: str, version: str | None = None) -> DataFrame:
+    """The given committed version of a table, or its newest committed one.
+
+    A table written with ``partition_by`` has its partition column last.
+    """
+    return spark.read.parquet(table_path(spark, root, table, version))
 
 
 def row_count(spark: SparkSession, path: str) -> int:

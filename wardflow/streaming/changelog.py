@@ -1,15 +1,16 @@
 """A keyed change log written by streaming micro-batches.
 
+Each micro-batch writes the current rows of every key it changed into a new
+attempt folder under its own ``batch=<id>`` folder.  A retried batch writes
+another attempt with the same rows (readers take one committed attempt per
+batch), and the stream's checkpoint records which batches are done, so a
+restart neither loses nor repeats changes.  Nothing is overwritten.  Readers
+take, per key, the rows of the newest batch that touched it and drop keys
+whose newest entry is a removal marker.
+
 ``compact`` folds the batches up to a point into one snapshot; readers then
 read the newest snapshot plus the batches after it, so reading cost follows
 the live table and recent changes rather than the whole history.
-
-Each micro-batch writes the current rows of every key it changed into its
-own ``batch=<id>`` folder.  A retried batch overwrites its own folder with
-the same rows, and the stream's checkpoint records which batches are done,
-so a restart neither loses nor repeats changes.  Readers take, per key, the
-rows of the newest batch that touched it and drop keys whose newest entry is
-a removal marker.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wardflow.plans import storage
+
 KEY = "_k"
 BATCH = "_batch"
 REMOVED = "_removed"
@@ -29,37 +32,39 @@ def key_text(*cols) -> F.Column:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows, replacing an earlier attempt of the same batch."""
+    """Write one micro-batch's changed rows as a new attempt of that batch."""
     (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={batch_id}"))
+     .write.mode("errorifexists")
+     .parquet(f"{root.rstrip('/')}/batch={batch_id}/{storage.new_attempt_name()}"))
 
 
-def _entries(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _entries(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """Committed entries (batches or snapshots) by number -> newest committed attempt path."""
+    fs, path = storage._fs(spark, root)
     if not fs.exists(path):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(prefix):]))
-    return sorted(found)
+            attempts = storage.committed_attempts(spark, status.getPath().toString())
+            if attempts:
+                found[int(name[len(prefix):])] = attempts[-1]
+    return found
 
 
 def _read_log(spark: SparkSession, root: str) -> DataFrame:
     """The newest committed snapshot (if any) and the batches written after it."""
     root = root.rstrip("/")
     snapshots = _entries(spark, root, "snapshot=")
-    since = snapshots[-1] if snapshots else -1
-    paths = [f"{root}/batch={b}" for b in _entries(spark, root, "batch=") if b > since]
+    since = max(snapshots) if snapshots else -1
+    batches = _entries(spark, root, "batch=")
+    paths = [batches[b] for b in sorted(batches) if b > since]
     if snapshots:
-        paths.insert(0, f"{root}/snapshot={since}")
+        paths.insert(0, snapshots[since])
     if not paths:
         raise FileNotFoundError(f"no committed batches under {root}")
-    return spark.read.option("mergeSchema", "false").parquet(*paths)
+    return spark.read.parquet(*paths)
 
 
 def compact(spark: SparkSession, root: str) -> int:
@@ -70,12 +75,13 @@ def compact(spark: SparkSession, root: str) -> int:
     batches = _entries(spark, root, "batch=")
     if not batches:
         raise FileNotFoundError(f"no committed batches under {root}")
-    upto = batches[-1]
+    upto = max(batches)
     log = _read_log(spark, root)
     # A key's removal only needs to hide older rows, and the snapshot holds
     # no older rows, so removal markers can be dropped here.
     current = _drop_removed(_newest_per_key(log))
-    current.write.mode("overwrite").parquet(f"{root.rstrip('/')}/snapshot={upto}")
+    (current.write.mode("errorifexists")
+     .parquet(f"{root.rstrip('/')}/snapshot={upto}/{storage.new_attempt_name()}"))
     return upto
 
 
