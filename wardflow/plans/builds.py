@@ -4,7 +4,7 @@ Every build reads its raw inputs once with explicit schemas, writes each
 table as a new committed version (see ``storage``), and reads the stored
 deduplicated submissions and staging tables back for the tables that
 depend on them, so shared work is done once and lineage stays short.  A
-rerun with the same run id rewrites the same versions with the same rows.
+rerun with the same run id adds a new attempt of the same versions with the same rows.
 """
 
 from __future__ import annotations
