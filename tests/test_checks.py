@@ -196,3 +196,43 @@ def test_roster_export_and_views(spark, sf0001):
     storage.register_views(spark, out, ["supply_log_fact"])
     assert spark.sql("SELECT COUNT(*) FROM supply_log_fact").first()[0] == \
         storage.read_table(spark, out, "supply_log_fact").count()
+
+
+def _duck_with(spark, frames: dict, empty_from: str):
+    """DuckDB views over made-up frames; every other raw table is empty."""
+    import duckdb
+    from tests.compare import RAW_TABLES
+    folder = tempfile.mkdtemp(prefix="duck-")
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        if t in frames:
+            path = os.path.join(folder, f"{t}.parquet")
+            frames[t].coalesce(1).write.parquet(path)
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+        else:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{empty_from}/{t}.parquet') WHERE false")
+    return con
+
+
+def test_quarantine_sql_agrees_on_broken_rows(spark, sf0001):
+    from pathlib import Path
+    from tests.compare import assert_same
+    sql_dir = Path(quarantine.__file__).parent
+    # made-up broken documents and submissions
+    bills = b.documents_df(spark, [
+        None, "not json", "[1, 2]", {"id": "a", "totalAmount": "12,5"},
+        {"id": "e", "billDate": "yesterday"}, {"id": "c", "billDetails": "no array"},
+        {"id": "ca", "billDetails": [{"id": "x", "amount": "abc"}]},
+        {"id": "ce", "billDetails": [{"id": "y", "toPeriod": "soon"}]},
+        {"id": "ok", "totalAmount": "12.5", "billDate": 1, "billDetails": []}])
+    con = _duck_with(spark, {"bills": bills}, sf0001)
+    got = quarantine.billing_document_quarantine({"bills": bills})
+    assert_same(got, con, (sql_dir / "billing_document_quarantine.sql").read_text())
+    enc = b.encounters_df(spark, [
+        b.encounter("good", observations={"PH": "7.1"}), b.encounter("json", observations="{broken"),
+        b.encounter("time", modified_at="01/02/2024"), b.encounter("num", observations={"PH": "high"})])
+    subj = b.subjects_df(spark, [b.subject("s1"), b.subject("s2", modified_at="2024-13-45T00:00:00Z")])
+    con = _duck_with(spark, {"encounters": enc, "subjects": subj}, sf0001)
+    got = quarantine.survey_record_quarantine(enc, subj)
+    assert got.count() == 4
+    assert_same(got, con, (sql_dir / "survey_record_quarantine.sql").read_text())
