@@ -94,12 +94,6 @@ def dedup_encounters(normalized: DataFrame) -> DataFrame:
     """
     key_cols = [normalized_json(F.col("observations")).alias("_obs_key")
                 if c == "observations" else F.col(c) for c in DEDUP_KEY]
-    # A 64-bit hash of the whole key leads the grouping: the aggregate sorts
-    # by its grouping keys, and a leading fixed-width value settles nearly
-    # every comparison in the sort prefix instead of walking long text keys
-    # (one busy user shares the first text key across a tenth of all rows).
-    # The real key columns stay in the grouping, so the result is exact.
-    key_cols = [F.xxhash64(*key_cols).alias("_key_hash")] + key_cols
     lma = F.col("last_modified_at")
     # Smallest ordering value wins: NULL time first, then the latest time, then the smallest id.
     ordering = F.struct(lma.isNotNull().alias("k0"),
