@@ -383,9 +383,6 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared rules over the fact and mart tables built from this folder."""
     wh = Warehouse(spark, data_dir)
     rules = _q.declared_rules()
-    wh.materialize(["dedup_encounters", "supply_log_fact", "community_meeting_fact",
-                    "committee_meeting_fact", "tank_cleaning_fact", "water_quality_fact",
-                    "monthly_ledger", "income_vs_expense", "service_scorecard"])
     tables = {t: getattr(wh, t)() for t in {r.table for r in rules}}
     return _q.quality_report(spark, tables, rules)
 
