@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import mixing, packing, quality, repetition, simhash, token_store
+from wardflow.llm import extraction, mixing, packing, quality, repetition, simhash, token_store
 from wardflow.plans.storage import new_run_dir
 
 
@@ -70,3 +70,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score(docs, quality.fit(docs, labels)).select(
         "doc_id", _held_out(3, 1).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every stored web page."""
+    return extraction.extract(spark.read.parquet(f"{data_dir}/pages.parquet")).withColumn(
+        "n_chars", F.length("text").cast("long"))
