@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import extraction, mixing, packing, quality, repetition, simhash, token_store
+from wardflow.llm import extraction, mixing, order_minhash, packing, quality, repetition, simhash, token_store
 from wardflow.plans.storage import new_run_dir
 
 
@@ -76,3 +76,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every stored web page."""
     return extraction.extract(spark.read.parquet(f"{data_dir}/pages.parquet")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edit-sensitive fingerprints of every document, set against an edited text and the next document."""
+    return order_minhash.compare(_documents(spark, data_dir))
