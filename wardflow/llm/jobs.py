@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import extraction, mixing, order_minhash, packing, quality, repetition, simhash, token_store
+from wardflow.llm import (
+    extraction, mixing, order_minhash, packing, quality, repetition, simhash, token_store, toxicity)
 from wardflow.plans.storage import new_run_dir
 
 
@@ -81,3 +82,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edit-sensitive fingerprints of every document, set against an edited text and the next document."""
     return order_minhash.compare(_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learnt from four fifths of the labels."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~_held_out(5, 0))
+    return toxicity.score(docs, toxicity.fit(docs, labels)).select(
+        "doc_id", _held_out(5, 0).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
