@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm import (
-    extraction, mixing, order_minhash, packing, quality, repetition, simhash, token_store, toxicity)
+    extraction, language_model, mixing, order_minhash, packing, quality, repetition, simhash, token_store,
+    toxicity)
 from wardflow.plans.storage import new_run_dir
 
 
@@ -91,3 +92,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(docs, toxicity.fit(docs, labels)).select(
         "doc_id", _held_out(5, 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of four fifths of the documents."""
+    training = "crc32(cast(coalesce(cast(doc_id as string), '') as binary)) % 5 != 1"
+    return language_model.score(_documents(spark, data_dir), training).select(
+        "doc_id", _held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
