@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 # A space after other white space: there, a pre-tokenizer that keeps spaces looks across chunks.
 SPACE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 700_000
 
 
 class Encoder:
@@ -30,6 +30,9 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text in a document
         self.keeps_spaces = self.tokenizer.encode("a b", add_special_tokens=False).ids != [
             i for c in "ab" for i in self.tokenizer.encode(c, add_special_tokens=False).ids]
+        # A line end is a token of its own where spaces count; elsewhere a digit is.
+        self.between = "\n" if self.keeps_spaces else " 0 "
+        self.mark = self._batch([self.between])[0][0]
         self.kept = kept
         self._forget()
 
@@ -37,15 +40,37 @@ class Encoder:
         self.known: dict[str, int] = {}
         self.ids, self.ends = array("I"), array("q", [0])
 
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode new chunks, many in one call: a token that none of them holds stands between them."""
+        sign = self.between.strip() or "\n"
+        alone = [c for c in chunks if sign in c or c.split() != [c.lstrip(" ")]]
+        apart = set(alone)
+        joined = [c for c in chunks if c not in apart]
+        groups = [joined[at:at + 100] for at in range(0, len(joined), 100)]
+        for at in range(0, len(groups), 20):
+            part = groups[at:at + 20]
+            for group, found in zip(part, self._batch([self.between.join(g) for g in part])):
+                ids = np.array(found, np.uint32)
+                cuts = np.flatnonzero(ids == self.mark)
+                if len(cuts) != len(group) - 1:
+                    alone += group
+                    continue
+                self.ids.frombytes(np.delete(ids, cuts).tobytes())
+                ends = np.append(cuts, len(ids)) - np.arange(len(group)) + self.ends[-1]
+                self.known.update(zip(group, range(len(self.ends) - 1, len(self.ends) - 1 + len(group))))
+                self.ends.frombytes(ends.astype(np.int64).tobytes())
+        for chunk, found in zip(alone, self._batch(alone)):
+            self.known[chunk] = len(self.ends) - 1
+            self.ids.extend(found)
+            self.ends.append(len(self.ids))
+
+    def _batch(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _places(self, chunks: list[str]) -> np.ndarray:
         """Where the ids of each chunk lie; new chunks are encoded first."""
-        new = [c for c in chunks if c not in self.known]
-        for at in range(0, len(new), 1000):
-            part = new[at:at + 1000]
-            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[chunk] = len(self.ends) - 1
-                self.ids.extend(found.ids)
-                self.ends.append(len(self.ids))
+        if new := list(dict.fromkeys(c for c in chunks if c not in self.known)):
+            self._learn(new)
         return np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
