@@ -146,7 +146,7 @@ def test_build_reports_tables(spark, sf0001):
     stored = storage.read_table(spark, out, "supply_log_fact")
     assert Counter(spark_rows(stored)) == Counter(spark_rows(jobs.supply_log_fact(spark, sf0001)))
     dedup = storage.table_path(spark, out, "dedup_encounters")
-    assert os.path.isdir(os.path.join(dedup.replace("file:", ""), "encounter_type=Log book record"))
+    assert os.path.isdir(os.path.join(dedup.replace("file:", ""), "_folder=Log book record"))
 
 
 def _folder_with_broken_bill(spark, sf0001):

@@ -29,6 +29,11 @@ def _doc(field: str) -> Column:
     return F.col("_doc").getField(field)
 
 
+def amount(text: Column) -> Column:
+    """A decimal amount; NULL where the text is none."""
+    return text.try_cast(S.AMOUNT)
+
+
 def child_rows(doc_array_text: Column, ddl: str) -> Column:
     return F.explode(F.from_json(doc_array_text, ddl))
 
@@ -56,8 +61,8 @@ def bill_lines(bills: DataFrame, with_load: bool = False) -> DataFrame:
         d.getField("demandId").alias("demandid"), _doc("id").alias("billid"),
         d.getField("id").alias("billdetailid"), _doc("billNumber").alias("billnumber"),
         epoch_ms_rounded_ntz(epoch(_doc("billDate"))).alias("billdate"),
-        _doc("totalAmount").alias("totalbillamount"), _doc("mobileNumber").alias("mobilenumber"),
-        d.getField("amount").alias("billamount"),
+        amount(_doc("totalAmount")).alias("totalbillamount"), _doc("mobileNumber").alias("mobilenumber"),
+        amount(d.getField("amount")).alias("billamount"),
         epoch_ms_rounded_ntz(epoch(d.getField("toPeriod"))).alias("billtoperiod"),
         epoch_ms_rounded_ntz(epoch(d.getField("fromPeriod"))).alias("billfromperiod"),
         *_load_columns(with_load),
@@ -76,7 +81,7 @@ def demand_lines(demands: DataFrame, with_load: bool = False) -> DataFrame:
         epoch_ms_utc_date(epoch(_doc("taxPeriodFrom"))).alias("demandfromdate"),
         epoch_ms_utc_date(epoch(_doc("auditDetails").getField("lastModifiedTime")))
         .alias("lastmodifiedate"),
-        d.getField("id").alias("demanddetailid"), d.getField("taxAmount").alias("demandamount"),
+        d.getField("id").alias("demanddetailid"), amount(d.getField("taxAmount")).alias("demandamount"),
         *_load_columns(with_load),
     )
 
@@ -88,15 +93,15 @@ def payment_lines(payments: DataFrame) -> DataFrame:
     d = F.col("_d")
     return docs.select(
         _doc("id").alias("paymentid"), _doc("tenantId").alias("tenantid"),
-        _doc("totalDue").alias("totalpaymentdue"),
-        _doc("totalAmountPaid").alias("totalpaymentpaid"),
+        amount(_doc("totalDue")).alias("totalpaymentdue"),
+        amount(_doc("totalAmountPaid")).alias("totalpaymentpaid"),
         epoch_ms_rounded_ntz(epoch(_doc("transactionDate"))).alias("paymentdate"),
         epoch_ms_rounded_ntz(epoch(_doc("auditDetails").getField("lastModifiedTime")))
         .alias("lastmodifiedate"),
         _doc("transactionNumber").alias("paymenttxnnumber"),
         _doc("mobileNumber").alias("mobilenumber"), _doc("payerId").alias("payerid"),
-        d.getField("totalDue").alias("totalpaymentdetaildue"),
-        d.getField("totalAmountPaid").alias("totalpaymentdetailpaid"),
+        amount(d.getField("totalDue")).alias("totalpaymentdetaildue"),
+        amount(d.getField("totalAmountPaid")).alias("totalpaymentdetailpaid"),
         d.getField("id").alias("paymentdetailid"), d.getField("billId").alias("billid"),
         d.getField("bill").getField("billNumber").alias("billnumber"),
         d.getField("bill").getField("consumerCode").alias("consumercode"),
@@ -109,7 +114,7 @@ def expense_records(tenant_expenses: DataFrame) -> DataFrame:
     """One typed row per expense document: eight amounts, two texts, two dates."""
     docs = parse_document(tenant_expenses, S.EXPENSE_DDL)
     return docs.select(
-        *[_doc(k).alias(k.lower()) for k in ("salary", "billsPaid", "amountPaid", "totalBills",
+        *[amount(_doc(k)).alias(k.lower()) for k in ("salary", "billsPaid", "amountPaid", "totalBills",
                                               "amountUnpaid", "pendingBills", "electricityBill",
                                               "totalExpenditure")],
         _doc("OMMisc").alias("ommisc"), _doc("tenantId").alias("tenantid"),
@@ -128,9 +133,9 @@ def connection_holders(water_connections: DataFrame) -> DataFrame:
         _doc("propertyId").alias("propertyid"), _doc("connectionNo").alias("connectionno"),
         _doc("connectionType").alias("connectiontype"),
         _doc("applicationNo").alias("applicationno"),
-        F.coalesce(_doc("advance"), zero).alias("advance"),
-        F.coalesce(_doc("arrears"), zero).alias("arrears"),
-        F.coalesce(_doc("penalty"), zero).alias("penalty"),
+        F.coalesce(amount(_doc("advance")), zero).alias("advance"),
+        F.coalesce(amount(_doc("arrears")), zero).alias("arrears"),
+        F.coalesce(amount(_doc("penalty")), zero).alias("penalty"),
         h.getField("uuid").alias("connectionholderuuid"),
         h.getField("name").alias("connectionholdername"),
         h.getField("gender").alias("connectionholdergender"),

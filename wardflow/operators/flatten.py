@@ -13,37 +13,34 @@ def column_name(key: str) -> str:
     return re.sub(r"[/\- ]", "_", key).lower()
 
 
-def discover_keys(df: DataFrame, json_col: str, max_keys: int | None = None) -> list[str]:
+def discover_keys(df: DataFrame, json_col: str) -> list[str]:
     """Distinct top-level keys over the whole column, sorted.
 
-    Runs as a distributed distinct; only key names reach the driver, and at
-    most ``max_keys + 1`` of them when a bound is given.
+    Runs as a distributed distinct; only key names reach the driver.
     """
     keys = df.select(F.explode(F.json_object_keys(F.col(json_col))).alias("k")).distinct()
-    if max_keys is not None:
-        keys = keys.limit(max_keys + 1)
     return sorted(r["k"] for r in keys.collect())
 
 
-def flatten_json(df: DataFrame, json_col: str, id_col: str, keys: list[str] | None = None,
-                 max_columns: int = 2000) -> DataFrame:
+def flatten_json(df: DataFrame, json_col: str, id_col: str, keys: list[str] | None = None) -> DataFrame:
     """``id_col`` and one text column per JSON key (NULL where a row lacks it).
 
-    The document is parsed once per row against a struct of all keys.  Keys
-    whose output names collide are rejected rather than silently merged.
+    The document is parsed once per row against a struct of all keys.  Where
+    several keys map to one name, the later ones in sort order get a number.
     """
     if keys is None:
-        keys = discover_keys(df, json_col, max_columns)
-    if len(keys) > max_columns:
-        raise ValueError(f"more than max_columns={max_columns} distinct keys")
+        keys = discover_keys(df, json_col)
     names: dict[str, str] = {}
     for k in keys:
-        n = column_name(k)
-        if n in names or n == id_col.lower():
-            raise ValueError(f"keys {names.get(n, id_col)!r} and {k!r} both map to column {n!r}")
+        base = n = column_name(k)
+        number = 1
+        while n in names or n == id_col.lower():
+            number += 1
+            n = f"{base}_{number}"
         names[n] = k
     if not keys:
         return df.select(F.col(id_col))
     ddl = ", ".join("`{}` string".format(k.replace("`", "``")) for k in keys)
-    parsed = F.from_json(F.col(json_col), ddl)
-    return df.select(F.col(id_col), *[parsed.getField(k).alias(n) for n, k in names.items()])
+    parsed = df.select(F.col(id_col), F.from_json(F.col(json_col), ddl).alias("_document"))
+    document = F.col("_document")
+    return parsed.select(F.col(id_col), *[document.getField(k).alias(n) for n, k in names.items()])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wardflow.functions.columns import epoch_ms_utc_date
-from wardflow.operators.billing import _doc, epoch, parse_document
+from wardflow.operators.billing import amount, _doc, epoch, parse_document
 from wardflow.sources import schemas as S
 
 SUM_AMOUNT = "decimal(34,4)"
@@ -130,7 +130,7 @@ def kept_demands(demands: DataFrame, latest: DataFrame) -> DataFrame:
         child_rows_outer(_doc("demandDetails"), S.DEMAND_DETAIL_DDL).alias("_d"))
     kept = docs.join(latest.select("demandid", "load_id"), ["demandid", "load_id"])
     per_detail = (kept.groupBy("demandid", F.col("_d.id").alias("demanddetailid"))
-                  .agg(F.min(F.struct(F.col("_d.taxAmount").alias("amount"), "tenantid",
+                  .agg(F.min(F.struct(amount(F.col("_d.taxAmount")).alias("amount"), "tenantid",
                                       "consumercode", "demandtodate")).alias("_r")))
     return (per_detail.groupBy("demandid")
             .agg(F.sum("_r.amount").cast(SUM_AMOUNT).alias("demand_amount"),
@@ -155,10 +155,10 @@ def bill_demand_reconciliation(demands: DataFrame, latest: DataFrame,
     ordering = F.struct(F.col("loaded_at").isNull(), F.negative(F.unix_micros("loaded_at")),
                         F.col("load_id"))
     per_detail = (bill_lines_loaded.where(F.col("demandid").isNotNull())
-                  .groupBy("billdetailid")
-                  .agg(F.min_by(F.struct("demandid", "billamount"), ordering).alias("_b")))
-    billed = (per_detail.groupBy(F.col("_b.demandid").alias("demandid"))
-              .agg(F.sum("_b.billamount").cast(SUM_AMOUNT).alias("billed_amount")))
+                  .groupBy("demandid", "billdetailid")
+                  .agg(F.min_by("billamount", ordering).alias("billamount")))
+    billed = (per_detail.groupBy("demandid")
+              .agg(F.sum("billamount").cast(SUM_AMOUNT).alias("billed_amount")))
     j = demand.join(billed, "demandid", "full")
     return j.select(
         "demandid", "demand_amount", "billed_amount",
@@ -245,25 +245,13 @@ def consumer_payment_delay(payment_lines: DataFrame, bill_lines: DataFrame) -> D
         F.datediff(F.to_date("_r.paymentdate"), F.to_date("_r.billtoperiod")).alias("delay_days"))
 
 
-SMALL_GROUP = 128
-
-
-def approx_consumers_per_tenant(demand_lines: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_consumers_per_tenant(demand_lines: DataFrame, log_entries: int = 13) -> DataFrame:
     """Estimated distinct consumers charged per tenant.
 
-    A HyperLogLog++ sketch per tenant (one small buffer per tenant crosses
-    the shuffle).  Tenants whose estimate is small are recounted exactly from
-    their distinct (tenant, consumer) pairs, so small counts are exact.
+    A theta sketch per tenant keeps up to 2**log_entries hashes, so it counts
+    exactly below that and within about 2 percent above; only sketches cross the
+    shuffle.
     """
-    lines = demand_lines.select("tenantid", "consumercode")
-    est = (lines.groupBy("tenantid")
-           .agg(F.approx_count_distinct("consumercode", relative_error).alias("_est")))
-    small = est.where(F.col("_est") < SMALL_GROUP).select("tenantid")
-    exact = (null_safe_join(lines.where(F.col("consumercode").isNotNull()), small,
-                            ["tenantid"], "inner")
-             .select("tenantid", "consumercode").distinct()
-             .groupBy("tenantid").agg(F.count(F.lit(1)).alias("_exact")))
-    return (null_safe_join(est, exact, ["tenantid"], "left")
-            .select("tenantid",
-                    F.when(F.col("_est") < SMALL_GROUP, F.coalesce(F.col("_exact"), F.lit(0)))
-                    .otherwise(F.col("_est")).cast("long").alias("consumers_estimate")))
+    sketch = F.theta_sketch_agg("consumercode", log_entries)
+    return (demand_lines.groupBy("tenantid").agg(F.theta_sketch_estimate(sketch).alias("estimate"))
+            .select("tenantid", F.coalesce("estimate", F.lit(0)).cast("long").alias("consumers_estimate")))

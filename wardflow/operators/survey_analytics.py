@@ -40,16 +40,19 @@ def ward_supply_monthly(supply_log: DataFrame) -> DataFrame:
 
 
 def district_supply_goal_rate(supply_log: DataFrame) -> DataFrame:
-    """Per district and month: wards reporting and wards whose every log book met the goal."""
-    rows = supply_log.where(F.col("ward_name").isNotNull() & F.col("meeting_date").isNotNull())
+    """Per district and month: wards reporting and wards whose every log book met the goal.
+
+    Log books without a ward count for no ward, but keep their district and month.
+    """
+    rows = supply_log.where(F.col("meeting_date").isNotNull())
     wards = (rows.groupBy("district_name", month_start(F.col("meeting_date")).alias("month_start"),
                           "block_name", "gp_name", "ward_name")
              .agg(F.min(F.col("met_27_days_goal") == "Yes").alias("_all_met")))
     return (wards.groupBy("district_name", "month_start")
-            .agg(F.count(F.lit(1)).alias("wards_reporting"),
-                 F.count_if(F.col("_all_met")).alias("wards_meeting_goal"))
+            .agg(F.count("ward_name").alias("wards_reporting"),
+                 F.count_if(F.col("_all_met") & F.col("ward_name").isNotNull()).alias("wards_meeting_goal"))
             .withColumn("goal_rate",
-                        (F.col("wards_meeting_goal") / F.col("wards_reporting")).cast("double")))
+                        F.try_divide("wards_meeting_goal", "wards_reporting").cast("double")))
 
 
 def once_per(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.operators import quality
-from wardflow.operators.quarantine import readable_documents
+from wardflow.operators.quarantine import (
+    billing_document_quarantine, readable_documents, readable_survey_rows, survey_record_quarantine,
+    unreadable_json)
 from wardflow.plans import storage
 from wardflow.plans.warehouse import RunParams, Warehouse
 from wardflow.sources.schemas import BILLING_TABLES
@@ -68,6 +70,7 @@ class QualityGateFailed(RuntimeError):
         super().__init__(f"{failed} quality rule(s) failed; report at {report_path}")
         self.report_path = report_path
         self.failed = failed
+        self.counts: DataFrame | None = None  # rows written per table, after a whole rebuild
 
 
 @dataclass
@@ -114,6 +117,15 @@ def _context(spark, data_dir, out_dir, params):
     return BuildContext(spark, Warehouse(spark, data_dir, params), out_dir, params.run_id, [])
 
 
+def _quarantine_surveys(ctx: BuildContext) -> None:
+    """Write unreadable survey rows aside with their reason; staging reads the rest."""
+    wh = ctx.warehouse
+    raw = {t: wh.raw(t) for t in ("encounters", "subjects")}
+    storage.write_table(survey_record_quarantine(**raw), ctx.out_dir, "survey_record_quarantine", ctx.version)
+    for t, rows in raw.items():
+        wh.provide("raw:" + t, readable_survey_rows(rows, t))
+
+
 def _survey_steps(ctx: BuildContext) -> None:
     for level in SURVEY_LEVELS:
         ctx.write_level(level)
@@ -129,13 +141,13 @@ def survey_star_build(spark: SparkSession, data_dir: str, out_dir: str,
                       params: RunParams | None = None) -> DataFrame:
     """Typed survey tables, dimensions, bridge, the five form facts and the task grid."""
     ctx = _context(spark, data_dir, out_dir, params)
+    _quarantine_surveys(ctx)
     _survey_steps(ctx)
     return ctx.result()
 
 
 def _check_documents(ctx: BuildContext) -> None:
     """Stop before any table is written if a billing document is not a readable JSON object."""
-    from wardflow.operators.quarantine import unreadable_json
     wh = ctx.warehouse
     bad = None
     for t in BILLING_TABLES:
@@ -147,7 +159,6 @@ def _check_documents(ctx: BuildContext) -> None:
 
 def _quarantine_billing(ctx: BuildContext) -> None:
     """Write the quarantine table and let staging read only the readable rows."""
-    from wardflow.operators.quarantine import billing_document_quarantine
     wh = ctx.warehouse
     raw = {t: wh.raw(t) for t in BILLING_TABLES}
     storage.write_table(billing_document_quarantine(raw), ctx.out_dir,
@@ -160,25 +171,25 @@ def billing_ledger_build(spark: SparkSession, data_dir: str, out_dir: str,
                          params: RunParams | None = None, quarantine: bool = False) -> DataFrame:
     """Five billing staging tables, user tenants, the monthly ledger and income against expense.
 
-    By default malformed JSON stops the build before any table is written.
-    With ``quarantine`` the unreadable rows are written aside with their
-    reason and the tables are built from the rest.
+    Rows with unreadable amounts, times or child rows are written aside with
+    their reason, and the tables are built from the rest.  Malformed JSON stops
+    the build before any table is written, unless ``quarantine`` sets it aside too.
     """
     ctx = _context(spark, data_dir, out_dir, params)
-    if quarantine:
-        _quarantine_billing(ctx)
-    else:
+    if not quarantine:
         _check_documents(ctx)
+    _quarantine_billing(ctx)
+    _quarantine_surveys(ctx)
     _billing_steps(ctx)
     return ctx.result()
 
 
 def quality_gate(spark: SparkSession, out_dir: str, version: str,
-                 fail_on_error: bool = False) -> DataFrame:
+                 fail_on_error: bool = True) -> DataFrame:
     """Run the declared rules over the stored tables of one run and write the report.
 
-    Returns the stored report; with ``fail_on_error`` a failing rule raises
-    ``QualityGateFailed`` after the report is written.
+    Returns the stored report.  A failing rule raises ``QualityGateFailed``, which
+    names the stored report, unless ``fail_on_error`` is off.
     """
     rules = quality.declared_rules()
     tables = {t: storage.read_table(spark, out_dir, t, version) for t in {r.table for r in rules}}
@@ -192,42 +203,42 @@ def quality_gate(spark: SparkSession, out_dir: str, version: str,
 
 
 def nightly_rebuild(spark: SparkSession, data_dir: str, out_dir: str,
-                    params: RunParams | None = None, fail_on_quality: bool = False,
+                    params: RunParams | None = None, fail_on_quality: bool = True,
                     quarantine: bool = False) -> DataFrame:
     """Rebuild all 24 warehouse tables in dependency order, then run the quality gate.
 
     Independent tables of one level are written concurrently.
     """
     ctx = _context(spark, data_dir, out_dir, params)
-    if quarantine:
-        _quarantine_billing(ctx)
-    else:
+    if not quarantine:
         _check_documents(ctx)
+    _quarantine_billing(ctx)
+    _quarantine_surveys(ctx)
     levels = [SURVEY_LEVELS[0] + BILLING_STAGING, SURVEY_LEVELS[1], SURVEY_LEVELS[2],
               ["user_tenants"], ["monthly_ledger", "roster_coverage"],
               ["income_vs_expense", "service_scorecard"]]
     for level in levels:
         ctx.write_level(level)
-    quality_gate(spark, out_dir, ctx.version, fail_on_error=fail_on_quality)
+    try:
+        quality_gate(spark, out_dir, ctx.version, fail_on_error=fail_on_quality)
+    except QualityGateFailed as failed:
+        failed.counts = ctx.result()
+        raise
     return ctx.result()
 
 
 def location_upsert_build(spark: SparkSession, data_dir: str, out_dir: str, version: str) -> DataFrame:
     """Merge this run's location increment into the stored location table.
 
-    Reads the newest committed version older than ``version`` (an empty
-    table when there is none) and writes the merged table as ``version``; rerunning with no new
-    subject rows rewrites the same rows, and a restart never duplicates a
-    location because the merge is keyed by location id.
+    Reads the table as it was committed last (an empty one when there is
+    none) and writes the merged table as ``version``; rerunning with no new
+    subject rows rewrites the same rows, and a restart never duplicates or loses
+    a location because the merge is keyed by location id.
     """
     from wardflow.operators import dimensions
     wh = Warehouse(spark, data_dir)
-    # Merge into the newest version written before this one, never into the
-    # version being (re)written, so a rerun of a version is a clean redo.
-    earlier = [v for v in storage.committed_versions(spark, out_dir, "location_changes")
-               if v < version]
-    if earlier:
-        stored = storage.read_table(spark, out_dir, "location_changes", earlier[-1])
+    if storage.committed_versions(spark, out_dir, "location_changes"):
+        stored = storage.read_table(spark, out_dir, "location_changes")
     else:
         stored = dimensions.location_changes(wh.raw("subjects")).limit(0)
     merged = dimensions.location_changes_upsert(wh.raw("subjects"), stored)

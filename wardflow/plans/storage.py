@@ -4,7 +4,7 @@ A table is a folder of versions, and each write of a version is a new
 attempt folder inside it: ``<table>/v=<version>/attempt=<time-ordered id>``.
 An attempt becomes visible only once Spark's committer has written
 ``_SUCCESS`` in it, so readers never see a half-written table.  Readers take
-the newest committed attempt of the newest committed version.  Nothing is
+the attempt committed last, whatever its version is called.  Nothing is
 overwritten or deleted: a restart of a version simply adds an attempt with
 the same rows, and cleaning up old versions is left to the owner of the
 folder.
@@ -18,8 +18,10 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+FOLDER_COLUMN = "_folder"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -87,7 +89,7 @@ def committed_attempts(spark: SparkSession, folder: str) -> list[str]:
 
 
 def committed_versions(spark: SparkSession, root: str, table: str) -> list[str]:
-    """Versions of a table with at least one committed attempt, oldest first."""
+    """Versions of a table with at least one committed attempt, the one written last at the end."""
     fs, p = _fs(spark, f"{root.rstrip('/')}/{table}")
     if not fs.exists(p):
         return []
@@ -95,22 +97,25 @@ def committed_versions(spark: SparkSession, root: str, table: str) -> list[str]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
-            if committed_attempts(spark, status.getPath().toString()):
-                found.append(name[2:])
-    return sorted(found)
+            if attempts := committed_attempts(spark, status.getPath().toString()):
+                # Attempt names sort by creation time; version names need not.
+                found.append((attempts[-1].rsplit("/", 1)[-1], name[2:]))
+    return [version for _, version in sorted(found)]
 
 
 def write_table(df: DataFrame, root: str, table: str, version: str,
                 partition_by: str | None = None) -> str:
     """Write one attempt of a table version into a new folder and return its path.
 
-    ``partition_by`` lays the files out in one folder per value of a column,
-    so readers filtering on it skip the other folders.
+    ``partition_by`` lays the files out in one folder per value of a column.
+    The folders are named by a copy of it, so the column itself keeps empty text
+    apart from NULL; readers filtering on it skip files by their statistics.
     """
     path = f"{version_path(root, table, version)}/{new_attempt_name()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = (df.withColumn(FOLDER_COLUMN, F.col(partition_by)).write.mode("errorifexists")
+                  .partitionBy(FOLDER_COLUMN))
     writer.parquet(path)
     return path
 
@@ -128,11 +133,8 @@ def table_path(spark: SparkSession, root: str, table: str, version: str | None =
 
 
 def read_table(spark: SparkSession, root: str, table: str, version: str | None = None) -> DataFrame:
-    """The given committed version of a table, or its newest committed one.
-
-    A table written with ``partition_by`` has its partition column last.
-    """
-    return spark.read.parquet(table_path(spark, root, table, version))
+    """The given committed version of a table, or the one committed last."""
+    return spark.read.parquet(table_path(spark, root, table, version)).drop(FOLDER_COLUMN)
 
 
 def row_count(spark: SparkSession, path: str) -> int:

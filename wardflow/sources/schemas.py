@@ -48,8 +48,8 @@ RAW_SCHEMAS: dict[str, StructType] = {
     **{name: DOCUMENT_TABLE for name in BILLING_TABLES},
 }
 
-# JSON shapes.  Amounts are decimal(24,4): from_json reads both JSON numbers
-# and quoted decimal text into them exactly.  Epoch fields and child arrays
+# JSON shapes.  Amounts are read as text and then cast to decimal(24,4): that takes
+# JSON numbers and quoted decimal text exactly, and "12,5" is NULL, not 125.  Epoch fields and child arrays
 # are read as text first: a string field captures a nested array as its JSON
 # text and a quoted array as its inner text, so one rule parses both forms.
 
@@ -61,29 +61,29 @@ LOCATION_DDL = "`Ward` string, `Block` string, `District` string, `Gram Panchaya
 AMOUNT = "decimal(24,4)"
 
 BILL_DDL = (f"id string, tenantId string, consumerCode string, billNumber string, "
-            f"mobileNumber string, billDate string, totalAmount {AMOUNT}, billDetails string")
-BILL_DETAIL_DDL = (f"array<struct<id:string, demandId:string, amount:{AMOUNT}, "
+            f"mobileNumber string, billDate string, totalAmount string, billDetails string")
+BILL_DETAIL_DDL = (f"array<struct<id:string, demandId:string, amount:string, "
                    f"fromPeriod:string, toPeriod:string>>")
 
 DEMAND_DDL = ("id string, status string, tenantId string, consumerCode string, "
               "taxPeriodFrom string, taxPeriodTo string, "
               "auditDetails struct<lastModifiedTime:string>, demandDetails string")
-DEMAND_DETAIL_DDL = f"array<struct<id:string, taxAmount:{AMOUNT}>>"
+DEMAND_DETAIL_DDL = f"array<struct<id:string, taxAmount:string>>"
 
 PAYMENT_DDL = (f"id string, tenantId string, mobileNumber string, payerId string, "
-               f"transactionNumber string, totalDue {AMOUNT}, totalAmountPaid {AMOUNT}, "
+               f"transactionNumber string, totalDue string, totalAmountPaid string, "
                f"transactionDate string, auditDetails struct<lastModifiedTime:string>, "
                f"paymentDetails string")
 PAYMENT_DETAIL_DDL = (f"array<struct<id:string, billId:string, receiptNumber:string, "
-                      f"receiptDate:string, totalDue:{AMOUNT}, totalAmountPaid:{AMOUNT}, "
+                      f"receiptDate:string, totalDue:string, totalAmountPaid:string, "
                       f"bill:struct<billNumber:string, consumerCode:string>>>")
 
 EXPENSE_AMOUNT_KEYS = ("salary", "billsPaid", "amountPaid", "totalBills", "amountUnpaid",
                        "pendingBills", "electricityBill", "totalExpenditure")
 EXPENSE_DDL = ("tenantId string, fromDate string, toDate string, OMMisc string, "
-               + ", ".join(f"{k} {AMOUNT}" for k in EXPENSE_AMOUNT_KEYS))
+               + ", ".join(f"{k} string" for k in EXPENSE_AMOUNT_KEYS))
 
 CONNECTION_DDL = (f"id string, status string, tenantId string, propertyId string, "
                   f"connectionNo string, connectionType string, applicationNo string, "
-                  f"advance {AMOUNT}, arrears {AMOUNT}, penalty {AMOUNT}, connectionHolders string")
+                  f"advance string, arrears string, penalty string, connectionHolders string")
 CONNECTION_HOLDER_DDL = "array<struct<uuid:string, name:string, gender:string, mobileNumber:string>>"

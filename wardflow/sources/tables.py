@@ -11,45 +11,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Below this many input bytes a table parses quickly on one core, and
-# spreading it would only add a shuffle.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files behind a scan, from file-system metadata only."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores.
-
-    JSON parsing is the heaviest per-row work here; a table of a few
-    megabytes that lands in one file split would otherwise parse on one
-    core.  Large inputs already have many splits, and tiny ones parse fast:
-    both are left untouched (no shuffle).
+def stream_path(data_dir: str, name: str) -> str:
+    """A table's path for streaming reads.
+
+    A stream lists folders only; a pattern finds the table whether it is one
+    file or a folder of part files.
+    """
+    return table_path(data_dir, name)[:-1] + "[t]"
+
+
+def read_raw(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read one raw table with its declared schema (no inference pass).
+
+    ``partitions`` deals the rows out anew, for tables whose files have fewer
+    splits than the cluster has cores.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-        if splits >= cores or input_bytes(df) < SPREAD_MIN_BYTES:
-            return df
-    except Exception:
-        # Sessions without RDD or file-system access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores)
-
-
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema (no inference pass)."""
-    return spread(spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name)))
+    rows = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return rows.repartition(partitions) if partitions else rows
 
 
 def read_all(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
