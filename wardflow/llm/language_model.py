@@ -149,6 +149,18 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("hash").agg(F.first("ending").alias("ending"), F.sum("count").alias("count")))
 
 
+def _commonest(counts: DataFrame) -> DataFrame:
+    """At most COMMON words, cut where a step of counts ends, so that no task sends more than its share."""
+    step = F.floor(F.log2("count") * 32)
+    least, total = None, 0
+    for r in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # a few hundred steps
+        total += r["count"]
+        if total > COMMON:
+            break
+        least = r["step"]
+    return counts.where(step >= least if least is not None else F.lit(False))
+
+
 def fit(docs: DataFrame, counts: DataFrame, seed: int = 3) -> Model:
     """Train on every text of ``docs``; ``counts`` has its words.
 
@@ -157,7 +169,7 @@ def fit(docs: DataFrame, counts: DataFrame, seed: int = 3) -> Model:
     """
     texts = docs.count()
     total = counts.agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).first()
-    common = counts.orderBy(F.desc("count"), "hash").limit(COMMON).toPandas()
+    common = _commonest(counts).toPandas().sort_values(["count", "hash"], ascending=[False, True])
     common["symbol"] = np.where(np.arange(len(common)) < OWN, np.arange(len(common)), -1)
     endings = np.zeros((ENDINGS, 2))
     for r in counts.groupBy("ending").agg(F.sum("count").alias("count"), F.count("*").alias("distinct")).collect():

@@ -59,7 +59,8 @@ class Distance:
 
     @staticmethod
     def _compressor(content: bytes, options: zstandard.ZstdCompressionParameters) -> zstandard.ZstdCompressor:
-        trained = zstandard.ZstdCompressionDict(content.rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        # The last bytes of a dictionary are never referred to, so they hold no window.
+        trained = zstandard.ZstdCompressionDict(content + bytes(32), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         trained.precompute_compress(compression_params=options)
         return zstandard.ZstdCompressor(dict_data=trained, compression_params=options)
 
