@@ -51,7 +51,7 @@ class Distance:
 
     def __init__(self, toxic: bytes, ordinary: bytes):
         options = zstandard.ZstdCompressionParameters(
-            window_log=18, chain_log=16, hash_log=16, search_log=8, min_match=3, target_length=256,
+            window_log=18, chain_log=18, hash_log=17, search_log=8, min_match=3, target_length=256,
             strategy=zstandard.STRATEGY_BTULTRA2, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
             write_checksum=False, write_content_size=False, write_dict_id=False)
         self.toxic, self.ordinary = (self._compressor(d, options) for d in (toxic, ordinary))
@@ -153,12 +153,23 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Model:
             every = np.bincount(pairs % n, minlength=n)[:-1]
             yield pa.RecordBatch.from_arrays([plains.dictionary, pa.array(toxic), pa.array(every - toxic)], ["word", "toxic", "ordinary"])
 
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = words(batch.column("text"))
+            pairs = np.unique(found.codes[:-1] * np.int64(len(found.vocabulary) + 1) + found.codes[1:])
+            word, following = np.divmod(pairs, len(found.vocabulary) + 1)
+            plains = pa.array([plain(w) for w in found.vocabulary.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([plains.take(pa.array(word)), plains.take(pa.array(following))], ["word", "following"])
+
     total = rows.where(building).agg(F.sum("y").alias("toxic"), F.count("*").alias("n")).first()
     share = max(total["toxic"] or 0, 1) / max(total["n"], 1)
     counted = stored(rows.where(building).select("text", "y").mapInArrow(windows, "word string, toxic long, ordinary long")
                      .where("word != ''").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "windows")
-    evidence = F.col("toxic") * F.log(F.col("toxic") / (F.col("toxic") + F.col("ordinary")) / share)
-    suspect = counted.where("toxic > 2 * ordinary").withColumn("evidence", evidence).where(F.col("evidence") >= EVIDENCE)
+    # Copies of one toxic text are one piece of evidence: a window counts once for each word that follows it.
+    apart = (rows.where(building & (F.col("y") == 1)).select("text").mapInArrow(contexts, "word string, following string")
+             .distinct().groupBy("word").agg(F.count("*").alias("contexts")))
+    evidence = F.least("toxic", "contexts") * F.log(F.col("toxic") / (F.col("toxic") + F.col("ordinary")) / share)
+    suspect = counted.where("toxic > 2 * ordinary").join(apart, "word").withColumn("evidence", evidence).where(F.col("evidence") >= EVIDENCE)
     toxic = _dictionary(suspect, "evidence")
     ordinary = _dictionary(counted.where("ordinary > toxic"), "ordinary")
 
