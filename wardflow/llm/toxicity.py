@@ -31,6 +31,8 @@ EDGES = re.compile(r"^\W+|\W+$")
 #: Most windows in a dictionary, and most documents that calibrate the thresholds.
 DICTIONARY_WINDOWS = 4000
 CALIBRATION_ROWS = 4000
+#: Most labelled documents to learn from: their identifiers go to every task.
+TRAINING_ROWS = 20000
 #: Least evidence (log likelihood ratio) that a window belongs to toxic text.
 EVIDENCE = 10.0
 GAINS = range(2, 9)
@@ -130,16 +132,18 @@ def _dictionary(found: DataFrame, order: str) -> bytes:
     return b" ".join(window(r["word"]) for r in reversed(picked))
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Model:
+def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = TRAINING_ROWS) -> Model:
     """Build the dictionaries from three quarters of the labelled documents, and calibrate on the rest.
 
     ``labels`` has doc_id and the label column (0 or 1; null rows are skipped).
-    All labelled documents count for the dictionaries, which hold at most
-    DICTIONARY_WINDOWS windows each; at most CALIBRATION_ROWS calibrate.  Without
+    At most ``max_rows`` labelled documents count, those with the smallest hash of
+    their id, so the corpus itself is not shuffled; scoring covers every document.
+    A dictionary has at most DICTIONARY_WINDOWS windows.  Without
     toxic labels every score is low.
     """
     marked = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("y"))
-    rows = stored(docs.select("doc_id", F.col("text").cast("string")).join(marked, "doc_id")
+    marked = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    rows = stored(docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(marked), "doc_id")
                   .select("text", "y", F.xxhash64("doc_id").alias("hash")), "labelled")
     building = F.pmod("hash", F.lit(4)) != 0
 
