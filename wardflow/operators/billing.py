@@ -86,10 +86,10 @@ def demand_lines(demands: DataFrame, with_load: bool = False) -> DataFrame:
     )
 
 
-def payment_lines(payments: DataFrame) -> DataFrame:
+def payment_lines(payments: DataFrame, with_load: bool = False) -> DataFrame:
     """One row per payment detail, header totals repeated on each detail."""
     docs = parse_document(payments, S.PAYMENT_DDL).select(
-        "_doc", child_rows(_doc("paymentDetails"), S.PAYMENT_DETAIL_DDL).alias("_d"))
+        "_doc", *_load_columns(with_load), child_rows(_doc("paymentDetails"), S.PAYMENT_DETAIL_DDL).alias("_d"))
     d = F.col("_d")
     return docs.select(
         _doc("id").alias("paymentid"), _doc("tenantId").alias("tenantid"),
@@ -107,6 +107,7 @@ def payment_lines(payments: DataFrame) -> DataFrame:
         d.getField("bill").getField("consumerCode").alias("consumercode"),
         d.getField("receiptNumber").alias("receiptnumber"),
         epoch_ms_rounded_ntz(epoch(d.getField("receiptDate"))).alias("receiptdate"),
+        *_load_columns(with_load),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wardflow.functions.columns import epoch_ms_utc_date
+from wardflow.functions.columns import epoch_ms_rounded_ntz, epoch_ms_utc_date
 from wardflow.operators.billing import amount, _doc, epoch, parse_document
 from wardflow.sources import schemas as S
 
@@ -255,3 +255,81 @@ def approx_consumers_per_tenant(demand_lines: DataFrame, log_entries: int = 13)
     sketch = F.theta_sketch_agg("consumercode", log_entries)
     return (demand_lines.groupBy("tenantid").agg(F.theta_sketch_estimate(sketch).alias("estimate"))
             .select("tenantid", F.coalesce("estimate", F.lit(0)).cast("long").alias("consumers_estimate")))
+
+
+def _document_sums(documents: DataFrame, month: Column, details: Column, value: str) -> DataFrame:
+    """Tenant, month, sum of the lines and load time of every loaded document with lines."""
+    lines = documents.select(_doc("tenantId").alias("tenantid"), F.trunc(month, "month").alias("month_start"),
+                             "loaded_at", details.alias("lines"))
+    total = F.aggregate("lines", F.lit(0).cast(SUM_AMOUNT), lambda total, line: (
+        total + F.coalesce(amount(line[value]), F.lit(0))).cast(SUM_AMOUNT))
+    return (lines.where((F.size("lines") > 0) & F.col("month_start").isNotNull())
+            .select("tenantid", "month_start", "loaded_at", total.alias("total")))
+
+
+def ledger_restatement(demands: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per tenant and month: charges and payments known when the month closed, and now.
+
+    A month closes a month after its end, as its payments are made in between.
+    A document's lines share its tenant and month, so they are summed before any shuffle.
+    """
+    d = parse_document(demands, S.DEMAND_DDL)
+    due = _document_sums(d, epoch_ms_utc_date(epoch(_doc("taxPeriodTo"))),
+                         F.from_json(_doc("demandDetails"), S.DEMAND_DETAIL_DDL), "taxAmount")
+    p = parse_document(payments, S.PAYMENT_DDL).withColumn("paid", amount(_doc("totalAmountPaid")))
+    # Every line of a payment carries the payment's total.
+    lines = F.transform(F.from_json(_doc("paymentDetails"), S.PAYMENT_DETAIL_DDL),
+                        lambda line: F.struct(F.col("paid").cast("string").alias("paid")))
+    paid = _document_sums(p, F.add_months(epoch_ms_rounded_ntz(epoch(_doc("transactionDate"))).cast("date"), -1),
+                          lines, "paid")
+    both = due.withColumn("side", F.lit("due")).unionByName(paid.withColumn("side", F.lit("paid")))
+    late = F.coalesce(F.col("loaded_at") >= F.add_months("month_start", 2).cast("timestamp"), F.lit(False))
+    in_time = F.col("loaded_at").isNotNull() & ~late
+
+    def total(side: str, condition: Column) -> Column:
+        value = F.when((F.col("side") == side) & condition, F.col("total")).otherwise(F.lit(0).cast(SUM_AMOUNT))
+        return F.sum(value).cast(SUM_AMOUNT)
+
+    return both.groupBy("tenantid", "month_start").agg(
+        total("due", in_time).alias("due_at_close"), total("due", F.lit(True)).alias("due_now"),
+        total("paid", in_time).alias("paid_at_close"), total("paid", F.lit(True)).alias("paid_now"),
+        F.count_if(late).alias("late_documents"))
+
+
+def demand_settlement(demands: DataFrame, latest: DataFrame, payment_lines_loaded: DataFrame) -> DataFrame:
+    """Per demand: how much of it the consumer's payments cover, oldest charge first, and since when.
+
+    Charges and payments lie on one scale, the money summed so far.  A charge is
+    settled by the first payment that ends at or beyond the charge's own end, so
+    one sort of both finds it without pairing them.  A demand without a consumer
+    is a group of its own, which no payment meets.
+    """
+    zero = F.lit(0).cast(SUM_AMOUNT)
+    group = ["consumercode", "alone"]
+    so_far = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    charges = (kept_demands(demands, latest)
+               .withColumn("charged", F.greatest(F.coalesce("demand_amount", zero), zero))
+               .withColumn("alone", F.when(F.col("consumercode").isNull(), F.col("demandid")))
+               .withColumn("end", F.sum("charged").over(
+                   so_far.orderBy(F.col("demandtodate").asc_nulls_last(), "demandid")).cast(SUM_AMOUNT)))
+    newest = F.struct(F.col("loaded_at").isNull(), F.negative(F.unix_micros("loaded_at")), F.col("load_id"))
+    payments = (payment_lines_loaded.groupBy("paymentid", "paymentdetailid")
+                .agg(F.min_by(F.struct("consumercode", "paymentdate", "totalpaymentdetailpaid"), newest).alias("p"))
+                .select("p.consumercode", F.lit(None).cast("string").alias("alone"), F.col("p.paymentdate").alias("paymentdate"),
+                        F.col("p.totalpaymentdetailpaid").cast(SUM_AMOUNT).alias("paid"), "paymentid", "paymentdetailid")
+                .where(F.col("consumercode").isNotNull() & (F.col("paid") > 0))
+                .withColumn("end", F.sum("paid").over(so_far.orderBy(
+                    F.col("paymentdate").asc_nulls_last(), "paymentid", "paymentdetailid")).cast(SUM_AMOUNT)))
+    scale = (charges.select(*group, "end", "demandid", "demandtodate", "charged", F.lit(None).cast("struct<day:date>").alias("payment"))
+             .unionByName(payments.select(*group, "end", F.struct(F.to_date("paymentdate").alias("day")).alias("payment")),
+                          allowMissingColumns=True))
+    # From the greatest end down, payments before the charges that end where they do.
+    down = Window.partitionBy(*group).orderBy(F.col("end").desc(), F.col("payment").isNull())
+    settling = F.last("payment", ignorenulls=True).over(down.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    most = F.max(F.when(F.col("payment").isNotNull(), F.col("end"))).over(Window.partitionBy(*group))
+    covered = F.least(F.greatest(F.coalesce(most, zero) - (F.col("end") - F.col("charged")), zero), F.col("charged"))
+    return (scale.withColumn("settling", settling).withColumn("settled", covered.cast(SUM_AMOUNT))
+            .where(F.col("demandid").isNotNull())
+            .select("demandid", "consumercode", "demandtodate", "charged", "settled",
+                    (F.col("charged") - F.col("settled")).cast(SUM_AMOUNT).alias("open_amount"),
+                    F.when(F.col("charged") > 0, F.col("settling.day")).alias("settled_on")))

@@ -18,6 +18,7 @@ from wardflow.operators import quality as _q
 from wardflow.operators import quarantine as _qa
 from wardflow.operators import survey_analytics as _sa
 from wardflow.operators.billing import bill_lines as _bill_lines
+from wardflow.operators.billing import payment_lines as _payment_lines
 from wardflow.plans import builds as _builds
 from wardflow.plans import storage as _storage
 from wardflow.plans.warehouse import Warehouse
@@ -456,3 +457,21 @@ def supply_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _stream.supply_log_stream(spark, stream_path(data_dir, "encounters"), wh.raw("subjects"), out,
                               f"{out}/_checkpoint")
     return _stream.read_supply_log(spark, out)
+
+
+def demand_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per demand: what payments cover of it, oldest charge first, what is open, and when it was settled."""
+    wh = Warehouse(spark, data_dir)
+    return _la.demand_settlement(wh.raw("demands"), wh.demand_latest_version(),
+                                 _payment_lines(wh.raw("payments"), with_load=True))
+
+
+def ledger_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tenant and month: how documents loaded after the month closed changed charges and payments."""
+    wh = Warehouse(spark, data_dir)
+    return _la.ledger_restatement(wh.raw("demands"), wh.raw("payments"))
+
+
+def user_travel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' moves between consecutive submissions, marking those too fast to be real."""
+    return _sa.user_travel_audit(Warehouse(spark, data_dir).dedup_encounters())
