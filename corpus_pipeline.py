@@ -11,22 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.llm import mixing, packing, quality, repetition, simhash
 from wardflow.llm.jobs import tokenizer_file
-from wardflow.llm.texts import stored
+from wardflow.llm.texts import bound_batches, stored
 
 
 def repetition_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of a few words and those that mostly repeat themselves."""
+    bound_batches(spark)
     return repetition.judge(docs).where("repetition.kept").select(*docs.columns)
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that a model learnt from the quality labels finds bad."""
+    bound_batches(spark)
     model = quality.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return quality.score(docs, model).where("quality_score >= 0.5").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    bound_batches(spark)
     return simhash.without_near_duplicates(docs, shingle=3, distance=3)
 
 
@@ -37,6 +40,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, cut into sequences of 4096."""
+    bound_batches(spark)
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 

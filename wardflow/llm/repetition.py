@@ -108,7 +108,7 @@ def judge(docs: DataFrame, coverage: Mapping[int, float] = COVERAGE, line_covera
     limits = [*((f"dup_chars_{n}", coverage[n]) for n in lengths), ("dup_line_chars", line_coverage)]
 
     def measured(columns: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(columns):
+        for batch in slices(columns, limit=1 << 20):
             found = measures(batch.column("text"), lengths)
             n = found["n_words"]
             failed = (n < MIN_WORDS) | (100 * found["n_repeat_words"] > 20 * n)

@@ -8,13 +8,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.plans.storage import new_run_dir
 
 SLICE_BYTES = 8 << 20
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time; by default a batch has 10,000 rows, however long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a step's rows to a new folder that every executor reaches, and read them back.
 
