@@ -110,9 +110,10 @@ def test_scorecard_scores_and_look_back(spark):
 
     paid = spark.createDataFrame([("full", in_time, 50, 100), ("half", in_time, 25, 100), ("half", early, 100, 100)],
                                  "username string, meeting_date date, total_amount_paid int, total_amount_due int")
-    card = marts.service_scorecard(
+    activity = marts.fact_activity(
         supply, visits([("full", in_time, 9), ("half", early, 9)]), visits([("full", in_time, 5), ("half", in_time, 4)]),
-        visits([("full", in_time, 5), ("half", in_time, 1), ("half", early, 4)]), visits([("full", in_time, 2)]), paid, DAY(2025, 1, 1))
+        visits([("full", in_time, 5), ("half", in_time, 1), ("half", early, 4)]), visits([("full", in_time, 2)]))
+    card = marts.service_scorecard(activity, paid, DAY(2025, 1, 1))
     names = [marts.SCORE_COLUMNS[c] for c in (*marts.SCORE_NAMES, "total_score", "quality_tests", "tank_cleanings")]
     got = {r["username"]: tuple(r[c] for c in names) for r in card.collect()}
     assert got == {"full": (1.0, 1.0, 1.0, 1.0, 1.0, 5.0, 1, 2), "half": (0.5, 0.0, 0.5, 0.0, 0.5, 1.5, 0, 0)}

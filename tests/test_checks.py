@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import builders as b
@@ -236,3 +238,11 @@ def test_quarantine_sql_agrees_on_broken_rows(spark, sf0001):
     got = quarantine.survey_record_quarantine(enc, subj)
     assert got.count() == 4
     assert_same(got, con, (sql_dir / "survey_record_quarantine.sql").read_text())
+
+
+@pytest.mark.parametrize("name, most", [("service_scorecard", 2), ("scorecard_tier_distribution", 2),
+                                        ("quality_report", 0), ("monthly_ledger", 1)])
+def test_submissions_are_read_few_times(spark, sf001, name, most):
+    """Once for the activity and once for the users' tenants; the report reads what it stored."""
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[ID#.*Encounter_type#", plan)) <= most

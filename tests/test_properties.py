@@ -97,8 +97,6 @@ def test_flatten_matches_brute_force(spark, sf0001):
     assert got == expected
 
 
-def test_flatten_rejects_colliding_names(spark):
-    import pytest
+def test_flatten_keeps_keys_of_one_name_apart(spark):
     df = spark.createDataFrame([("1", '{"a b": 1, "a-b": 2}')], "id string, j string")
-    with pytest.raises(ValueError, match="both map"):
-        flatten_json(df, "j", "id")
+    assert flatten_json(df, "j", "id").first().asDict() == {"id": "1", "a_b": "1", "a_b_2": "2"}

@@ -48,6 +48,10 @@ def days_in_month(month_text, year):
     return expr
 
 
+def days_with_water(total, days_no_water):
+    return total - F.coalesce(days_no_water, F.lit(0))
+
+
 SUPPLY_LOG_COLUMNS = ["meeting_date", "reporting_year", "reporting_month", "ward_name",
                       "created_at_timestamp", "block_name", "district_name", "gp_name",
                       "username", "days_no_water", "reasons_no_water", "total_days_in_month",
@@ -68,7 +72,7 @@ def supply_log_fact(base: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         obs("_obs", ob.REASONS_NO_WATER).alias("reasons_no_water"),
     )
     total = days_in_month(F.col("reporting_month"), F.col("reporting_year"))
-    with_water = F.col("total_days_in_month") - F.coalesce(F.col("days_no_water"), F.lit(0))
+    with_water = days_with_water(F.col("total_days_in_month"), F.col("days_no_water"))
     return (rows.withColumn("total_days_in_month", total)
             .withColumn("days_with_water", with_water)
             .withColumn("met_27_days_goal",
@@ -76,6 +80,17 @@ def supply_log_fact(base: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
             .select(*SUPPLY_LOG_COLUMNS, *carry))
 
 
+def form_activity(base: DataFrame) -> DataFrame:
+    """Who filed which of the five forms when, with a log book's days, in one pass over the form base."""
+    rows = (base.where(F.col("encounter_type").isin(*ob.FORMS) & F.col("observations").isNotNull()
+                       & ~is_empty_object(F.col("observations")))
+            .withColumn("_obs", F.when(F.col("encounter_type") == ob.LOG_BOOK, parse_observations(F.col("observations")))))
+    no_water = as_int(obs("_obs", ob.DAYS_NO_WATER))
+    total = days_in_month(obs("_obs", ob.REPORTING_MONTH), as_int(obs("_obs", ob.REPORTING_YEAR)))
+    return rows.select("username", F.col("encounter_type").alias("form"), "meeting_date", F.col("id").alias("encounter_id"),
+                       days_with_water(total, no_water).alias("days_with_water"), no_water.alias("days_no_water"))
+
+
 def attendance_band(text):
     expr = F.when(F.lit(False), F.lit(None).cast("int"))
     for band, value in ob.ATTENDANCE_BANDS.items():

@@ -231,42 +231,50 @@ def _meeting_tier(count):
             .otherwise(F.lit(0.0)))
 
 
-def service_scorecard(supply_log: DataFrame, quality: DataFrame, committee: DataFrame,
-                      community: DataFrame, tank: DataFrame, ledger: DataFrame,
-                      as_of: _dt.date) -> DataFrame:
+def fact_activity(supply_log: DataFrame, quality: DataFrame, committee: DataFrame,
+                  community: DataFrame, tank: DataFrame) -> DataFrame:
+    """The rows of ``facts.form_activity``, read from the five stored facts; a water test has nine."""
+    days = ["days_with_water", "days_no_water"]
+    found = supply_log.select("username", F.lit(ob.LOG_BOOK).alias("form"), "meeting_date",
+                              F.lit(None).cast("string").alias("encounter_id"), *days)
+    for form, fact in ((ob.WATER_QUALITY, quality), (ob.COMMITTEE_MEETING, committee),
+                       (ob.COMMUNITY_MEETING, community), (ob.TANK_CLEANING, tank)):
+        found = found.unionByName(fact.select(
+            "username", F.lit(form).alias("form"), "meeting_date", "encounter_id",
+            *[F.lit(None).cast("int").alias(c) for c in days]))
+    return found
+
+
+def service_scorecard(activity: DataFrame, ledger: DataFrame, as_of: _dt.date) -> DataFrame:
     """Five trailing service scores and their total, per field user.
 
     The population is users with a log book dated within 180 days of
-    ``as_of``; the other inputs look back six calendar months.  Every input
-    is aggregated to one row per user before the joins, so the joins are
-    between small per-user tables.
+    ``as_of``; the other inputs look back six calendar months.  ``activity``
+    (see ``facts.form_activity``) is grouped once; log books without a user
+    share a row, which has no other activity.
     """
     as_of_lit = F.lit(as_of).cast("date")
-    since_days = F.date_sub(as_of_lit, 180)
     since_months = F.add_months(as_of_lit, -6)
-
-    def recent(df):
-        return df.where(F.col("meeting_date") >= since_months)
-
-    water = (supply_log.where(F.col("meeting_date") >= since_days).groupBy("username")
-             .agg(F.avg("days_with_water").alias("avg_supply_days"),
-                  F.sum("days_with_water").alias("_with"),
-                  F.sum(F.col("days_with_water") + F.col("days_no_water")).alias("total_days")))
-    quality_stats = (recent(quality).groupBy("username")
-                     .agg(F.max("meeting_date").alias("_last_test"),
-                          F.count_distinct("meeting_date").alias("_tests")))
-    committee_stats = recent(committee).groupBy("username").agg(
-        F.count("meeting_date").alias("_committee"))
-    community_stats = recent(community).groupBy("username").agg(
-        F.count("meeting_date").alias("_community"))
-    tank_stats = recent(tank).groupBy("username").agg(
-        F.count_distinct("encounter_id").alias("_tank"))
-    tariff = recent(ledger).groupBy("username").agg(
+    log_book = (F.col("form") == ob.LOG_BOOK) & (F.col("meeting_date") >= F.date_sub(as_of_lit, 180))
+
+    def recent(form, column):
+        return F.when((F.col("form") == form) & (F.col("meeting_date") >= since_months)
+                      & F.col("username").isNotNull(), F.col(column))
+
+    stats = (activity.groupBy("username")
+             .agg(F.count_if(log_book).alias("_log_books"),
+                  F.avg(F.when(log_book, F.col("days_with_water"))).alias("avg_supply_days"),
+                  F.sum(F.when(log_book, F.col("days_with_water"))).alias("_with"),
+                  F.sum(F.when(log_book, F.col("days_with_water") + F.col("days_no_water"))).alias("total_days"),
+                  F.max(recent(ob.WATER_QUALITY, "meeting_date")).alias("_last_test"),
+                  F.size(F.collect_set(recent(ob.WATER_QUALITY, "meeting_date"))).cast("long").alias("_tests"),
+                  F.count(recent(ob.COMMITTEE_MEETING, "meeting_date")).alias("_committee"),
+                  F.count(recent(ob.COMMUNITY_MEETING, "meeting_date")).alias("_community"),
+                  F.count_distinct(recent(ob.TANK_CLEANING, "encounter_id")).alias("_tank"))
+             .where("_log_books > 0"))
+    tariff = ledger.where(F.col("meeting_date") >= since_months).groupBy("username").agg(
         F.sum("total_amount_paid").alias("_collected"), F.sum("total_amount_due").alias("_target"))
-
-    joined = water
-    for side in (quality_stats, committee_stats, community_stats, tank_stats, tariff):
-        joined = joined.join(side, "username", "left")
+    joined = stats.join(tariff, "username", "left")
 
     ratio = F.try_divide(F.col("_with").cast("double"), F.col("total_days").cast("double"))
     collect_ratio = F.try_divide(F.col("_collected").cast("double"),
@@ -281,10 +289,10 @@ def service_scorecard(supply_log: DataFrame, quality: DataFrame, committee: Data
         _meeting_tier(F.col("_community")).alias("community_score"),
         F.when(collect_ratio >= 0.5, 1.0).when(collect_ratio >= 0.25, 0.5).otherwise(0.0)
         .alias("collection_score"),
-        F.coalesce(F.col("_tests"), F.lit(0)).alias("quality_tests"),
-        F.coalesce(F.col("_tank"), F.lit(0)).alias("tank_cleanings"),
-        F.coalesce(F.col("_committee"), F.lit(0)).alias("committee_meetings"),
-        F.coalesce(F.col("_community"), F.lit(0)).alias("community_meetings"),
+        F.col("_tests").alias("quality_tests"),
+        F.col("_tank").alias("tank_cleanings"),
+        F.col("_committee").alias("committee_meetings"),
+        F.col("_community").alias("community_meetings"),
     )
     total = sum((F.col(c) for c in SCORE_NAMES[1:]), F.col(SCORE_NAMES[0]))
     ordered = ["total_days", "avg_supply_days", "supply_days", "percent_days_with_water",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.columns import (change_type, is_empty_object, normalized_json,
@@ -29,6 +29,7 @@ SUBJECT_COLUMNS = [
 # content filed for another subject is still the same report.
 DEDUP_EXCLUDED = ("id", "audit", "subject_id", "last_modified_at")
 DEDUP_KEY = [c for c in ENCOUNTER_COLUMNS if c not in DEDUP_EXCLUDED]
+DEDUP_TIMES = ("cancel_date_time", "max_scheduled_date", "encounter_date_time", "earliest_scheduled_date")
 
 
 def audit_struct(audit_text):
@@ -82,6 +83,29 @@ def normalize_subjects(subjects: DataFrame) -> DataFrame:
     )
 
 
+def content_digest() -> Column:
+    """SHA-256 of a typed submission's content key.
+
+    Every part is written with its length, so different contents give different
+    text, and NULL differs from empty text.
+    """
+    parts = []
+    for c in DEDUP_KEY:
+        if c == "observations":
+            text = normalized_json(F.col(c))
+        else:
+            text = (F.unix_micros(c) if c in DEDUP_TIMES else F.col(c)).cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
+def latest_first() -> Column:
+    """Smallest for the row to keep: NULL time first, then the latest time, then the smallest id."""
+    modified = F.col("last_modified_at")
+    return F.struct(modified.isNotNull().alias("k0"), F.negative(F.unix_micros(modified)).alias("k1"),
+                    F.col("id").alias("k2"))
+
+
 def dedup_encounters(normalized: DataFrame) -> DataFrame:
     """Keep the latest submission per content key.
 
@@ -90,21 +114,10 @@ def dedup_encounters(normalized: DataFrame) -> DataFrame:
     the greatest last_modified_at (NULL counts as greatest), ties going to the
     smallest id.  Written as a grouped ``min_by`` rather than a window so that
     exact repeats collapse in the map-side partial aggregate before the
-    shuffle.
+    shuffle.  Rows are sorted and shuffled by a short digest of the key; form and
+    date are grouping columns too, so that filters on them reach the scan.
     """
-    key_cols = [normalized_json(F.col("observations")).alias("_obs_key")
-                if c == "observations" else F.col(c) for c in DEDUP_KEY]
-    lma = F.col("last_modified_at")
-    # Smallest ordering value wins: NULL time first, then the latest time, then the smallest id.
-    ordering = F.struct(lma.isNotNull().alias("k0"),
-                        F.negative(F.unix_micros(lma)).alias("k1"),
-                        F.col("id").alias("k2"))
-    carried = ["id", "audit", "subject_id", "last_modified_at", "observations"]
-    kept = (normalized
-            .groupBy(*key_cols)
-            .agg(F.min_by(F.struct(*[F.col(c) for c in carried]), ordering).alias("_row")))
-    # Key columns are read from the grouping keys, not from the carried
-    # struct, so that filters on them (a fact's form, a date) are pushed
-    # below the aggregation by the optimizer.
-    return kept.select(*[F.col("_row." + c).alias(c) if c in carried else F.col(c)
-                         for c in ENCOUNTER_COLUMNS], F.lit(1).alias("row_number"))
+    kept = (normalized.groupBy("encounter_type", "meeting_date", content_digest().alias("_digest"))
+            .agg(F.min_by(F.struct(*[c for c in ENCOUNTER_COLUMNS if c not in ("encounter_type", "meeting_date")]),
+                          latest_first()).alias("_row")))
+    return kept.select("encounter_type", "meeting_date", "_row.*").select(*ENCOUNTER_COLUMNS, F.lit(1).alias("row_number"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardflow.operators import quality
+from wardflow.operators import marts, quality
 from wardflow.operators.quarantine import (
     billing_document_quarantine, readable_documents, readable_survey_rows, survey_record_quarantine,
     unreadable_json)
@@ -56,7 +56,7 @@ SURVEY_LEVELS = [
 PARTITIONED = {"dedup_encounters": "encounter_type", "normalize_encounters": "encounter_type"}
 
 # Tables that later steps read back from storage instead of recomputing.
-REUSED = {"normalize_subjects", "dedup_encounters", "subject_bridge", "activity_dimension",
+REUSED = {"normalize_encounters", "normalize_subjects", "dedup_encounters", "subject_bridge", "activity_dimension",
           "supply_log_fact", "bill_lines", "demand_lines", "payment_lines", "expense_records",
           "connection_holders", "user_tenants", "monthly_ledger", "water_quality_fact",
           "committee_meeting_fact", "community_meeting_fact", "tank_cleaning_fact",
@@ -218,6 +218,11 @@ def nightly_rebuild(spark: SparkSession, data_dir: str, out_dir: str,
               ["user_tenants"], ["monthly_ledger", "roster_coverage"],
               ["income_vs_expense", "service_scorecard"]]
     for level in levels:
+        if "service_scorecard" in level:
+            wh = ctx.warehouse  # the stored facts are narrower than the submissions
+            wh.provide("form_activity", marts.fact_activity(
+                wh.supply_log_fact(), wh.water_quality_fact(), wh.committee_meeting_fact(),
+                wh.community_meeting_fact(), wh.tank_cleaning_fact()))
         ctx.write_level(level)
     try:
         quality_gate(spark, out_dir, ctx.version, fail_on_error=fail_on_quality)

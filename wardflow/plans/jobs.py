@@ -382,8 +382,15 @@ def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared rules over the fact and mart tables built from this folder."""
+    """The declared rules over the fact and mart tables built from this folder.
+
+    The located submissions and the ledger are stored first, since several tables read them.
+    """
     wh = Warehouse(spark, data_dir)
+    out = _storage.new_run_dir(spark, "report")
+    for name, folder in (("form_base", "encounter_type"), ("monthly_ledger", None)):
+        _storage.write_table(getattr(wh, name)(), out, name, "report", folder)
+        wh.provide(name, _storage.read_table(spark, out, name))
     rules = _q.declared_rules()
     tables = {t: getattr(wh, t)() for t in {r.table for r in rules}}
     return _q.quality_report(spark, tables, rules)

@@ -169,9 +169,10 @@ class Warehouse:
         return self._memo("roster_coverage", lambda: marts.roster_coverage(
             self.raw("roster"), self.user_tenants()))
 
+    def form_activity(self):
+        return self._memo("form_activity", lambda: facts.form_activity(self.form_base()))
+
     def service_scorecard(self, as_of: _dt.date | None = None):
         as_of = as_of or self.params.as_of
         return self._memo(f"service_scorecard:{as_of}", lambda: marts.service_scorecard(
-            self.supply_log_fact(), self.water_quality_fact(), self.committee_meeting_fact(),
-            self.community_meeting_fact(), self.tank_cleaning_fact(), self.monthly_ledger(),
-            as_of))
+            self.form_activity(), self.monthly_ledger(), as_of))

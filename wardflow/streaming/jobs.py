@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.columns import normalized_json
 from wardflow.functions import observations as ob
 from wardflow.operators import billing, dimensions, facts, surveys
 from wardflow.operators.marts import paid_by_month
-from wardflow.operators.surveys import DEDUP_KEY, ENCOUNTER_COLUMNS
+from wardflow.operators.surveys import ENCOUNTER_COLUMNS
 from wardflow.sources.schemas import DOCUMENT_TABLE, ENCOUNTERS
 from wardflow.streaming import changelog
 from wardflow.streaming.changelog import KEY, REMOVED
@@ -31,22 +30,13 @@ def read_stream(spark: SparkSession, source: str, schema, max_files: int | None
     return reader.parquet(source)
 
 
-def _content_key(df: DataFrame) -> F.Column:
-    parts = [normalized_json(F.col("observations")).alias("observations") if c == "observations"
-             else F.col(c) for c in DEDUP_KEY]
-    return changelog.key_text(*parts)
-
-
 def latest_per_content(encounter_stream: DataFrame, form: str | None = None) -> DataFrame:
     """Streaming latest-per-content aggregation over raw encounter rows (update mode)."""
     norm = surveys.normalize_encounters(encounter_stream)
     if form is not None:
         norm = norm.where(F.col("encounter_type") == form)
-    lma = F.col("last_modified_at")
-    ordering = F.struct(lma.isNotNull().alias("k0"), F.negative(F.unix_micros(lma)).alias("k1"),
-                        F.col("id").alias("k2"))
-    return (norm.withColumn(KEY, _content_key(norm)).groupBy(KEY)
-            .agg(F.min_by(F.struct(*ENCOUNTER_COLUMNS), ordering).alias("_row"))
+    return (norm.groupBy(surveys.content_digest().alias(KEY))
+            .agg(F.min_by(F.struct(*ENCOUNTER_COLUMNS), surveys.latest_first()).alias("_row"))
             .select(KEY, "_row.*", F.lit(1).alias("row_number")))
 
 
@@ -112,6 +102,7 @@ def supply_log_stream(spark: SparkSession, source: str, subjects: DataFrame, out
                                 ob.LOG_BOOK)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read three times below
         base = dimensions.form_base(batch, subjects_norm, bridge)
         rows = facts.supply_log_fact(base, carry=(KEY,)).withColumn(REMOVED, F.lit(False))
         markers = batch.select(KEY).distinct().join(rows.select(KEY).distinct(), KEY, "left_anti")
@@ -120,6 +111,7 @@ def supply_log_stream(spark: SparkSession, source: str, subjects: DataFrame, out
                                    for c in rows.columns if c != REMOVED],
                                  F.lit(True).alias(REMOVED))
         changelog.write_batch(rows.unionByName(markers), root, batch_id)
+        batch.unpersist()
 
     query = latest.writeStream.outputMode("update").foreachBatch(handle)
     return _run(query, checkpoint, until_done)
