@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardflow.llm import (
     extraction, language_model, mixing, order_minhash, packing, quality, repetition, simhash, token_store,
     toxicity)
+from wardflow.llm.texts import bound_batches
 from wardflow.plans.storage import new_run_dir
 
 
@@ -96,6 +97,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model of four fifths of the documents."""
+    bound_batches(spark)
     training = "crc32(cast(coalesce(cast(doc_id as string), '') as binary)) % 5 != 1"
     return language_model.score(_documents(spark, data_dir), training).select(
         "doc_id", _held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -35,6 +35,8 @@ SIZE = 24
 COMMON = 1 << 16
 NOISE = 64
 BATCH = 2048
+#: Bytes of text whose vectors are in memory at a time.
+SLICE = 2 << 20
 
 
 def _digests(found: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -193,7 +195,7 @@ def fit(docs: DataFrame, counts: DataFrame, seed: int = 3) -> Model:
         model = replace(shared.value, **{k: getattr(shared.value, k).copy() for k in ("inputs", "mix", "outputs", "bias")})
         draw, n = np.random.default_rng([seed, part]), 0
         seen = [np.full(v.shape, 1e-6) for v in (model.inputs, model.mix, model.outputs, model.bias)]
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             found = _lower(batch.column("text"))
             row, before = sequence(found, model.codes(found)[2])
             learn(model, row, before, seen, draw)
@@ -231,7 +233,7 @@ def score(docs: DataFrame, training: str) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, part, n = shared.value, TaskContext.get().partitionId(), 0
         within = np.log10(known.endings[:, 0] + 0.5 * (known.endings[:, 1] + 1))
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             found = _lower(batch.column("text"))
             hashes, count, symbol = known.codes(found)
             row, before = sequence(found, symbol)
