@@ -155,6 +155,30 @@ def test_pages_follow_their_site(spark):
     assert got[10] == got[12] == "" and got[11].startswith("plain")
 
 
+def page_text(html):
+    page = extraction.Page(html)
+    return page.text([page.best() or ""])
+
+
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class='page no-comments'", "div id='site-content sticky-nav'",
+                                     "form id='aspnetForm'", "div class='sidebar'"])
+def test_marked_wrappers_keep_the_article(wrapper):
+    story = "<h1>T</h1><p>" + "Words of the story. " * 20 + "</p>"
+    want = "T\n\n" + ("Words of the story. " * 20).strip()
+    around = "<nav>Menu</nav><aside>Aside</aside><div id='comments'><article>Reply</article></div><footer>End</footer>"
+    for inner in (f"<article>{story}</article>", f"<main>{story}</main>", f"<div class='x'>{story}</div>", story):
+        assert page_text(f"<body><{wrapper}>{inner}{around}</{wrapper.split()[0]}></body>") == want
+    assert page_text(f"<body><p>{'Other text. ' * 9}</p><{wrapper.replace('sidebar', 'has-sidebar')}><article>Short</article>").endswith("Short")
+
+
+def test_marked_parts_of_an_article_follow_the_site(spark):
+    page = "<article><h1>Long title</h1><p>" + "Lead " * 20 + "</p><div class='entry share-on'><p>%s</p></div><div id='comments'><p>%s</p></div></article>"
+    rows = [(i, "http://h.example/", page % ("Story " * 50, "Reply " * (900 if i == 3 else 5))) for i in range(9)]
+    got = extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {"\n\n".join(["Long title", ("Lead " * 20).strip(), ("Story " * 50).strip()])}
+    assert page_text("<nav>Menu</nav><footer>End</footer>") == ""
+
+
 def test_order_minhash(spark, docs):
     long = " ".join(f"w{i}" for i in range(400))
     moved = " ".join(f"w{(i + 200) % 400}" for i in range(400))

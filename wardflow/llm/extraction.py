@@ -4,12 +4,15 @@ Each page names the container that holds nearly all of its prose, as a path of
 tags and classes with numbers generalised.  The pages of a host vote on
 these paths; then every page is read again at the winning path.  A page whose
 own markup misleads (long comments, a short article) follows its site.
+
+Tags, roles and names mark what surrounds articles.  An element that holds the
+article itself is kept whatever its mark, and the votes say which ones those are.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from html import unescape
 
 import pyarrow as pa
@@ -26,9 +29,10 @@ RAW = frozenset("script style noscript template svg iframe textarea title object
 BLOCKS = frozenset("""address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 pre li dt dd blockquote figcaption".split())
-#: Elements and roles that are never the article.
+#: Elements and roles that surround articles, and those among them that may hold small articles of their own.
 ASIDE = frozenset("nav aside footer form head button select dialog menu".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
+TEASERS = frozenset("aside footer head button select dialog menu contentinfo complementary alert".split())
 #: Words in a class or id that name what surrounds an article.
 LABELS = frozenset("""ad ads advert advertisement adverts advertising sponsor sponsored promo promotion banner cookie cookies
     consent notice notices alert popup modal newsletter subscribe signup nav navbar navigation menu breadcrumb breadcrumbs
@@ -37,33 +41,57 @@ LABELS = frozenset("""ad ads advert advertisement adverts advertising sponsor sp
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SHARE = 0.8
 VOTES = 0.05
+#: How sure a mark is that an element surrounds the article: one word of a longer name, or a form; a
+#: whole name; what is navigation or hidden; what may hold teasers.
+HINT, NAMED, APART, TEASER = 1, 2, 3, 4
+#: Share of a page's prose from which an element is kept in spite of its mark.
+KEPT = {HINT: 0.5, NAMED: 0.8}
+
 
+def _named(names: str) -> int:
+    """The mark that a class or id gives."""
+    found = [{w.lower() for w in WORDS.findall(name)} for name in names.split()]
+    return NAMED if any(f and f <= LABELS for f in found) else HINT if any(f & LABELS for f in found) else 0
 
-def _labels(name: str) -> set[str]:
-    return {w.lower() for w in WORDS.findall(name)}
+
+def _mark(name: str, found: dict[str, str], inside: bool) -> int:
+    """The mark of an element with these attributes; ``inside`` an article a header belongs to it."""
+    role = found.get("role", "")
+    if name in TEASERS or role in TEASERS:
+        return TEASER
+    if (name == "nav" or (role in ROLES and role != "form") or "hidden" in found or found.get("aria-hidden") == "true"
+            or "display:none" in found.get("style", "").replace(" ", "")):
+        return APART
+    return max(NAMED if name == "header" and not inside else 0, HINT if "form" in (name, role) else 0,
+               _named(found.get("class", "")), _named(found.get("id", "")))
 
 
 class Page:
-    """Containers (``paths``, ``parents``) and the text blocks of a page, without what surrounds articles."""
+    """Containers (``paths``, ``parents``, ``tags``, ``marks``) and the text blocks of a page.
+
+    A block is a list of pieces, each with its container and whether it is a link's.
+    Marked elements are containers too: whether they surround the article or
+    hold it shows only when the whole page is read.
+    """
 
     def __init__(self, html: str):
-        self.paths, self.parents = ["html"], [-1]
-        self.blocks: list[tuple[int, str]] = []
-        self._text: list[str] = []
-        stack: list[tuple[str, int, bool]] = [("html", 0, False)]  # tag, container, left out
+        self.paths, self.parents, self.tags, self.marks = ["html"], [-1], ["html"], [0]
+        self.blocks: list[list[tuple[int, str, bool]]] = []
+        self._text: list[tuple[int, str, bool]] = []
+        stack: list[tuple[str, int, bool]] = [("html", 0, False)]  # tag, container, in a link
         at, end = 0, len(html)
         while at < end:
             tag = TAG.search(html, at)
             stop = tag.start() if tag else end
-            if stop > at and not stack[-1][2]:
-                self._text.append(html[at:stop])
+            if stop > at:
+                self._text.append((stack[-1][1], html[at:stop], stack[-1][2]))
             if not tag:
                 break
             at, name = tag.end(), (tag[2] or "").lower()
             if name in BLOCKS:
-                self._close(stack[-1][1])
+                self._close()
             elif name == "br":
-                self._text.append(" ")
+                self._text.append((stack[-1][1], " ", True))
             if not name or name in VOID:
                 continue
             if tag[1]:
@@ -80,7 +108,7 @@ class Page:
             if name in BLOCKS:
                 self._end_leaf(stack, name)
             self._open(stack, name, tag[3])
-        self._close(stack[-1][1])
+        self._close()
 
     @staticmethod
     def _end_leaf(stack: list[tuple[str, int, bool]], name: str) -> None:
@@ -94,48 +122,97 @@ class Page:
                 return
 
     def _open(self, stack: list[tuple[str, int, bool]], name: str, attributes: str) -> None:
-        _, container, out = stack[-1]
+        _, container, link = stack[-1]
         found = {m[1].lower() if m[1] else "hidden": m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
-        kind = found.get("class", "")
-        if not out and name not in ("html", "body", "article", "main"):
-            out = (name in ASIDE or "hidden" in found or found.get("aria-hidden") == "true" or found.get("role") in ROLES
-                   or "display:none" in found.get("style", "").replace(" ", "")
-                   or (name == "header" and not any(t[0] in ("article", "main") for t in stack))
-                   or bool(LABELS & (_labels(kind) | _labels(found.get("id", "")))))
-        if name in BLOCKS and name not in LEAVES and not out and name != "html":
-            label = ".".join([name, *sorted({re.sub(r"\d+", "#", c) for c in kind.split()})])
+        mark = 0
+        if name not in ("html", "body", "article", "main"):
+            mark = _mark(name, found, any(t[0] in ("article", "main") for t in stack))
+        if mark or (name in BLOCKS and name not in LEAVES and name != "html"):
+            label = ".".join([name, *sorted({re.sub(r"\d+", "#", c) for c in found.get("class", "").split()})])
+            if mark and found.get("id"):  # marked elements are told apart by their id as well
+                label += "@" + re.sub(r"\d+", "#", "".join(found["id"].split()))
             self.paths.append(f"{self.paths[container]} {label}")
             self.parents.append(container)
+            self.tags.append(name)
+            self.marks.append(mark)
             container = len(self.paths) - 1
-        stack.append((name, container, out))
+        stack.append((name, container, link or name == "a"))
 
-    def _close(self, container: int) -> None:
-        text = " ".join(unescape("".join(self._text)).split())
-        if text:
-            self.blocks.append((container, text))
+    def _close(self) -> None:
+        if self._text:
+            self.blocks.append(self._text)
         self._text = []
 
-    def best(self) -> str | None:
-        """The path of the smallest container with nearly all prose; None without any."""
+    def _held(self, out: list[bool], links: bool) -> list[int]:
+        """Characters in each container, without those that are ``out``."""
         held = [0] * len(self.paths)
-        for container, text in self.blocks:
-            held[container] += len(text)
+        for block in self.blocks:
+            for container, text, link in block:
+                if (links or not link) and not out[container]:
+                    held[container] += len(" ".join(text.split()))
         for i in range(len(held) - 1, 0, -1):  # children follow their parents
             held[self.parents[i]] += held[i]
+        return held
+
+    def _out(self, kept: Collection[str]) -> list[bool]:
+        """Per container: whether it lies in a marked element other than the ``kept`` paths."""
+        out = [False] * len(self.paths)
+        for i in range(1, len(out)):
+            out[i] = out[self.parents[i]] or (self.marks[i] > 0 and self.paths[i] not in kept)
+        return out
+
+    def _above(self, at: int) -> Iterator[int]:
+        """A container and all around it, from the inside."""
+        while at >= 0:
+            yield at
+            at = self.parents[at]
+
+    def kept(self) -> list[str]:
+        """Paths of the marked elements that hold the page's article, its main part or most of its prose."""
+        if not any(self.marks):
+            return []
+        prose = self._held([False] * len(self.paths), links=False)
+        found: set[int] = set()
+        mains = [i for i, tag in enumerate(self.tags) if tag == "main" and prose[i]]
+        articles = [i for i, tag in enumerate(self.tags)
+                    if tag == "article" and prose[i] and not any(self.marks[k] == TEASER for k in self._above(i))]
+        for i, mark in enumerate(self.marks):
+            if mark in KEPT and prose[i] > KEPT[mark] * prose[0] and not any(self.marks[k] >= APART for k in self._above(i)):
+                around = set(self._above(i))
+                # Long comments hold most of a page, too, but leave its article outside.
+                if mark == HINT or not any(prose[k] > (prose[i] if k in around else 0) and i not in self._above(k)
+                                           for k in (*mains, *articles)):
+                    found.add(i)
+        for anchors in (mains, articles):
+            out = self._out({self.paths[i] for i in found})
+            if anchors and all(out[i] for i in anchors):
+                longest = max(anchors, key=lambda i: prose[i])
+                # Beside longer text, articles in comments or in a part of the main text are not the page's own.
+                beside = any(not out[i] for i in mains) or any(self.marks[k] == NAMED for k in self._above(longest))
+                if anchors is mains or not beside or prose[longest] >= self._held(out, links=False)[0]:
+                    found.update(self._above(longest))
+        return sorted({self.paths[i] for i in found if self.marks[i]})
+
+    def best(self) -> str | None:
+        """The path of the smallest container with nearly all prose, then the marked paths to keep, a line each; None without any."""
+        kept = self.kept()
+        held = self._held(self._out(kept), links=True)
         at = 0
         for i in range(1, len(held)):
             if self.parents[i] == at and held[i] >= SHARE * held[0]:
                 at = i
-        return self.paths[at] if held[0] else None
+        return "\n".join([self.paths[at], *kept]) if held[0] else None
 
-    def text(self, paths: Sequence[str]) -> str:
-        """The blocks inside the first of these paths that has any, else inside the page's own best."""
-        for path in [*paths, self.best()]:
-            inside = [False] * len(self.paths)
+    def text(self, votes: Sequence[str]) -> str:
+        """The blocks inside the first of these votes' paths that has any, else inside the page's own best."""
+        for vote in [*votes, self.best()]:
+            path, *kept = (vote or "").split("\n")
+            out, inside = self._out(kept), [False] * len(self.paths)
             for i, own in enumerate(self.paths):
                 inside[i] = own == path or (i > 0 and inside[self.parents[i]])
-            if found := [text for container, text in self.blocks if inside[container]]:
-                return "\n\n".join(found)
+            found = (" ".join(unescape("".join(text for i, text, _ in block if inside[i] and not out[i])).split()) for block in self.blocks)
+            if whole := "\n\n".join(text for text in found if text):
+                return whole
         return ""
 
 
