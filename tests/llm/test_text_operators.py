@@ -171,6 +171,16 @@ def test_marked_wrappers_keep_the_article(wrapper):
     assert page_text(f"<body><p>{'Other text. ' * 9}</p><{wrapper.replace('sidebar', 'has-sidebar')}><article>Short</article>").endswith("Short")
 
 
+@pytest.mark.parametrize("around", ["<article>%s</article>", "<main>%s</main>", "<div class='post'>%s</div>", "%s",
+                                    "<main><h1>Over</h1><article>%s</article></main>", "<div class='page has-sidebar'><div>%s</div></div>"])
+def test_text_beside_the_main_container_is_kept(spark, around):
+    inner = "<h1>T</h1><p>lead</p><div class='entry-content'><p>%s</p></div><p>end</p>" % ("Story " * 50)
+    page = "<body><nav>Menu</nav>" + around % inner + "<div class='ad'>Buy</div><footer>End</footer></body>"
+    rows = spark.createDataFrame([(i, "http://h.example/", page) for i in range(3)], "page_id long, url string, html string")
+    want = "\n\n".join([*(["Over"] if "Over" in around else []), "T", "lead", ("Story " * 50).strip(), "end"])
+    assert [r.text for r in extraction.extract(rows).collect()] == [want] * 3
+
+
 def test_marked_parts_of_an_article_follow_the_site(spark):
     page = "<article><h1>Long title</h1><p>" + "Lead " * 20 + "</p><div class='entry share-on'><p>%s</p></div><div id='comments'><p>%s</p></div></article>"
     rows = [(i, "http://h.example/", page % ("Story " * 50, "Reply " * (900 if i == 3 else 5))) for i in range(9)]

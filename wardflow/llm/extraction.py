@@ -2,7 +2,8 @@
 
 Each page names the container that holds nearly all of its prose, as a path of
 tags and classes with numbers generalised.  The pages of a host vote on
-these paths; then every page is read again at the winning path.  A page whose
+these paths; then every page is read again at the article around the winning
+path, so a title or an ending beside the main container is kept.  A page whose
 own markup misleads (long comments, a short article) follows its site.
 
 Tags, roles and names mark what surrounds articles.  An element that holds the
@@ -203,13 +204,31 @@ class Page:
                 at = i
         return "\n".join([self.paths[at], *kept]) if held[0] else None
 
+    def _whole(self, at: int, out: list[bool], prose: list[int]) -> int:
+        """The container of the article that has most of its text in ``at``.
+
+        That is the nearest article or main part, or the main part around it that has text of its own.  Without
+        either it is the smallest container with all prose around; the body only if it has prose of its own.
+        """
+        own = {i for block in self.blocks for i, text, link in block if not link and not out[i] and text.strip()}
+        around = list(self._above(at))
+        named = [i for i in around if self.tags[i] in ("article", "main")]
+        if named:
+            return next((i for i in reversed(named) if i in own), named[0])
+        for i in around:
+            if prose[i] > prose[at] and (self.tags[i] not in ("html", "body") or i in own):
+                at = i
+        return at
+
     def text(self, votes: Sequence[str]) -> str:
-        """The blocks inside the first of these votes' paths that has any, else inside the page's own best."""
+        """The article around the first of these votes' paths that has text, else around the page's own best."""
         for vote in [*votes, self.best()]:
             path, *kept = (vote or "").split("\n")
             out, inside = self._out(kept), [False] * len(self.paths)
-            for i, own in enumerate(self.paths):
-                inside[i] = own == path or (i > 0 and inside[self.parents[i]])
+            prose = self._held(out, links=False)
+            wanted = {self._whole(i, out, prose) for i, own in enumerate(self.paths) if own == path}
+            for i in range(len(inside)):
+                inside[i] = i in wanted or (i > 0 and inside[self.parents[i]])
             found = (" ".join(unescape("".join(text for i, text, _ in block if inside[i] and not out[i])).split()) for block in self.blocks)
             if whole := "\n\n".join(text for text in found if text):
                 return whole
