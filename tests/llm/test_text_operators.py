@@ -243,3 +243,18 @@ def test_language_model(spark, docs, monkeypatch):
         assert np.isclose(r.base_score, want) and r.train_tokens == total and r.n_known == sum(counts[w] > 0 for w in words[r.doc_id])
     assert np.isfinite(got["score"]).all() and (got["score"] < 0).all() and len(got) == 11
     assert language_model.score(docs, "false").where("isnan(score)").count() == 0
+
+
+def test_language_model_knows_the_context_of_many_words(spark):
+    """Texts of made-up words: each of 600 first words always has the same second word."""
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"a{x}q b{x}q" for x in rng.integers(0, 600, 200)) for _ in range(600)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    model = language_model.fit(table, language_model.count_words(table))
+    assert (model.symbols >= 0).sum() == 1200
+    before = np.array([[language_model.START, language_model.START], [200, 300], [1000, language_model.END]])
+    for pair in before:
+        every = model.log_probability(np.tile(pair, (len(model.share), 1)), np.arange(len(model.share)))
+        assert np.isclose(np.exp(every.astype(float)).sum(), 1, atol=1e-4)
+    held = language_model.score(table, "doc_id % 5 > 0").where("doc_id % 5 = 0").toPandas()
+    assert held["score"].sum() > 0.97 * held["base_score"].sum()

@@ -1,19 +1,20 @@
 """Log-probabilities of texts under a log-bilinear neural language model.
 
 The next symbol's vector is predicted as a weighted sum of the vectors of the
-two symbols before it.  Frequent words are symbols of their own; all others share
-a symbol by their ending, and within it a word has its share of the corpus counts.
-So the network stays small while the vocabulary grows with the corpus.
+two symbols before it.  Words that occur a few times are symbols of their own, up to
+COMMON of them; rarer ones share a symbol by their ending, and within it a word has
+its share of the corpus counts.
 
 Every partition trains on all its texts by noise-contrastive estimation, from the
-same start, and the parameters are averaged.  Scores are normalised: the network's
-sum over all symbols is computed for each pair of symbols that occurs.
+same start, and the parameters are averaged.  Scores are normalised in two levels:
+over classes of symbols, then over the symbols of a class, so the cost of a word
+grows with the square root of the vocabulary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +26,20 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.texts import Words, slices, stored, words
 
-OWN = 384  # words with a symbol of their own
+LEAST = 5  # occurrences that give a word a symbol of its own
 ENDINGS = 127
-END = OWN + ENDINGS  # after each text
-SYMBOLS = END + 1
-START = SYMBOLS  # before each text; an input only
+END = ENDINGS  # after each text
+OWN = END + 1  # the first word with a symbol of its own
+START = -1  # before each text; an input only, in the last row
 SIZE = 24
-#: Words whose counts every task knows; the others' counts are joined.
+#: Most words whose counts and vectors every task knows; the others' counts are joined.
 COMMON = 1 << 16
 NOISE = 64
 BATCH = 2048
 #: Bytes of text whose vectors are in memory at a time.
 SLICE = 2 << 20
+#: Scores in memory at a time.
+CELLS = 1 << 20
 
 
 def _digests(found: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -62,11 +65,11 @@ class Model:
     symbols: np.ndarray
     endings: np.ndarray  # words and distinct words that share each ending's symbol
     share: np.ndarray  # of each symbol among all tokens
+    classes: np.ndarray  # of each symbol
     inputs: np.ndarray
     mix: np.ndarray
-    outputs: np.ndarray
+    outputs: np.ndarray  # of all symbols, then of all classes
     bias: np.ndarray
-    sums: np.ndarray = field(default_factory=lambda: np.full((SYMBOLS + 1) ** 2, np.nan, np.float32))
 
     def codes(self, found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per distinct word: its hash, its count (-1 if not common) and its symbol."""
@@ -75,22 +78,37 @@ class Model:
         known = self.hashes[at] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
         counts = np.where(known, self.counts[at], -1) if len(self.hashes) else np.full(len(hashes), -1)
         own = np.where(known, self.symbols[at], -1) if len(self.hashes) else counts
-        return hashes, counts, np.where(own >= 0, own, OWN + endings)
+        return hashes, counts, np.where(own >= 0, own, endings)
 
     def predicted(self, before: np.ndarray) -> np.ndarray:
         """Vectors of the next symbol, from the two before."""
         return self.inputs[before[:, 0]] * self.mix[0] + self.inputs[before[:, 1]] * self.mix[1]
 
     def log_probability(self, before: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        """Natural logarithms; the sum over all symbols is kept for every pair seen."""
-        pair = before[:, 0].astype(np.int64) * (SYMBOLS + 1) + before[:, 1]
-        new = np.unique(pair[np.isnan(self.sums[pair])])
-        for at in range(0, len(new), 4096):
-            part = new[at:at + 4096]
-            scores = self.predicted(np.stack(np.divmod(part, SYMBOLS + 1), axis=1)) @ self.outputs.T + self.bias
-            top = scores.max(axis=1)
-            self.sums[part] = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
-        return np.einsum("ij,ij->i", self.predicted(before), self.outputs[symbol]) + self.bias[symbol] - self.sums[pair]
+        """Natural logarithms: of the symbol's class, and of the symbol among those of its class."""
+        n, kind = len(self.share), self.classes[symbol]
+        out = self._among(before, kind, np.arange(n, len(self.bias)))
+        members, order = np.argsort(self.classes, kind="stable"), np.argsort(kind, kind="stable")
+        place = np.empty(n, np.int64)
+        first = np.searchsorted(self.classes[members], np.arange(len(self.bias) - n + 1))
+        place[members] = np.arange(n) - first[self.classes[members]]
+        found = np.searchsorted(kind[order], np.arange(len(first)))
+        for c in np.flatnonzero((np.diff(found) > 0) & (np.diff(first) > 1)):
+            rows = order[found[c]:found[c + 1]]
+            out[rows] += self._among(before[rows], place[symbol[rows]], members[first[c]:first[c + 1]])
+        return out
+
+    def _among(self, before: np.ndarray, pick: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+        """Log-probabilities of the picked ones of some outputs, if no others are possible."""
+        vectors, bias, out = self.outputs[outputs].T, self.bias[outputs], np.empty(len(pick), np.float32)
+        step = max(CELLS // len(outputs), 1)
+        for at in range(0, len(pick), step):
+            scores = self.predicted(before[at:at + step]) @ vectors
+            scores += bias
+            scores -= scores.max(axis=1, keepdims=True)
+            own = scores[np.arange(len(scores)), pick[at:at + step]]
+            out[at:at + step] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+        return out
 
 
 def sequence(found: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,34 +126,49 @@ def sequence(found: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return row, before
 
 
-def learn(model: Model, row: np.ndarray, before: np.ndarray, seen: list[np.ndarray], rng: np.random.Generator,
-          rate: float = 0.05) -> None:
-    """Noise-contrastive steps: tell each symbol from NOISE ones drawn by their share."""
-    draw, noise_log = np.cumsum(model.share), np.log(NOISE * model.share).astype(np.float32)
+def _classes(share: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """A class for each symbol: symbols of like endings, so that each class has about the same share of the tokens."""
+    order = np.lexsort((-share, endings))
+    before = np.cumsum(share[order]) - share[order]
+    found = np.empty(len(share), np.int64)
+    found[order] = np.unique((before * np.ceil(np.sqrt(len(share)))).astype(np.int64), return_inverse=True)[1]
+    return found
+
 
-    def summed(index: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-        cells = index[:, None] * SIZE + np.arange(SIZE)
-        return np.bincount(cells.ravel(), values.ravel(), n * SIZE).reshape(n, SIZE)
+def _add(value: np.ndarray, total: np.ndarray, index: np.ndarray, steps: np.ndarray, rate: float) -> None:
+    """Add up the steps of equal rows and take them, each by its size so far."""
+    rows, place = np.unique(index, return_inverse=True)
+    width = steps.shape[1]
+    summed = np.bincount((place[:, None] * width + np.arange(width)).ravel(), steps.ravel(), len(rows) * width).reshape(-1, width)
+    total[rows] += summed * summed
+    value[rows] += (rate * summed / np.sqrt(total[rows])).astype(np.float32)
 
+
+def learn(model: Model, row: np.ndarray, before: np.ndarray, seen: list[np.ndarray], rng: np.random.Generator,
+          rate: float = 0.05) -> None:
+    """Noise-contrastive steps: tell each symbol, and each class, from NOISE ones drawn by their share."""
+    n = len(model.share)
+    levels = [(share, np.cumsum(share), np.log(NOISE * share).astype(np.float32), first, of) for share, first, of in (
+        (model.share, 0, None), (np.bincount(model.classes, model.share), n, model.classes))]
     order = rng.permutation(len(row))
     for at in range(0, len(row), BATCH):
         pick = order[at:at + BATCH]
-        target, context = row[pick], before[pick]
-        noise = np.minimum(np.searchsorted(draw, rng.random(NOISE) * draw[-1]), SYMBOLS - 1)
-        guess = model.predicted(context)
-        real = np.einsum("ij,ij->i", guess, model.outputs[target]) + model.bias[target] - noise_log[target]
-        false = guess @ model.outputs[noise].T + model.bias[noise] - noise_log[noise]
-        up = (1 / (1 + np.exp(np.clip(real, -30, 30)))) / len(pick)
-        down = (-1 / (1 + np.exp(np.clip(-false, -30, 30)))) / len(pick)
-        toward = up[:, None] * model.outputs[target] + down @ model.outputs[noise]
-        steps = [
-            summed(context[:, 0], toward * model.mix[0], SYMBOLS + 1) + summed(context[:, 1], toward * model.mix[1], SYMBOLS + 1),
-            np.stack([(toward * model.inputs[context[:, i]]).sum(axis=0) for i in (0, 1)]),
-            summed(target, up[:, None] * guess, SYMBOLS) + summed(noise, down.T @ guess, SYMBOLS),
-            np.bincount(target, up, SYMBOLS) + np.bincount(noise, down.sum(axis=0), SYMBOLS)]
-        for value, step, total in zip((model.inputs, model.mix, model.outputs, model.bias), steps, seen):
-            total += step * step
-            value += (rate * step / np.sqrt(total)).astype(np.float32)
+        context = before[pick]
+        guess, toward = model.predicted(context), 0
+        for share, draw, noise_log, first, of in levels:
+            target = row[pick] if of is None else of[row[pick]]
+            noise = np.minimum(np.searchsorted(draw, rng.random(NOISE) * draw[-1]), len(share) - 1)
+            real = np.einsum("ij,ij->i", guess, model.outputs[first + target]) + model.bias[first + target] - noise_log[target]
+            false = guess @ model.outputs[first + noise].T + model.bias[first + noise] - noise_log[noise]
+            up = (1 / (1 + np.exp(np.clip(real, -30, 30)))) / len(pick)
+            down = (-1 / (1 + np.exp(np.clip(-false, -30, 30)))) / len(pick)
+            toward = toward + up[:, None] * model.outputs[first + target] + down @ model.outputs[first + noise]
+            index = first + np.concatenate([target, noise])
+            _add(model.outputs, seen[2], index, np.concatenate([up[:, None] * guess, down.T @ guess]), rate)
+            _add(model.bias[:, None], seen[3], index, np.concatenate([up, down.sum(axis=0)])[:, None], rate)
+        mixed = np.stack([(toward * model.inputs[context[:, i]]).sum(axis=0) for i in (0, 1)])
+        _add(model.inputs, seen[0], context.T.ravel() % len(model.inputs), np.concatenate([toward * model.mix[0], toward * model.mix[1]]), rate)
+        _add(model.mix, seen[1], np.arange(2), mixed, rate)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -167,52 +200,57 @@ def fit(docs: DataFrame, counts: DataFrame, seed: int = 3) -> Model:
     """Train on every text of ``docs``; ``counts`` has its words.
 
     What reaches the driver has a fixed size: COMMON counts, a sum an ending and
-    the averaged parameters.
+    the averaged parameters.  Each vector is averaged over the partitions that changed it.
     """
     texts = docs.count()
     total = counts.agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).first()
     common = _commonest(counts).toPandas().sort_values(["count", "hash"], ascending=[False, True])
-    common["symbol"] = np.where(np.arange(len(common)) < OWN, np.arange(len(common)), -1)
+    common["symbol"] = np.where(common["count"] >= LEAST, OWN + np.arange(len(common)), -1)
     endings = np.zeros((ENDINGS, 2))
     for r in counts.groupBy("ending").agg(F.sum("count").alias("count"), F.count("*").alias("distinct")).collect():
         endings[r["ending"]] = r["count"], r["distinct"]
     own = common[common["symbol"] >= 0]
     np.subtract.at(endings, own["ending"].to_numpy(np.int64), np.stack([own["count"], np.ones(len(own))], axis=1))
-    share = np.full(SYMBOLS, 0.5)
-    share[:len(own)] += own["count"].to_numpy()
-    share[OWN:END] += endings[:, 0]
+    share = np.full(OWN + len(own), 0.5)
+    share[OWN:] += own["count"].to_numpy()
+    share[:ENDINGS] += endings[:, 0]
     share[END] += texts
     share /= share.sum()
+    classes = _classes(share, np.concatenate([np.arange(OWN), own["ending"]]))
+    bias = np.log(np.concatenate([share, np.bincount(classes, share)])).astype(np.float32)
     common = common.sort_values("hash")
     rng = np.random.default_rng(seed)
     start = Model(int(total["tokens"] or 0) + texts, total["distinct"] + (texts > 0), texts, *(common[c].to_numpy(np.int64) for c in ("hash", "count", "symbol")),
-                  endings, share, rng.normal(0, 0.1, (SYMBOLS + 1, SIZE)).astype(np.float32), np.array([[0.7] * SIZE, [0.3] * SIZE], np.float32),
-                  np.zeros((SYMBOLS, SIZE), np.float32), np.log(share).astype(np.float32))
+                  endings, share, classes, rng.normal(0, 0.1, (len(share) + 1, SIZE)).astype(np.float32),
+                  np.array([[0.7] * SIZE, [0.3] * SIZE], np.float32), np.zeros((len(bias), SIZE), np.float32), bias)
     shared = docs.sparkSession.sparkContext.broadcast(start)
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         model = replace(shared.value, **{k: getattr(shared.value, k).copy() for k in ("inputs", "mix", "outputs", "bias")})
-        draw, n = np.random.default_rng([seed, part]), 0
-        seen = [np.full(v.shape, 1e-6) for v in (model.inputs, model.mix, model.outputs, model.bias)]
+        draw = np.random.default_rng([seed, part])
+        tables = (model.inputs, model.mix, model.outputs, model.bias[:, None])
+        seen = [np.full(v.shape, 1e-8) for v in tables]
         for batch in slices(batches, limit=SLICE):
             found = _lower(batch.column("text"))
             row, before = sequence(found, model.codes(found)[2])
             learn(model, row, before, seen, draw)
-            n += len(row)
-        values = np.concatenate([v.ravel() for v in (model.inputs, model.mix, model.outputs, model.bias)]).astype(float)
-        if n:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values)) // 256), pa.array(np.arange(len(values)) % 256),
-                                              pa.array(values * n), pa.array(np.full(len(values), float(n)))], ["block", "place", "value", "tokens"])
-
-    averaged = (docs.select("text").mapInArrow(trained, "block long, place long, value double, tokens double")
-                .groupBy("block", "place").agg((F.sum("value") / F.sum("tokens")).alias("value")).toPandas())
-    if len(averaged):
-        flat, at = averaged.sort_values(["block", "place"])["value"].to_numpy(np.float32), 0
-        for name in ("inputs", "mix", "outputs", "bias"):
-            shape = getattr(start, name).shape
-            setattr(start, name, flat[at:at + int(np.prod(shape))].reshape(shape).copy())
-            at += int(np.prod(shape))
+        for i, (value, total) in enumerate(zip(tables, seen)):
+            weight = np.sqrt(total.sum(axis=1))
+            rows = np.flatnonzero(total.max(axis=1) > 1e-8)
+            for at in range(0, len(rows), 8192):
+                some = rows[at:at + 8192]
+                sums = np.zeros((len(some), SIZE))
+                sums[:, :value.shape[1]] = value[some] * weight[some, None]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), i)), pa.array(some), pa.array(weight[some]), *map(pa.array, sums.T)], names)
+
+    values = [f"v{i}" for i in range(SIZE)]
+    names = ["table", "row", "weight", *values]
+    averaged = (docs.select("text").mapInArrow(trained, "table long, row long, weight double, " + ", ".join(f"{v} double" for v in values))
+                .groupBy("table", "row").agg(*((F.sum(v) / F.sum("weight")).cast("float").alias(v) for v in values)).toPandas())
+    for i, table in enumerate((start.inputs, start.mix, start.outputs, start.bias[:, None])):
+        found = averaged[averaged["table"] == i]
+        table[found["row"].to_numpy()] = found[values[:table.shape[1]]].to_numpy(np.float32)
     return start
 
 
@@ -239,7 +277,7 @@ def score(docs: DataFrame, training: str) -> DataFrame:
             row, before = sequence(found, symbol)
             ends = found.starts[1:] + np.arange(batch.num_rows)
             network = np.add.reduceat(known.log_probability(before, row).astype(float), np.concatenate(([0], ends[:-1] + 1))) / np.log(10)
-            shares = (symbol >= OWN)
+            shares = symbol < ENDINGS
             logs = np.where(count >= 0, np.log10(np.maximum(count, 0) + 0.5), 0)
 
             def total(values: np.ndarray) -> np.ndarray:
@@ -248,7 +286,7 @@ def score(docs: DataFrame, training: str) -> DataFrame:
 
             rare = (count < 0)[found.codes]
             cuts = np.concatenate(([0], np.cumsum(rare)))[found.starts].astype(np.int32)
-            tail = np.where(shares, logs - within[np.clip(symbol - OWN, 0, ENDINGS - 1)], 0) if len(logs) else logs
+            tail = np.where(shares, logs - within[np.minimum(symbol, ENDINGS - 1)], 0) if len(logs) else logs
             yield pa.RecordBatch.from_arrays(
                 [pa.array((np.int64(part) << 40) + n + np.arange(batch.num_rows)), batch.column("doc_id"), pa.array(found.counts + 1),
                  pa.array(total((count > 0).astype(np.int64))), pa.array(total(logs)), pa.array(network + total(tail)),
