@@ -258,3 +258,18 @@ def test_language_model_knows_the_context_of_many_words(spark):
         assert np.isclose(np.exp(every.astype(float)).sum(), 1, atol=1e-4)
     held = language_model.score(table, "doc_id % 5 > 0").where("doc_id % 5 = 0").toPandas()
     assert held["score"].sum() > 0.97 * held["base_score"].sum()
+
+
+def test_toxic_phrases_of_ordinary_words(spark):
+    """Texts and the threat "w1 w2 w3" are made up; each of its words is common in other texts."""
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(900):
+        words = [f"w{x}" for x in rng.integers(0, 100, 60)]
+        if i % 5 == 0:
+            words[20:23] = words[40:43] = ["w1", "w2", "w3"]
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    held = F.col("doc_id") % 4 == 1
+    got = toxicity.score(table, toxicity.fit(table, table.where(~held))).where(held).toPandas()
+    assert ((got["toxicity"] >= 0.5) == (got["toxic"] == 1)).mean() > 0.95

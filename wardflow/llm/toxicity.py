@@ -6,7 +6,8 @@ windows of ordinary documents.  A window that the toxic dictionary compresses
 much better than the ordinary one counts as a hit; thresholds for a window and
 for a document are calibrated on labelled documents that built neither.
 
-A window is one word, written several times: zstandard stores very short inputs
+A window is a word or a phrase of up to three words, so threats and insults made
+of ordinary words count too.  It is written several times: zstandard stores very short inputs
 as they are, and the repeats cost next to nothing.
 """
 
@@ -19,12 +20,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from wardflow.llm.texts import slices, stored, words
+from wardflow.llm.texts import Words, slices, stored, words
 
 REPEATS = 4
 EDGES = re.compile(r"^\W+|\W+$")
@@ -36,6 +38,7 @@ TRAINING_ROWS = 20000
 #: Least evidence (log likelihood ratio) that a window belongs to toxic text.
 EVIDENCE = 10.0
 GAINS = range(2, 9)
+PHRASES = (2, 3)  # words
 KEPT = 300_000
 
 
@@ -83,12 +86,32 @@ def distance(toxic: bytes, ordinary: bytes) -> Distance:
     return Distance(toxic, ordinary)
 
 
-def hits(texts: pa.Array, toxic: bytes, ordinary: bytes) -> np.ndarray:
+def phrases(found: Words, plains: pa.Array, length: int, usable: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Where each phrase of ``length`` usable words of one text starts, and the phrase."""
+    codes, rows, n = found.codes, found.rows, max(len(found.codes) - length + 1, 0)
+    good = rows[:n] == rows[length - 1:length - 1 + n]
+    for i in range(length):
+        good &= usable[codes[i:i + n]]
+    at = np.flatnonzero(good)
+    return at, pc.binary_join_element_wise(*(plains.take(pa.array(codes[at + i])) for i in range(length)), " ")
+
+
+def hits(texts: pa.Array, toxic: bytes, ordinary: bytes, parts: frozenset[str] = frozenset()) -> np.ndarray:
     """Per text: its words, then the windows that gain at least 2, 3, ... 8 bytes."""
     found = words(texts)
     gain = distance(toxic, ordinary).gain
     gains = np.array([gain(w) for w in found.vocabulary.to_pylist()], np.int64)[found.codes] if len(found.codes) else found.codes
-    total = [np.concatenate(([0], np.cumsum(gains >= g))) for g in GAINS]
+    marks = [(gains >= g).astype(np.int64) for g in GAINS]
+    if parts and len(found.codes):  # a phrase with a word that no toxic phrase has is no hit
+        plains = pa.array([plain(w) for w in found.vocabulary.to_pylist()], pa.string())
+        usable = np.array([w in parts for w in plains.to_pylist()])
+        for length in PHRASES:
+            at, texts_at = phrases(found, plains, length, usable)
+            coded = texts_at.dictionary_encode()
+            more = np.array([gain(w) for w in coded.dictionary.to_pylist()], np.int64)[coded.indices.to_numpy()]
+            for mark, g in zip(marks, GAINS):
+                mark[at] += more >= g
+    total = [np.concatenate(([0], np.cumsum(m))) for m in marks]
     return np.stack([found.counts, *(t[found.starts[1:]] - t[found.starts[:-1]] for t in total)], axis=1)
 
 
@@ -100,6 +123,7 @@ class Model:
     ordinary: bytes
     least: int
     weights: np.ndarray
+    parts: frozenset[str]  # the words of toxic phrases
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(_inputs(counts, self.least) @ self.weights, -30, 30)))
@@ -174,18 +198,42 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int
              .distinct().groupBy("word").agg(F.count("*").alias("contexts")))
     evidence = F.least("toxic", "contexts") * F.log(F.col("toxic") / (F.col("toxic") + F.col("ordinary")) / share)
     suspect = counted.where("toxic > 2 * ordinary").join(apart, "word").withColumn("evidence", evidence).where(F.col("evidence") >= EVIDENCE)
-    toxic = _dictionary(suspect, "evidence")
+
+    def phrased(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=1 << 20):
+            found, y = words(batch.column("text")), batch.column("y")
+            plains = pa.array([plain(w) for w in found.vocabulary.to_pylist()], pa.string())
+            usable = np.array([w != "" for w in plains.to_pylist()], bool)
+            for length in PHRASES:
+                at, texts = phrases(found, plains, length, usable)
+                after = plains.take(pa.array(found.codes[np.minimum(at + length, len(found.codes) - 1)]))
+                rows = pa.array(found.rows[at])
+                yield pa.RecordBatch.from_arrays([texts, after, batch.column("hash").take(rows), y.take(rows)], ["word", "following", "hash", "y"])
+
+    every = rows.where(building).select("text", "y", "hash").mapInArrow(phrased, "word string, following string, hash long, y int")
+    often = stored(every.where("y = 1").groupBy("word").agg(
+        F.countDistinct("hash").alias("toxic"), F.countDistinct("following").alias("contexts")).where("toxic > 2 and contexts > 2"), "phrases")
+    others = every.where("y = 0").join(often.select("word"), "word").groupBy("word").agg(F.countDistinct("hash").alias("ordinary"))
+    # A phrase around a word that is toxic by itself says nothing new.
+    known = suspect.select(F.col("word").alias("single"))
+    fresh = (often.select("word", F.explode(F.split("word", " ")).alias("single")).join(known, "single").select("word").distinct())
+    joined = (often.join(fresh, "word", "left_anti").join(others, "word", "left").fillna(0, ["ordinary"]).where("toxic > 2 * ordinary")
+              .withColumn("evidence", evidence).where(F.col("evidence") >= EVIDENCE))
+    found = stored(suspect.select("word", "evidence").unionByName(joined.select("word", "evidence")), "suspects")
+    toxic = _dictionary(found, "evidence")
+    picked = found.where("word like '% %'").orderBy(F.desc("evidence"), "word").limit(DICTIONARY_WINDOWS).collect()
+    parts = frozenset(w for r in picked for w in r["word"].split(" "))
     ordinary = _dictionary(counted.where("ordinary > toxic"), "ordinary")
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = hits(batch.column("text"), toxic, ordinary)
+            found = hits(batch.column("text"), toxic, ordinary, parts)
             yield pa.RecordBatch.from_arrays([batch.column("y"), pa.array(found.tolist(), pa.list_(pa.int64()))], ["y", "counts"])
 
     held = rows.where(~building).orderBy("hash").limit(CALIBRATION_ROWS).select("text", "y")
     found = held.mapInArrow(measured, "y int, counts array<long>").collect()
     counts = np.array([r["counts"] for r in found], np.int64).reshape(-1, 1 + len(GAINS))
-    return Model(toxic, ordinary, *calibrate(counts, np.array([r["y"] for r in found])))
+    return Model(toxic, ordinary, *calibrate(counts, np.array([r["y"] for r in found])), parts)
 
 
 def score(docs: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
@@ -200,7 +248,7 @@ def score(docs: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in slices(batches):
-            found = known.score(hits(batch.column("text"), known.toxic, known.ordinary))
+            found = known.score(hits(batch.column("text"), known.toxic, known.ordinary, known.parts))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, column])
 
     return docs.mapInArrow(scored, StructType([*docs.schema, StructField(column, DoubleType())]))
