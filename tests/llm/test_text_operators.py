@@ -55,15 +55,22 @@ def test_token_files(spark, docs):
     rows = sorted(token_store.read_tokens(spark, path).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in rows] == [*range(10), 9]
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     every = []
     for r in rows:
         ids = np.frombuffer(r.ids, "<u4").tolist()
         assert r.start == len(every)
         assert ids == tokenizer.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids + [2]
         every += ids
-    places = spark.createDataFrame([(0,), (7,), (len(every) - 1,), (len(every),)], "place long")
-    assert dict(token_store.tokens_at(spark, path, places).collect()) == {p: every[p] for p in (0, 7, len(every) - 1)}
+    asked = [0, 7, 7, len(every) - 1]
+    places = spark.createDataFrame([(p,) for p in [*asked, len(every)]], "place long")
+    assert sorted(token_store.tokens_at(spark, path, places).collect()) == [(p, every[p]) for p in asked]
+
+
+def test_special_tokens_as_text():
+    plain, as_text = (Encoder(tokenizer_file("byte_bpe_50k.json"), special_as_text=x) for x in (False, True))
+    texts = pa.array(["x <|endoftext|> y", "<|EndOfText|>"])
+    assert plain.encode(texts)[0].tolist().count(50256) == 1
+    assert 50256 not in as_text.encode(texts)[0]
 
 
 def test_packing_fills_sequences(docs):

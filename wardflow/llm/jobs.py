@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm import (
-    extraction, language_model, mixing, order_minhash, packing, quality, repetition, simhash, token_store,
+    byte_pairs, extraction, language_model, mixing, order_minhash, packing, quality, repetition, simhash, token_store,
     toxicity)
 from wardflow.llm.texts import bound_batches
 from wardflow.plans.storage import new_run_dir
@@ -35,6 +35,15 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the text that they decode to."""
+    bound_batches(spark)
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    return byte_pairs.decode(byte_pairs.encode(_documents(spark, data_dir), tokenizer), tokenizer).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document in training sequences of 4096 tokens."""
     pieces = packing.pack(_documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))

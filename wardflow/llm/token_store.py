@@ -25,6 +25,8 @@ from wardflow.llm.texts import binaries, slices
 
 SEGMENT = ("part int, segment int, part_start long, n_tokens long, doc_ids array<long>, doc_starts array<long>, "
            "codes array<binary>, marks array<binary>, ranks array<binary>")
+#: Places by which a segment is looked up.
+BLOCK = 1 << 20
 Levels = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -128,7 +130,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 
 def tokens_at(spark: SparkSession, path: str, places: DataFrame) -> DataFrame:
-    """The id at each place (column ``place``, counted from 0 over all documents); places outside are left out."""
+    """The id at each place (column ``place``, counted from 0 over all documents); places outside are left out.
+
+    A place asked for several times comes as often.
+    """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -136,9 +141,11 @@ def tokens_at(spark: SparkSession, path: str, places: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(at), pa.array(lookup(_levels(row), at - row["start"]).astype(np.int64))], ["place", "id"])
 
-    rows = read_segments(spark, path)
-    spans = rows.select("part", "segment", "start", (F.col("start") + F.col("n_tokens")).alias("stop"))
-    wanted = (places.join(spans, (F.col("place") >= F.col("start")) & (F.col("place") < F.col("stop")))
-              .groupBy("part", "segment").agg(F.collect_set("place").alias("places")))
+    rows, stop = read_segments(spark, path), F.col("start") + F.col("n_tokens")
+    # Segments are found by the blocks of places they reach into.
+    spans = rows.select("part", "segment", "start", stop.alias("stop"), F.explode(F.sequence(
+        F.expr(f"start div {BLOCK}"), F.floor((stop - 1) / BLOCK))).alias("block"))
+    wanted = (places.select("place", F.expr(f"place div {BLOCK}").alias("block")).join(spans, "block")
+              .where("place >= start and place < stop").groupBy("part", "segment").agg(F.collect_list("place").alias("places")))
     return (rows.join(wanted, ["part", "segment"]).select("start", "codes", "marks", "ranks", "places")
             .mapInArrow(found, "place long, id long"))
