@@ -6,9 +6,9 @@ COMMON of them; rarer ones share a symbol by their ending, and within it a word
 its share of the corpus counts.
 
 Every partition trains on all its texts by noise-contrastive estimation, from the
-same start, and the parameters are averaged.  Scores are normalised in two levels:
-over classes of symbols, then over the symbols of a class, so the cost of a word
-grows with the square root of the vocabulary.
+same start, and the parameters are averaged.  Scores are normalised in three levels:
+over classes of groups, the groups of a class and the symbols of a group, so the
+cost of a word grows with the cube root of the vocabulary.
 """
 
 from __future__ import annotations
@@ -31,15 +31,16 @@ ENDINGS = 127
 END = ENDINGS  # after each text
 OWN = END + 1  # the first word with a symbol of its own
 START = -1  # before each text; an input only, in the last row
-SIZE = 24
+SIZE = 15
 #: Most words whose counts and vectors every task knows; the others' counts are joined.
-COMMON = 1 << 16
-NOISE = 64
-BATCH = 2048
+#: With groups and classes, their numbers fit 16 bits, which sort fastest.
+COMMON = 62_000
+NOISE = 16
+BATCH = 4096
 #: Bytes of text whose vectors are in memory at a time.
-SLICE = 2 << 20
+SLICE = 4 << 20
 #: Scores in memory at a time.
-CELLS = 1 << 20
+CELLS = 1 << 18
 
 
 def _digests(found: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -65,11 +66,10 @@ class Model:
     symbols: np.ndarray
     endings: np.ndarray  # words and distinct words that share each ending's symbol
     share: np.ndarray  # of each symbol among all tokens
-    classes: np.ndarray  # of each symbol
+    parents: np.ndarray  # of each symbol its group, then of each group its class, then -1 for each class
     inputs: np.ndarray
     mix: np.ndarray
-    outputs: np.ndarray  # of all symbols, then of all classes
-    bias: np.ndarray
+    outputs: np.ndarray  # of all symbols, groups and classes, each with a bias at the end
 
     def codes(self, found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per distinct word: its hash, its count (-1 if not common) and its symbol."""
@@ -81,33 +81,43 @@ class Model:
         return hashes, counts, np.where(own >= 0, own, endings)
 
     def predicted(self, before: np.ndarray) -> np.ndarray:
-        """Vectors of the next symbol, from the two before."""
-        return self.inputs[before[:, 0]] * self.mix[0] + self.inputs[before[:, 1]] * self.mix[1]
+        """Vectors of the next symbol, from the two before, with a 1 at the end for the bias."""
+        guess = np.ones((len(before), SIZE + 1), np.float32)
+        guess[:, :SIZE] = self.inputs[before[:, 0]] * self.mix[0] + self.inputs[before[:, 1]] * self.mix[1]
+        return guess
 
     def log_probability(self, before: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        """Natural logarithms: of the symbol's class, and of the symbol among those of its class."""
-        n, kind = len(self.share), self.classes[symbol]
-        out = self._among(before, kind, np.arange(n, len(self.bias)))
-        members, order = np.argsort(self.classes, kind="stable"), np.argsort(kind, kind="stable")
-        place = np.empty(n, np.int64)
-        first = np.searchsorted(self.classes[members], np.arange(len(self.bias) - n + 1))
-        place[members] = np.arange(n) - first[self.classes[members]]
-        found = np.searchsorted(kind[order], np.arange(len(first)))
-        for c in np.flatnonzero((np.diff(found) > 0) & (np.diff(first) > 1)):
-            rows = order[found[c]:found[c + 1]]
-            out[rows] += self._among(before[rows], place[symbol[rows]], members[first[c]:first[c + 1]])
+        """Natural logarithms: the sum of those of the symbol's class, its group in the class and itself in the group."""
+        guess, out, node = self.predicted(before), np.zeros(len(symbol), np.float32), symbol
+        order = np.argsort(self.parents, kind="stable")
+        first = np.searchsorted(self.parents[order], np.arange(-1, len(self.parents) + 1))
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order)) - first[self.parents[order] + 1]
+        while len(node) and node[0] >= 0:
+            parent = self.parents[node]
+            rows = np.argsort(parent, kind="stable")
+            vectors, pick = guess[rows], place[node[rows]]
+            cuts = np.flatnonzero(np.append(True, np.diff(parent[rows]) > 0))
+            found = np.empty(len(rows), np.float32)
+            for start, stop, of in zip(cuts, np.append(cuts[1:], len(rows)), parent[rows[cuts]]):
+                among = order[first[of + 1]:first[of + 2]]
+                found[start:stop] = self._among(vectors[start:stop], pick[start:stop], among)
+            out[rows] += found
+            node = parent
         return out
 
-    def _among(self, before: np.ndarray, pick: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    def _among(self, guess: np.ndarray, pick: np.ndarray, outputs: np.ndarray) -> np.ndarray:
         """Log-probabilities of the picked ones of some outputs, if no others are possible."""
-        vectors, bias, out = self.outputs[outputs].T, self.bias[outputs], np.empty(len(pick), np.float32)
+        vectors, out = self.outputs[outputs].T, np.zeros(len(pick), np.float32)
         step = max(CELLS // len(outputs), 1)
-        for at in range(0, len(pick), step):
-            scores = self.predicted(before[at:at + step]) @ vectors
-            scores += bias
-            scores -= scores.max(axis=1, keepdims=True)
+        for at in range(0, len(pick) if len(outputs) > 1 else 0, step):
+            scores = guess[at:at + step] @ vectors
             own = scores[np.arange(len(scores)), pick[at:at + step]]
-            out[at:at + step] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+            highest = scores.max()  # one for all rows, which lie close together
+            if highest - scores.min() > 60:
+                highest = scores.max(axis=1, keepdims=True)
+            scores -= highest
+            out[at:at + step] = own - np.squeeze(highest) - np.log(np.exp(scores, out=scores).sum(axis=1))
         return out
 
 
@@ -126,46 +136,61 @@ def sequence(found: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return row, before
 
 
-def _classes(share: np.ndarray, endings: np.ndarray) -> np.ndarray:
-    """A class for each symbol: symbols of like endings, so that each class has about the same share of the tokens."""
+def _parents(share: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """Groups of symbols and classes of groups: each level takes like endings together, with like shares of the tokens."""
+    width = int(np.ceil(np.cbrt(len(share))))
     order = np.lexsort((-share, endings))
-    before = np.cumsum(share[order]) - share[order]
-    found = np.empty(len(share), np.int64)
-    found[order] = np.unique((before * np.ceil(np.sqrt(len(share)))).astype(np.int64), return_inverse=True)[1]
-    return found
+    place = np.empty(len(share), np.int64)
+    place[order] = np.minimum((np.cumsum(share[order]) - share[order]) * width**2, width**2 - 1)
+    groups, group = np.unique(place, return_inverse=True)
+    classes, kind = np.unique(groups // width, return_inverse=True)
+    return np.concatenate([len(share) + group, len(share) + len(groups) + kind, np.full(len(classes), -1)])
+
+
+def _shares(share: np.ndarray, parents: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Per level, symbols first: where its outputs start, and each one's share of the tokens."""
+    levels = [(0, share)]
+    while parents[start := levels[-1][0]] >= 0:
+        next_start = start + len(levels[-1][1])
+        levels.append((next_start, np.bincount(parents[start:next_start] - next_start, levels[-1][1])))
+    return levels
 
 
 def _add(value: np.ndarray, total: np.ndarray, index: np.ndarray, steps: np.ndarray, rate: float) -> None:
     """Add up the steps of equal rows and take them, each by its size so far."""
-    rows, place = np.unique(index, return_inverse=True)
-    width = steps.shape[1]
-    summed = np.bincount((place[:, None] * width + np.arange(width)).ravel(), steps.ravel(), len(rows) * width).reshape(-1, width)
-    total[rows] += summed * summed
-    value[rows] += (rate * summed / np.sqrt(total[rows])).astype(np.float32)
+    order = np.argsort(index.astype(np.uint16) if len(value) <= 1 << 16 else index, kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(index[order]) > 0))
+    rows, summed = index[order[starts]], np.add.reduceat(steps[order], starts, axis=0)
+    sizes = total[rows] + summed * summed
+    total[rows] = sizes
+    value[rows] += rate * summed / np.sqrt(sizes)
 
 
 def learn(model: Model, row: np.ndarray, before: np.ndarray, seen: list[np.ndarray], rng: np.random.Generator,
           rate: float = 0.05) -> None:
-    """Noise-contrastive steps: tell each symbol, and each class, from NOISE ones drawn by their share."""
-    n = len(model.share)
-    levels = [(share, np.cumsum(share), np.log(NOISE * share).astype(np.float32), first, of) for share, first, of in (
-        (model.share, 0, None), (np.bincount(model.classes, model.share), n, model.classes))]
+    """Noise-contrastive steps: tell each symbol, group and class from NOISE ones drawn by their share."""
+    levels = [(start, share, np.cumsum(share), np.log(NOISE * share).astype(np.float32)) for start, share in _shares(model.share, model.parents)]
     order = rng.permutation(len(row))
     for at in range(0, len(row), BATCH):
         pick = order[at:at + BATCH]
-        context = before[pick]
-        guess, toward = model.predicted(context), 0
-        for share, draw, noise_log, first, of in levels:
-            target = row[pick] if of is None else of[row[pick]]
+        context, node = before[pick], row[pick]
+        guess, toward = model.predicted(context), np.zeros((len(pick), SIZE + 1), np.float32)
+        index, moves = [], []
+        for start, share, draw, noise_log in levels:
             noise = np.minimum(np.searchsorted(draw, rng.random(NOISE) * draw[-1]), len(share) - 1)
-            real = np.einsum("ij,ij->i", guess, model.outputs[first + target]) + model.bias[first + target] - noise_log[target]
-            false = guess @ model.outputs[first + noise].T + model.bias[first + noise] - noise_log[noise]
-            up = (1 / (1 + np.exp(np.clip(real, -30, 30)))) / len(pick)
-            down = (-1 / (1 + np.exp(np.clip(-false, -30, 30)))) / len(pick)
-            toward = toward + up[:, None] * model.outputs[first + target] + down @ model.outputs[first + noise]
-            index = first + np.concatenate([target, noise])
-            _add(model.outputs, seen[2], index, np.concatenate([up[:, None] * guess, down.T @ guess]), rate)
-            _add(model.bias[:, None], seen[3], index, np.concatenate([up, down.sum(axis=0)])[:, None], rate)
+            targets, others = model.outputs[node], model.outputs[start + noise]
+            real = np.einsum("ij,ij->i", guess, targets) - noise_log[node - start]
+            false = guess @ others.T - noise_log[noise]
+            up = 1 / (1 + np.exp(np.minimum(real, 30))) / len(pick)
+            np.exp(np.minimum(np.negative(false, out=false), 30, out=false), out=false)
+            false += 1
+            down = np.divide(np.float32(-1 / len(pick)), false, out=false)
+            toward += up[:, None] * targets + down @ others
+            index += [node, start + noise]
+            moves += [up[:, None] * guess, down.T @ guess]
+            node = model.parents[node]
+        _add(model.outputs, seen[2], np.concatenate(index), np.concatenate(moves), rate)
+        toward = toward[:, :SIZE]
         mixed = np.stack([(toward * model.inputs[context[:, i]]).sum(axis=0) for i in (0, 1)])
         _add(model.inputs, seen[0], context.T.ravel() % len(model.inputs), np.concatenate([toward * model.mix[0], toward * model.mix[1]]), rate)
         _add(model.mix, seen[1], np.arange(2), mixed, rate)
@@ -204,7 +229,7 @@ def fit(docs: DataFrame, counts: DataFrame, seed: int = 3) -> Model:
     """
     texts = docs.count()
     total = counts.agg(F.sum("count").alias("tokens"), F.count("*").alias("distinct")).first()
-    common = _commonest(counts).toPandas().sort_values(["count", "hash"], ascending=[False, True])
+    common = _commonest(counts).toArrow().to_pandas().sort_values(["count", "hash"], ascending=[False, True])
     common["symbol"] = np.where(common["count"] >= LEAST, OWN + np.arange(len(common)), -1)
     endings = np.zeros((ENDINGS, 2))
     for r in counts.groupBy("ending").agg(F.sum("count").alias("count"), F.count("*").alias("distinct")).collect():
@@ -216,41 +241,42 @@ def fit(docs: DataFrame, counts: DataFrame, seed: int = 3) -> Model:
     share[:ENDINGS] += endings[:, 0]
     share[END] += texts
     share /= share.sum()
-    classes = _classes(share, np.concatenate([np.arange(OWN), own["ending"]]))
-    bias = np.log(np.concatenate([share, np.bincount(classes, share)])).astype(np.float32)
+    parents = _parents(share, np.concatenate([np.arange(OWN), own["ending"]]))
+    bias = np.log(np.concatenate([shares for _, shares in _shares(share, parents)])).astype(np.float32)
     common = common.sort_values("hash")
     rng = np.random.default_rng(seed)
     start = Model(int(total["tokens"] or 0) + texts, total["distinct"] + (texts > 0), texts, *(common[c].to_numpy(np.int64) for c in ("hash", "count", "symbol")),
-                  endings, share, classes, rng.normal(0, 0.1, (len(share) + 1, SIZE)).astype(np.float32),
-                  np.array([[0.7] * SIZE, [0.3] * SIZE], np.float32), np.zeros((len(bias), SIZE), np.float32), bias)
+                  endings, share, parents, rng.normal(0, 0.1, (len(share) + 1, SIZE)).astype(np.float32),
+                  np.array([[0.7] * SIZE, [0.3] * SIZE], np.float32), np.column_stack([np.zeros((len(bias), SIZE), np.float32), bias]))
     shared = docs.sparkSession.sparkContext.broadcast(start)
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        model = replace(shared.value, **{k: getattr(shared.value, k).copy() for k in ("inputs", "mix", "outputs", "bias")})
+        model = replace(shared.value, **{k: getattr(shared.value, k).copy() for k in ("inputs", "mix", "outputs")})
         draw = np.random.default_rng([seed, part])
-        tables = (model.inputs, model.mix, model.outputs, model.bias[:, None])
-        seen = [np.full(v.shape, 1e-8) for v in tables]
+        tables = (model.inputs, model.mix, model.outputs)
+        seen = [np.full(v.shape, 1e-8, np.float32) for v in tables]
         for batch in slices(batches, limit=SLICE):
             found = _lower(batch.column("text"))
             row, before = sequence(found, model.codes(found)[2])
             learn(model, row, before, seen, draw)
         for i, (value, total) in enumerate(zip(tables, seen)):
             weight = np.sqrt(total.sum(axis=1))
-            rows = np.flatnonzero(total.max(axis=1) > 1e-8)
+            rows = np.flatnonzero(total.max(axis=1) > 1.1e-8)
             for at in range(0, len(rows), 8192):
                 some = rows[at:at + 8192]
-                sums = np.zeros((len(some), SIZE))
+                sums = np.zeros((len(some), SIZE + 1), np.float32)
                 sums[:, :value.shape[1]] = value[some] * weight[some, None]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), i)), pa.array(some), pa.array(weight[some]), *map(pa.array, sums.T)], names)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), i, np.int32)), pa.array(some.astype(np.int32)), pa.array(weight[some]), *map(pa.array, sums.T)], names)
 
-    values = [f"v{i}" for i in range(SIZE)]
+    values = [f"v{i}" for i in range(SIZE + 1)]
     names = ["table", "row", "weight", *values]
-    averaged = (docs.select("text").mapInArrow(trained, "table long, row long, weight double, " + ", ".join(f"{v} double" for v in values))
-                .groupBy("table", "row").agg(*((F.sum(v) / F.sum("weight")).cast("float").alias(v) for v in values)).toPandas())
-    for i, table in enumerate((start.inputs, start.mix, start.outputs, start.bias[:, None])):
-        found = averaged[averaged["table"] == i]
-        table[found["row"].to_numpy()] = found[values[:table.shape[1]]].to_numpy(np.float32)
+    averaged = (docs.select("text").mapInArrow(trained, "table int, row int, weight float, " + ", ".join(f"{v} float" for v in values))
+                .groupBy("table", "row").agg(*((F.sum(v) / F.sum("weight")).cast("float").alias(v) for v in values)).toArrow())
+    kinds, places = averaged["table"].to_numpy(), averaged["row"].to_numpy()
+    found = np.stack([averaged[v].to_numpy() for v in values], axis=1)
+    for i, table in enumerate((start.inputs, start.mix, start.outputs)):
+        table[places[kinds == i]] = found[kinds == i][:, :table.shape[1]]
     return start
 
 
