@@ -36,7 +36,7 @@ SIZE = 15
 #: With groups and classes, their numbers fit 16 bits, which sort fastest.
 COMMON = 62_000
 NOISE = 16
-BATCH = 4096
+BATCH = 8192
 #: Bytes of text whose vectors are in memory at a time.
 SLICE = 4 << 20
 #: Scores in memory at a time.
@@ -80,15 +80,16 @@ class Model:
         own = np.where(known, self.symbols[at], -1) if len(self.hashes) else counts
         return hashes, counts, np.where(own >= 0, own, endings)
 
-    def predicted(self, before: np.ndarray) -> np.ndarray:
-        """Vectors of the next symbol, from the two before, with a 1 at the end for the bias."""
+    def predicted(self, before: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Vectors of the next symbol, with a 1 at the end for the bias, and those of the two before, which give them."""
+        known = [self.inputs.take(before[:, i], axis=0, mode="wrap") for i in (0, 1)]
         guess = np.ones((len(before), SIZE + 1), np.float32)
-        guess[:, :SIZE] = self.inputs[before[:, 0]] * self.mix[0] + self.inputs[before[:, 1]] * self.mix[1]
-        return guess
+        np.add(known[0] * self.mix[0], known[1] * self.mix[1], out=guess[:, :SIZE])
+        return guess, known
 
     def log_probability(self, before: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         """Natural logarithms: the sum of those of the symbol's class, its group in the class and itself in the group."""
-        guess, out, node = self.predicted(before), np.zeros(len(symbol), np.float32), symbol
+        guess, out, node = self.predicted(before)[0], np.zeros(len(symbol), np.float32), symbol
         order = np.argsort(self.parents, kind="stable")
         first = np.searchsorted(self.parents[order], np.arange(-1, len(self.parents) + 1))
         place = np.empty(len(order), np.int64)
@@ -96,7 +97,7 @@ class Model:
         while len(node) and node[0] >= 0:
             parent = self.parents[node]
             rows = np.argsort(parent, kind="stable")
-            vectors, pick = guess[rows], place[node[rows]]
+            vectors, pick = guess.take(rows, axis=0), place[node[rows]]
             cuts = np.flatnonzero(np.append(True, np.diff(parent[rows]) > 0))
             found = np.empty(len(rows), np.float32)
             for start, stop, of in zip(cuts, np.append(cuts[1:], len(rows)), parent[rows[cuts]]):
@@ -158,10 +159,12 @@ def _shares(share: np.ndarray, parents: np.ndarray) -> list[tuple[int, np.ndarra
 
 def _add(value: np.ndarray, total: np.ndarray, index: np.ndarray, steps: np.ndarray, rate: float) -> None:
     """Add up the steps of equal rows and take them, each by its size so far."""
-    order = np.argsort(index.astype(np.uint16) if len(value) <= 1 << 16 else index, kind="stable")
-    starts = np.flatnonzero(np.append(True, np.diff(index[order]) > 0))
-    rows, summed = index[order[starts]], np.add.reduceat(steps[order], starts, axis=0)
-    sizes = total[rows] + summed * summed
+    index = index.astype(np.uint16) if len(value) <= 1 << 16 else index
+    order = np.argsort(index, kind="stable")
+    index = index.take(order)
+    starts = np.flatnonzero(np.append(True, index[1:] != index[:-1]))
+    rows, summed = index[starts], np.add.reduceat(steps.take(order, axis=0), starts, axis=0)
+    sizes = total.take(rows, axis=0) + summed * summed
     total[rows] = sizes
     value[rows] += rate * summed / np.sqrt(sizes)
 
@@ -173,12 +176,12 @@ def learn(model: Model, row: np.ndarray, before: np.ndarray, seen: list[np.ndarr
     order = rng.permutation(len(row))
     for at in range(0, len(row), BATCH):
         pick = order[at:at + BATCH]
-        context, node = before[pick], row[pick]
-        guess, toward = model.predicted(context), np.zeros((len(pick), SIZE + 1), np.float32)
+        context, node = before.take(pick, axis=0), row.take(pick)
+        (guess, known), toward = model.predicted(context), np.zeros((len(pick), SIZE + 1), np.float32)
         index, moves = [], []
         for start, share, draw, noise_log in levels:
             noise = np.minimum(np.searchsorted(draw, rng.random(NOISE) * draw[-1]), len(share) - 1)
-            targets, others = model.outputs[node], model.outputs[start + noise]
+            targets, others = model.outputs.take(node, axis=0), model.outputs[start + noise]
             real = np.einsum("ij,ij->i", guess, targets) - noise_log[node - start]
             false = guess @ others.T - noise_log[noise]
             up = 1 / (1 + np.exp(np.minimum(real, 30))) / len(pick)
@@ -191,7 +194,7 @@ def learn(model: Model, row: np.ndarray, before: np.ndarray, seen: list[np.ndarr
             node = model.parents[node]
         _add(model.outputs, seen[2], np.concatenate(index), np.concatenate(moves), rate)
         toward = toward[:, :SIZE]
-        mixed = np.stack([(toward * model.inputs[context[:, i]]).sum(axis=0) for i in (0, 1)])
+        mixed = np.stack([np.einsum("ij,ij->j", toward, k) for k in known])
         _add(model.inputs, seen[0], context.T.ravel() % len(model.inputs), np.concatenate([toward * model.mix[0], toward * model.mix[1]]), rate)
         _add(model.mix, seen[1], np.arange(2), mixed, rate)
 
