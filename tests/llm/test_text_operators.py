@@ -196,6 +196,23 @@ def test_marked_parts_of_an_article_follow_the_site(spark):
     assert page_text("<nav>Menu</nav><footer>End</footer>") == ""
 
 
+@pytest.mark.parametrize("part", ["p class='share-price'", "p class='notice-period'", "h2 id='related-work'", "div class='search-results-study'",
+                                  "div data-v2='hidden'", "div class='x' data-state=\"hidden\""])
+def test_one_word_of_a_name_removes_nothing_from_an_article(part):
+    tag, story = part.split()[0], "Words of the story. " * 12
+    page = f"<article><p>{story}</p><{part}>A part that counts.</{tag}><p>{story}</p></article>"
+    assert page_text(page) == f"{story.strip()}\n\nA part that counts.\n\n{story.strip()}"
+    if tag == "div":
+        assert page_text(f"<body><{part}><article><p>{story}</p></article></div><footer>End</footer>") == story.strip()
+
+
+@pytest.mark.parametrize("part", ["div class='comment-list'><p>First!</p", "ul class='share-this-page'><li><a>Post it</a></li", "div hidden>Later</div",
+                                  "form class='search-this-site'>Find</form", "div class='ad-box'>Buy</div", "section id='related-posts'><p>More</p"])
+def test_what_surrounds_an_article_goes_from_inside_it(part):
+    story = "Words of the story. " * 12
+    assert page_text(f"<article><p>{story}</p><{part}></{part.split()[0]}></article>".replace("</div></div>", "</div>")) == story.strip()
+
+
 def test_order_minhash(spark, docs):
     long = " ".join(f"w{i}" for i in range(400))
     moved = " ".join(f"w{(i + 200) % 400}" for i in range(400))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wardflow.llm.texts import slices, stored
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/a-zA-Z][^>]*+(?:>|\Z)""", re.S)
-ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\bhidden\b""")
+ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup, or not shown as text.
 RAW = frozenset("script style noscript template svg iframe textarea title object canvas math".split())
@@ -39,6 +39,9 @@ LABELS = frozenset("""ad ads advert advertisement adverts advertising sponsor sp
     consent notice notices alert popup modal newsletter subscribe signup nav navbar navigation menu breadcrumb breadcrumbs
     sidebar widget footer masthead comment comments disqus respond replies share sharing social related recommended
     pagination pager toolbar login search""".split())
+#: Words that go with those and say no more about what an element holds.
+NEUTRAL = frozenset("""area articles bar block body bottom box button buttons container count field group icons inner item items
+    left link links list outer panel posts right section stories thread title top wrap wrapper""".split())
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SHARE = 0.8
 VOTES = 0.05
@@ -52,7 +55,7 @@ KEPT = {HINT: 0.5, NAMED: 0.8}
 def _named(names: str) -> int:
     """The mark that a class or id gives."""
     found = [{w.lower() for w in WORDS.findall(name)} for name in names.split()]
-    return NAMED if any(f and f <= LABELS for f in found) else HINT if any(f & LABELS for f in found) else 0
+    return NAMED if any(f & LABELS and f <= LABELS | NEUTRAL for f in found) else HINT if any(f & LABELS for f in found) else 0
 
 
 def _mark(name: str, found: dict[str, str], inside: bool) -> int:
@@ -77,6 +80,7 @@ class Page:
 
     def __init__(self, html: str):
         self.paths, self.parents, self.tags, self.marks = ["html"], [-1], ["html"], [0]
+        self._hinted: list[int] = []  # parts of an article with one such word in a longer name
         self.blocks: list[list[tuple[int, str, bool]]] = []
         self._text: list[tuple[int, str, bool]] = []
         stack: list[tuple[str, int, bool]] = [("html", 0, False)]  # tag, container, in a link
@@ -110,6 +114,12 @@ class Page:
                 self._end_leaf(stack, name)
             self._open(stack, name, tag[3])
         self._close()
+        if self._hinted:
+            none = [False] * len(self.paths)
+            every, prose = self._held(none, links=True), self._held(none, links=False)
+            for i in self._hinted:  # a share price is text, links for sharing are not
+                if 2 * prose[i] > every[i]:
+                    self.marks[i] = 0
 
     @staticmethod
     def _end_leaf(stack: list[tuple[str, int, bool]], name: str) -> None:
@@ -124,10 +134,10 @@ class Page:
 
     def _open(self, stack: list[tuple[str, int, bool]], name: str, attributes: str) -> None:
         _, container, link = stack[-1]
-        found = {m[1].lower() if m[1] else "hidden": m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
-        mark = 0
+        found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
+        mark, inside = 0, any(t[0] in ("article", "main") for t in stack)
         if name not in ("html", "body", "article", "main"):
-            mark = _mark(name, found, any(t[0] in ("article", "main") for t in stack))
+            mark = _mark(name, found, inside)
         if mark or (name in BLOCKS and name not in LEAVES and name != "html"):
             label = ".".join([name, *sorted({re.sub(r"\d+", "#", c) for c in found.get("class", "").split()})])
             if mark and found.get("id"):  # marked elements are told apart by their id as well
@@ -137,6 +147,8 @@ class Page:
             self.tags.append(name)
             self.marks.append(mark)
             container = len(self.paths) - 1
+            if mark == HINT and inside and "form" not in (name, found.get("role")):
+                self._hinted.append(container)
         stack.append((name, container, link or name == "a"))
 
     def _close(self) -> None:
