@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.texts import stored
+from wardflow.llm.texts import free_name, stored
 
 BITS = 10
 LEVELS = 3
@@ -84,10 +84,10 @@ def _copies(hashed: Column, plan: Column, most: int) -> Column:
     return F.least(plan["whole"] + F.when(below, 1).otherwise(0), F.lit(most))
 
 
-def _planned(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """``rows`` with their source's thresholds in the struct ``mix_plan``; one row a source, so nothing is sorted."""
-    plan = found.select(F.struct("*").alias("mix_plan"))
-    return rows.join(plan, rows["source"].eqNullSafe(plan["mix_plan"]["source"]))
+def _planned(rows: DataFrame, found: DataFrame, name: str = "mix_plan") -> DataFrame:
+    """``rows`` with their source's thresholds in the struct ``name``; one row a source, so nothing is sorted."""
+    plan = found.select(F.struct("*").alias(name))
+    return rows.join(plan, rows["source"].eqNullSafe(plan[name]["source"]))
 
 
 def measure(docs: DataFrame, seed: int = 7) -> DataFrame:
@@ -117,6 +117,6 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float =
           seed: int = 7) -> DataFrame:
     """The mix itself: the rows of ``docs`` as often as the mix takes them, with all their columns."""
     found = thresholds(stored(measure(docs, seed), "mixing"), weights, share, most)
-    copies = F.array_repeat(F.lit(0), _copies(_hash(seed), F.col("mix_plan"), most))
-    rows = _planned(docs, found)
-    return rows.select(*(docs[c] for c in docs.columns), F.explode(copies).alias("mix_copy")).drop("mix_copy")
+    plan, copy = free_name(docs, "mix_plan"), free_name(docs, "mix_copy")
+    copies = F.array_repeat(F.lit(0), _copies(_hash(seed), F.col(plan), most))
+    return _planned(docs, found, plan).select(*(docs[c] for c in docs.columns), F.explode(copies).alias(copy)).drop(copy)

@@ -94,13 +94,15 @@ def measures(texts: pa.Array, lengths: tuple[int, ...]) -> dict[str, np.ndarray]
     return {k: v.astype(np.int64) for k, v in out.items()}
 
 
-def judge(docs: DataFrame, coverage: Mapping[int, float] = COVERAGE, line_coverage: float = LINE_COVERAGE) -> DataFrame:
-    """All columns of ``docs`` with the struct ``repetition``: the measures, ``base_failed`` and ``kept``.
+def judge(docs: DataFrame, coverage: Mapping[int, float] = COVERAGE, line_coverage: float = LINE_COVERAGE,
+          column: str = "repetition") -> DataFrame:
+    """All columns of ``docs`` with the struct ``column``: the measures, ``base_failed`` and ``kept``.
 
     ``docs`` needs the column text.  A text fails the base rules with under ten
     words or with over a fifth of its words in repeated 5-word windows.  It is
     kept if it passes them and no coverage exceeds its limit.  Null and empty
     texts have no words and fail.  Rows are judged one by one, repeated ones alike.
+    A column with the result's name is replaced.
     """
     lengths = tuple(sorted(coverage))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "dup_line_chars", "n_repeat_words",
@@ -117,10 +119,9 @@ def judge(docs: DataFrame, coverage: Mapping[int, float] = COVERAGE, line_covera
                 kept &= found[name] <= limit * found["word_chars"]
             struct = pa.StructArray.from_arrays([*(pa.array(found[k]) for k in names), pa.array(failed), pa.array(kept)],
                                                 [*names, "base_failed", "kept"])
-            yield pa.RecordBatch.from_arrays([*batch.columns, struct], [*batch.schema.names, "repetition"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, struct], [*batch.schema.names, column])
 
-    if "repetition" in docs.columns:
-        docs = docs.drop("repetition")
+    docs = docs.drop(column)
     result = StructType([*(StructField(n, LongType()) for n in names),
                          *(StructField(n, BooleanType()) for n in ("base_failed", "kept"))])
-    return docs.mapInArrow(measured, StructType([*docs.schema, StructField("repetition", result)]))
+    return docs.mapInArrow(measured, StructType([*docs.schema, StructField(column, result)]))

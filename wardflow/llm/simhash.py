@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wardflow.llm.components import components
-from wardflow.llm.texts import slices, stored
+from wardflow.llm.texts import free_name, slices, stored
 
 SEED = 42
 PIVOTS = np.random.default_rng(64).integers(0, 2 ** 64, 24, dtype=np.uint64)
@@ -154,9 +154,9 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3
     Rows with equal identifiers are told apart by their text, and rows equal in
     both count as copies.
     """
-    key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    key, name = F.struct("doc_id", F.xxhash64("text").alias("hash")), free_name(docs, "first_of_group")
     found = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle, distance)
-    first = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("first_of_group"))
+    first = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(name))
     # Both steps work on the same key, so the texts are shuffled once.
-    return (docs.withColumn("first_of_group", key).join(first, "first_of_group", "left_semi")
-            .dropDuplicates(["first_of_group"]).select(*docs.columns))
+    return (docs.withColumn(name, key).join(first, name, "left_semi")
+            .dropDuplicates([name]).select(*docs.columns))
