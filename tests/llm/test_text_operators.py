@@ -297,3 +297,12 @@ def test_toxic_phrases_of_ordinary_words(spark):
     held = F.col("doc_id") % 4 == 1
     got = toxicity.score(table, toxicity.fit(table, table.where(~held))).where(held).toPandas()
     assert ((got["toxicity"] >= 0.5) == (got["toxic"] == 1)).mean() > 0.95
+
+
+def test_compression_finds_joined_insults():
+    """Insults (made up: "gorpling", "snarfard") written as one word are in no dictionary, yet compress well with the toxic one."""
+    insults, common = ["gorpling", "snarfard", "blivetty"], ["window", "garden", "morning", "letter", "table", "yellow"]
+    toxic, ordinary = (b" ".join(map(toxicity.window, words * 20)) for words in (insults, common))
+    gain = toxicity.distance(toxic, ordinary).gain
+    assert min(gain(a + b) for a in insults for b in insults if a != b) > 3
+    assert max(gain(w) for w in [*common, "gardenwindow", "mornings", "lantern", "understand"]) < 2
