@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.operators import dimensions as _dim
 from wardflow.operators import flatten as _flatten
 from wardflow.operators import ledger_analytics as _la
+from wardflow.operators import matching as _match
+from wardflow.operators import places as _places
 from wardflow.operators import quality as _q
 from wardflow.operators import quarantine as _qa
 from wardflow.operators import survey_analytics as _sa
@@ -443,6 +445,44 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streams (run until the available input is consumed, then read the result)
 
+def _published(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Write a table's new version, which readers take from then on, and read it back."""
+    root = _storage.new_run_dir(spark, table)
+    _storage.write_table(df, root, table, "1")
+    return _storage.read_table(spark, root, table)
+
+
+def ward_month_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ward and month: submissions by form, days with water, charges and payments."""
+    wh = Warehouse(spark, data_dir)
+    return _published(spark, _places.ward_month_overview(
+        wh.dedup_encounters(), wh.raw("subjects"), _la.tenant_collection_rate(wh.monthly_ledger())), "ward_month_overview")
+
+
+def unusual_water_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Water test readings far from what is usual in their ward."""
+    wh = Warehouse(spark, data_dir)
+    return _places.unusual_water_readings(wh.dedup_encounters(), wh.raw("subjects"))
+
+
+def payment_bill_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment with the bill it paid, or the consumer's latest earlier bill."""
+    wh = Warehouse(spark, data_dir)
+    return _match.payment_bill_matches(wh.raw("payments"), wh.raw("bills"))
+
+
+def roster_login_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rostered logins with the login that files surveys, mistyped ones included."""
+    wh = Warehouse(spark, data_dir)
+    return _match.roster_login_matches(wh.raw("roster"), wh.normalize_encounters())
+
+
+def connection_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which status each water connection had from when to when."""
+    wh = Warehouse(spark, data_dir)
+    return _published(spark, _match.connection_status_history(wh.raw("water_connections")), "connection_status_history")
+
+
 def encounters_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated submissions maintained by a stream over the encounter files."""
     out = _storage.new_run_dir(spark, "encounters_stream")
