@@ -143,8 +143,8 @@ class Encoder:
         odd = pc.match_substring_regex(chunks, "[\u0100-\U0010ffff]" if self.normalize else UNSETTLED)
         if self.folds:
             chunks = pc.if_else(odd, chunks, pc.utf8_lower(chunks))
-        single = pc.and_not(pc.utf8_is_alpha(chunks), odd).to_pylist()
-        odd, chunks = np.flatnonzero(odd.to_numpy(zero_copy_only=False)), chunks.to_pylist()
+        single = pc.and_not(pc.utf8_is_alpha(chunks), odd).to_numpy(zero_copy_only=False).tolist()
+        odd, chunks = np.flatnonzero(odd.to_numpy(zero_copy_only=False)), chunks.to_numpy(zero_copy_only=False).tolist()
         strings = [" " + c for c in chunks] if self.keeps_spaces else chunks
         found = [[s] if one else self.find(s) for s, one in zip(strings, single)]
         for i in odd:
