@@ -19,7 +19,6 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +27,8 @@ from wardflow.llm.texts import Words, slices, stored, words
 
 LEAST = 5  # occurrences that give a word a symbol of its own
 ENDINGS = 127
+BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
+BYTES = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64)
 END = ENDINGS  # after each text
 OWN = END + 1  # the first word with a symbol of its own
 START = -1  # before each text; an input only, in the last row
@@ -38,16 +39,31 @@ COMMON = 62_000
 NOISE = 16
 BATCH = 8192
 #: Bytes of text whose vectors are in memory at a time.
-SLICE = 4 << 20
+SLICE = 8 << 20
 #: Scores in memory at a time.
 CELLS = 1 << 18
 
 
 def _digests(found: Words) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash and the ending's number of each distinct word."""
-    texts = [w.encode() for w in found.vocabulary.to_pylist()]
-    return (np.array([xxhash.xxh64_intdigest(w) for w in texts], np.uint64).view(np.int64),
-            np.array([xxhash.xxh32_intdigest(w[-3:]) % ENDINGS for w in texts], np.int64))
+    """A 64-bit hash and the ending's number of each distinct word.
+
+    The hash is a polynomial in BASE of random numbers for the bytes, taken for
+    all words at once from running sums over their joined bytes.
+    """
+    words = found.vocabulary
+    starts = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[:starts[-1] if len(starts) else 0]
+    if not len(words):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    powers, inverses = (np.multiply.accumulate(np.full(len(data), b, np.uint64)) for b in (BASE, pow(BASE, -1, 1 << 64)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTES[data] * powers)))
+    hashes = (sums[starts[1:]] - sums[starts[:-1]]) * inverses[starts[:-1]]
+    hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(BASE)
+    ending = np.zeros(len(words), np.int64)
+    for back in (3, 2, 1):
+        at = starts[1:] - back
+        ending = ending * 256 + np.where(at >= starts[:-1], data[np.maximum(at, 0)], 0)
+    return (hashes ^ (hashes >> np.uint64(32))).view(np.int64), ending * 2654435761 % (1 << 32) * ENDINGS >> 32
 
 
 def _lower(texts: pa.Array) -> Words:
@@ -96,7 +112,7 @@ class Model:
         place[order] = np.arange(len(order)) - first[self.parents[order] + 1]
         while len(node) and node[0] >= 0:
             parent = self.parents[node]
-            rows = np.argsort(parent, kind="stable")
+            rows = np.argsort(parent.astype(np.uint16) if len(self.parents) <= 1 << 16 else parent, kind="stable")
             vectors, pick = guess.take(rows, axis=0), place[node[rows]]
             cuts = np.flatnonzero(np.append(True, np.diff(parent[rows]) > 0))
             found = np.empty(len(rows), np.float32)
