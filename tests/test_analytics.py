@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from tests import builders as b
 from wardflow.operators import billing, ledger_analytics, marts, surveys, survey_analytics
+from wardflow.plans import jobs
 
 DAY = dt.date
 
@@ -39,8 +40,7 @@ def test_settlement_covers_the_oldest_charge_first(spark):
         paid, paid, _payment("p2", "c1", (2024, 3, 3), 50), _payment("p3", "c1", (2024, 4, 3), 70),
         _payment("p4", None, (2024, 1, 1), 500), _payment("p5", "c2", (2023, 12, 1), 400), _payment("p6", "c2", (2024, 5, 1), 1)])
     got = {r.demandid: (int(r.charged), int(r.settled), int(r.open_amount), r.settled_on)
-           for r in ledger_analytics.demand_settlement(demands, billing.demand_latest_version(demands),
-                                                       billing.payment_lines(payments, with_load=True)).collect()}
+           for r in ledger_analytics.demand_settlement(demands, billing.payment_lines(payments, with_load=True)).collect()}
     assert got == {
         "d1": (100, 100, 0, DAY(2024, 2, 3)), "d2": (100, 100, 0, DAY(2024, 4, 3)), "d3": (100, 20, 80, None),
         "d4": (0, 0, 0, None), "n1": (10, 0, 10, None), "n2": (10, 0, 10, None),
@@ -117,3 +117,9 @@ def test_scorecard_scores_and_look_back(spark):
     names = [marts.SCORE_COLUMNS[c] for c in (*marts.SCORE_NAMES, "total_score", "quality_tests", "tank_cleanings")]
     got = {r["username"]: tuple(r[c] for c in names) for r in card.collect()}
     assert got == {"full": (1.0, 1.0, 1.0, 1.0, 1.0, 5.0, 1, 2), "half": (0.5, 0.0, 0.5, 0.0, 0.5, 1.5, 0, 0)}
+
+
+def test_demand_analyses_read_demands_once(spark, sf0001):
+    for job in (jobs.demands_without_bills, jobs.bill_demand_reconciliation, jobs.demand_settlement):
+        leaves = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().collectLeaves()
+        assert leaves.size() == 2, job.__name__

@@ -144,25 +144,26 @@ def connection_holders(water_connections: DataFrame) -> DataFrame:
     )
 
 
+def demand_version_order() -> Column:
+    """Order of a demand document's loaded versions, the latest first.
+
+    Latest means the greatest lastModifiedTime, then the greatest loaded_at,
+    then the smallest load_id.
+    """
+    modified = epoch(_doc("auditDetails").getField("lastModifiedTime"))
+    return F.struct(modified.isNull(), F.negative(modified), F.col("loaded_at").isNull(),
+                    F.negative(F.unix_micros(F.col("loaded_at"))), F.col("load_id"))
+
+
 def demand_latest_version(demands: DataFrame) -> DataFrame:
     """The latest loaded version of each demand document, with its version count.
 
-    Latest means the greatest lastModifiedTime, then the greatest loaded_at,
-    then the smallest load_id.  A grouped ``min_by`` keeps one pass and a
-    map-side partial aggregate.
+    A grouped ``min_by`` keeps one pass and a map-side partial aggregate.
     """
-    docs = parse_document(demands, S.DEMAND_DDL).select(
-        _doc("id").alias("demandid"), _doc("tenantId").alias("tenantid"),
-        _doc("consumerCode").alias("consumercode"), _doc("status").alias("status"),
-        epoch(_doc("auditDetails").getField("lastModifiedTime")).alias("_lmt"),
-        "load_id", "loaded_at",
-    ).where(F.col("demandid").isNotNull())
-    ordering = F.struct(F.col("_lmt").isNull(), F.negative(F.col("_lmt")),
-                        F.col("loaded_at").isNull(), F.negative(F.unix_micros(F.col("loaded_at"))),
-                        F.col("load_id"))
-    row = F.struct("tenantid", "consumercode", "status", "_lmt", "load_id", "loaded_at")
-    return (docs.groupBy("demandid")
-            .agg(F.min_by(row, ordering).alias("_r"), F.count(F.lit(1)).alias("versions"))
+    row = F.struct(_doc("tenantId").alias("tenantid"), _doc("consumerCode").alias("consumercode"), _doc("status").alias("status"),
+                   epoch(_doc("auditDetails").getField("lastModifiedTime")).alias("_lmt"), "load_id", "loaded_at")
+    return (parse_document(demands, S.DEMAND_DDL).where(_doc("id").isNotNull()).groupBy(_doc("id").alias("demandid"))
+            .agg(F.min_by(row, demand_version_order()).alias("_r"), F.count(F.lit(1)).alias("versions"))
             .select("demandid", "_r.tenantid", "_r.consumercode", "_r.status",
                     epoch_ms_timestamp(F.col("_r._lmt")).alias("lastmodified"), "versions",
                     "_r.load_id", "_r.loaded_at"))

@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wardflow.functions.columns import epoch_ms_rounded_ntz, epoch_ms_utc_date
-from wardflow.operators.billing import amount, _doc, epoch, parse_document
+from wardflow.operators.billing import amount, demand_version_order, _doc, epoch, parse_document
 from wardflow.sources import schemas as S
 
 SUM_AMOUNT = "decimal(34,4)"
 
 
-def child_rows_outer(array_text, ddl: str):
-    """Children of a document, one NULL child for a document without any."""
-    return F.explode_outer(F.from_json(array_text, ddl))
 LEDGER_KEY = ["tenantid", "consumercode", "reporting_year", "reporting_month"]
 
 
@@ -117,41 +114,37 @@ def arrears_aging(ledger: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_open").cast(SUM_AMOUNT), zero).alias("open_arrears")))
 
 
-def kept_demands(demands: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per demand id: header values of its kept version and the sum of that version's lines.
+def kept_demands(demands: DataFrame) -> DataFrame:
+    """Per demand id: header values of its latest version and the sum of that version's lines.
 
-    Each detail id counts once; a kept version without lines keeps its header
-    and has a NULL amount.
+    Each detail id counts once; a latest version without lines has a NULL amount.
+    ``charged_once`` tells whether any version has lines.  The lines travel with
+    their version as text, so documents are parsed and shuffled once.
     """
-    docs = parse_document(demands, S.DEMAND_DDL).select(
-        _doc("id").alias("demandid"), "load_id",
-        _doc("tenantId").alias("tenantid"), _doc("consumerCode").alias("consumercode"),
-        epoch_ms_utc_date(epoch(_doc("taxPeriodTo"))).alias("demandtodate"),
-        child_rows_outer(_doc("demandDetails"), S.DEMAND_DETAIL_DDL).alias("_d"))
-    kept = docs.join(latest.select("demandid", "load_id"), ["demandid", "load_id"])
-    per_detail = (kept.groupBy("demandid", F.col("_d.id").alias("demanddetailid"))
-                  .agg(F.min(F.struct(amount(F.col("_d.taxAmount")).alias("amount"), "tenantid",
-                                      "consumercode", "demandtodate")).alias("_r")))
-    return (per_detail.groupBy("demandid")
-            .agg(F.sum("_r.amount").cast(SUM_AMOUNT).alias("demand_amount"),
-                 F.min(F.struct("_r.tenantid", "_r.consumercode", "_r.demandtodate")).alias("_h"))
-            .select("demandid", "_h.tenantid", "_h.consumercode", "_h.demandtodate",
-                    "demand_amount"))
-
-
-def demands_without_bills(demands: DataFrame, demand_lines: DataFrame, latest: DataFrame,
-                          bill_lines: DataFrame) -> DataFrame:
-    """Demands that no bill detail refers to, with the amount of their kept version."""
+    docs = parse_document(demands, S.DEMAND_DDL).where(_doc("id").isNotNull())
+    has_lines = F.size(F.from_json(_doc("demandDetails"), S.DEMAND_DETAIL_DDL)) > 0
+    version = F.struct(_doc("tenantId").alias("tenantid"), _doc("consumerCode").alias("consumercode"),
+                       epoch_ms_utc_date(epoch(_doc("taxPeriodTo"))).alias("demandtodate"), _doc("demandDetails").alias("lines"))
+    latest = docs.groupBy(_doc("id").alias("demandid")).agg(
+        F.min_by(version, demand_version_order()).alias("_v"), F.max(F.coalesce(has_lines, F.lit(False))).alias("charged_once"))
+    lines = latest.select("demandid", "charged_once", "_v.tenantid", "_v.consumercode", "_v.demandtodate",
+                          F.explode_outer(F.from_json("_v.lines", S.DEMAND_DETAIL_DDL)).alias("_d"))
+    header = ["tenantid", "consumercode", "demandtodate"]
+    per_detail = (lines.groupBy("demandid", *header, "charged_once", F.col("_d.id").alias("demanddetailid"))
+                  .agg(F.min(amount(F.col("_d.taxAmount"))).alias("amount")))
+    return (per_detail.groupBy("demandid", *header, "charged_once")
+            .agg(F.sum("amount").cast(SUM_AMOUNT).alias("demand_amount")).select("demandid", *header, "demand_amount", "charged_once"))
+
+
+def demands_without_bills(demands: DataFrame, bill_lines: DataFrame) -> DataFrame:
+    """Demands that no bill detail refers to, with the amount of their latest version."""
     billed = bill_lines.select("demandid").where(F.col("demandid").isNotNull())
-    ids = (demand_lines.select("demandid").where(F.col("demandid").isNotNull())
-           .join(billed, "demandid", "left_anti").distinct())
-    return kept_demands(demands, latest).join(ids, "demandid", "inner")
+    return kept_demands(demands).where("charged_once").drop("charged_once").join(billed, "demandid", "left_anti")
 
 
-def bill_demand_reconciliation(demands: DataFrame, latest: DataFrame,
-                               bill_lines_loaded: DataFrame) -> DataFrame:
+def bill_demand_reconciliation(demands: DataFrame, bill_lines_loaded: DataFrame) -> DataFrame:
     """Per demand: amount charged against amount billed, and whether they agree."""
-    demand = kept_demands(demands, latest).select("demandid", "demand_amount")
+    demand = kept_demands(demands).select("demandid", "demand_amount")
     ordering = F.struct(F.col("loaded_at").isNull(), F.negative(F.unix_micros("loaded_at")),
                         F.col("load_id"))
     per_detail = (bill_lines_loaded.where(F.col("demandid").isNotNull())
@@ -296,7 +289,7 @@ def ledger_restatement(demands: DataFrame, payments: DataFrame) -> DataFrame:
         F.count_if(late).alias("late_documents"))
 
 
-def demand_settlement(demands: DataFrame, latest: DataFrame, payment_lines_loaded: DataFrame) -> DataFrame:
+def demand_settlement(demands: DataFrame, payment_lines_loaded: DataFrame) -> DataFrame:
     """Per demand: how much of it the consumer's payments cover, oldest charge first, and since when.
 
     Charges and payments lie on one scale, the money summed so far.  A charge is
@@ -307,7 +300,7 @@ def demand_settlement(demands: DataFrame, latest: DataFrame, payment_lines_loade
     zero = F.lit(0).cast(SUM_AMOUNT)
     group = ["consumercode", "alone"]
     so_far = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    charges = (kept_demands(demands, latest)
+    charges = (kept_demands(demands)
                .withColumn("charged", F.greatest(F.coalesce("demand_amount", zero), zero))
                .withColumn("alone", F.when(F.col("consumercode").isNull(), F.col("demandid")))
                .withColumn("end", F.sum("charged").over(

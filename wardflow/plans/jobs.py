@@ -184,15 +184,13 @@ def arrears_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 def demands_without_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demands that no bill detail refers to."""
     wh = Warehouse(spark, data_dir)
-    return _la.demands_without_bills(wh.raw("demands"), wh.demand_lines(),
-                                     wh.demand_latest_version(), wh.bill_lines())
+    return _la.demands_without_bills(wh.raw("demands"), wh.bill_lines())
 
 
 def bill_demand_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per demand: amount charged against amount billed."""
     wh = Warehouse(spark, data_dir)
-    return _la.bill_demand_reconciliation(wh.raw("demands"), wh.demand_latest_version(),
-                                          _bill_lines(wh.raw("bills"), with_load=True))
+    return _la.bill_demand_reconciliation(wh.raw("demands"), _bill_lines(wh.raw("bills"), with_load=True))
 
 
 def payment_detail_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,8 +507,7 @@ def supply_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per demand: what payments cover of it, oldest charge first, what is open, and when it was settled."""
     wh = Warehouse(spark, data_dir)
-    return _la.demand_settlement(wh.raw("demands"), wh.demand_latest_version(),
-                                 _payment_lines(wh.raw("payments"), with_load=True))
+    return _la.demand_settlement(wh.raw("demands"), _payment_lines(wh.raw("payments"), with_load=True))
 
 
 def ledger_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
