@@ -47,7 +47,6 @@ def test_dedup_stream_with_restart(spark, sf001):
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     _feed(files, landing, 2)
     stream.encounters_stream_dedup(spark, landing, out, ckpt, max_files=1)
-    changelog.compact(spark, os.path.join(out, "dedup_encounters_log"))
     _feed(files, landing, 3)  # restart with the same checkpoint after more rows land
     stream.encounters_stream_dedup(spark, landing, out, ckpt, max_files=1)
     got = stream.read_dedup(spark, out)
@@ -65,7 +64,6 @@ def test_supply_log_stream_matches_batch(spark, sf001):
     subjects = read_raw(spark, sf001, "subjects")
     _feed(files, landing, 1)
     stream.supply_log_stream(spark, landing, subjects, out, ckpt, max_files=1)
-    changelog.compact(spark, os.path.join(out, "supply_log_log"))
     _feed(files, landing, 2)
     stream.supply_log_stream(spark, landing, subjects, out, ckpt, max_files=1)
     got = stream.read_supply_log(spark, out)
@@ -87,3 +85,14 @@ def test_paid_ledger_stream_matches_batch(spark, sf001):
         "consumercode", "tenantid", "reporting_month", "reporting_year", "meeting_date",
         F.col("amount_paid").cast("decimal(34,4)"))
     assert Counter(spark_rows(got)) == Counter(spark_rows(want))
+
+
+def test_retried_batch_replaces_its_rows(spark):
+    """Made-up changes: key a changes twice, key b loses its rows, batch 1 is written again after a stop."""
+    root = os.path.join(tempfile.mkdtemp(prefix="stream-"), "log")
+    schema = "_k string, v int, _kept boolean"
+    changelog.write_batch(spark.createDataFrame([("a", 1, True), ("b", 1, True), ("c", 1, True), ("c", 2, True)], schema), root, 0)
+    for _ in range(2):
+        changelog.write_batch(spark.createDataFrame([("a", 2, True), ("b", None, None)], schema), root, 1)
+    got = changelog.current_rows(spark, root, ["_k", "v"]).collect()
+    assert sorted(tuple(r) for r in got) == [("a", 2), ("c", 1), ("c", 2)]

@@ -1,16 +1,9 @@
-"""A keyed change log written by streaming micro-batches.
+"""The rows that streaming micro-batches change, and the current table they add up to.
 
-Each micro-batch writes the current rows of every key it changed into a new
-attempt folder under its own ``batch=<id>`` folder.  A retried batch writes
-another attempt with the same rows (readers take one committed attempt per
-batch), and the stream's checkpoint records which batches are done, so a
-restart neither loses nor repeats changes.  Nothing is overwritten.  Readers
-take, per key, the rows of the newest batch that touched it and drop keys
-whose newest entry is a removal marker.
-
-``compact`` folds the batches up to a point into one snapshot; readers then
-read the newest snapshot plus the batches after it, so reading cost follows
-the live table and recent changes rather than the whole history.
+Each micro-batch writes the current rows of every key it changed to a folder of
+its own, ``batch=<id>``.  A batch that is retried after a stop replaces its
+folder with the same rows, and the stream's checkpoint records which batches
+are done, so a restart neither loses nor repeats changes.
 """
 
 from __future__ import annotations
@@ -19,85 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wardflow.plans import storage
-
 KEY = "_k"
-BATCH = "_batch"
-REMOVED = "_removed"
-
-
-def key_text(*cols) -> F.Column:
-    """An exact text key of several columns (JSON of their values, NULLs distinguished)."""
-    return F.to_json(F.struct(*cols))
-
-
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows as a new attempt of that batch."""
-    (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-     .write.mode("errorifexists")
-     .parquet(f"{root.rstrip('/')}/batch={batch_id}/{storage.new_attempt_name()}"))
-
+KEPT = "_kept"
 
-def _entries(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
-    """Committed entries (batches or snapshots) by number -> newest committed attempt path."""
-    fs, path = storage._fs(spark, root)
-    if not fs.exists(path):
-        return {}
-    found = {}
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            attempts = storage.committed_attempts(spark, status.getPath().toString())
-            if attempts:
-                found[int(name[len(prefix):])] = attempts[-1]
-    return found
 
+def write_batch(changed: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows, in place of an earlier try of the same batch."""
+    changed.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
-def _read_log(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed snapshot (if any) and the batches written after it."""
-    root = root.rstrip("/")
-    snapshots = _entries(spark, root, "snapshot=")
-    since = max(snapshots) if snapshots else -1
-    batches = _entries(spark, root, "batch=")
-    paths = [batches[b] for b in sorted(batches) if b > since]
-    if snapshots:
-        paths.insert(0, snapshots[since])
-    if not paths:
-        raise FileNotFoundError(f"no committed batches under {root}")
-    return spark.read.parquet(*paths)
 
+def current_rows(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Per key, the rows of the newest batch that changed it.
 
-def compact(spark: SparkSession, root: str) -> int:
-    """Fold every committed batch into a snapshot; returns the last batch folded in.
-
-    Earlier batches and snapshots stay where they are (readers ignore them).
+    Where batches have a ``_kept`` column, a row without it says that its key has no rows any more.
     """
-    batches = _entries(spark, root, "batch=")
-    if not batches:
-        raise FileNotFoundError(f"no committed batches under {root}")
-    upto = max(batches)
-    log = _read_log(spark, root)
-    # A key's removal only needs to hide older rows, and the snapshot holds
-    # no older rows, so removal markers can be dropped here.
-    current = _drop_removed(_newest_per_key(log))
-    (current.write.mode("errorifexists")
-     .parquet(f"{root.rstrip('/')}/snapshot={upto}/{storage.new_attempt_name()}"))
-    return upto
-
-
-def _newest_per_key(log: DataFrame) -> DataFrame:
-    newest = Window.partitionBy(KEY)
-    return (log.withColumn("_newest", F.max(BATCH).over(newest))
-            .where(F.col(BATCH) == F.col("_newest")).drop("_newest"))
-
-
-def resolve(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    """The current table: per key, the rows of its newest batch, removal markers dropped."""
-    current = _drop_removed(_newest_per_key(_read_log(spark, root)))
-    return current.select(*columns)
-
-
-def _drop_removed(df: DataFrame) -> DataFrame:
-    if REMOVED in df.columns:
-        return df.where(~F.coalesce(F.col(REMOVED), F.lit(False)))
-    return df
+    changes = spark.read.parquet(root)
+    newest = Window.partitionBy(KEY).orderBy(F.desc("batch"))
+    current = changes.withColumn("_age", F.rank().over(newest)).where("_age = 1")
+    return (current.where(KEPT) if KEPT in changes.columns else current).select(*columns)

@@ -16,7 +16,7 @@ from wardflow.operators.marts import paid_by_month
 from wardflow.operators.surveys import ENCOUNTER_COLUMNS
 from wardflow.sources.schemas import DOCUMENT_TABLE, ENCOUNTERS
 from wardflow.streaming import changelog
-from wardflow.streaming.changelog import KEY, REMOVED
+from wardflow.streaming.changelog import KEPT, KEY
 
 
 def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = None,
@@ -61,7 +61,7 @@ def encounters_stream_dedup(spark: SparkSession, source: str, out_dir: str, chec
 
 
 def read_dedup(spark: SparkSession, out_dir: str) -> DataFrame:
-    return changelog.resolve(spark, f"{out_dir}/dedup_encounters_log",
+    return changelog.current_rows(spark, f"{out_dir}/dedup_encounters_log",
                              ENCOUNTER_COLUMNS + ["row_number"])
 
 
@@ -72,15 +72,15 @@ def payments_stream_ledger(spark: SparkSession, source: str, out_dir: str, check
     root = f"{out_dir}/paid_by_month_log"
     lines = billing.payment_lines(read_stream(spark, source, DOCUMENT_TABLE, max_files, file_glob))
     paid = paid_by_month(lines)
-    keyed = paid.withColumn(KEY, changelog.key_text(
-        "consumercode", "tenantid", "reporting_month", "reporting_year"))
+    keyed = paid.withColumn(KEY, F.to_json(F.struct(
+        "consumercode", "tenantid", "reporting_month", "reporting_year")))
     query = (keyed.writeStream.outputMode("update")
              .foreachBatch(lambda df, bid: changelog.write_batch(df, root, bid)))
     return _run(query, checkpoint, until_done)
 
 
 def read_paid_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = changelog.resolve(spark, f"{out_dir}/paid_by_month_log",
+    df = changelog.current_rows(spark, f"{out_dir}/paid_by_month_log",
                            ["consumercode", "tenantid", "reporting_month", "reporting_year",
                             "meeting_date", "amount_paid"])
     return df.withColumn("amount_paid", F.col("amount_paid").cast("decimal(34,4)"))
@@ -92,8 +92,8 @@ def supply_log_stream(spark: SparkSession, source: str, subjects: DataFrame, out
     """Produce the supply log fact while encounter rows arrive; subjects are read whole.
 
     Each batch recomputes the fact rows of the content keys whose kept
-    submission changed; a key whose new submission yields no fact row writes
-    a removal marker so its old rows disappear.
+    submission changed; a key whose new submission yields no fact row is
+    written without one, so its old rows disappear.
     """
     root = f"{out_dir}/supply_log_log"
     subjects_norm = surveys.normalize_subjects(subjects)
@@ -102,15 +102,10 @@ def supply_log_stream(spark: SparkSession, source: str, subjects: DataFrame, out
                                 ob.LOG_BOOK)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # read three times below
+        batch.persist()  # read twice below
         base = dimensions.form_base(batch, subjects_norm, bridge)
-        rows = facts.supply_log_fact(base, carry=(KEY,)).withColumn(REMOVED, F.lit(False))
-        markers = batch.select(KEY).distinct().join(rows.select(KEY).distinct(), KEY, "left_anti")
-        empty = {c: F.lit(None).cast(t) for c, t in rows.dtypes if c not in (KEY, REMOVED)}
-        markers = markers.select(*[F.col(c) if c == KEY else empty[c].alias(c)
-                                   for c in rows.columns if c != REMOVED],
-                                 F.lit(True).alias(REMOVED))
-        changelog.write_batch(rows.unionByName(markers), root, batch_id)
+        rows = facts.supply_log_fact(base, carry=(KEY,)).withColumn(KEPT, F.lit(True))
+        changelog.write_batch(batch.select(KEY).join(rows, KEY, "left"), root, batch_id)
         batch.unpersist()
 
     query = latest.writeStream.outputMode("update").foreachBatch(handle)
@@ -118,4 +113,4 @@ def supply_log_stream(spark: SparkSession, source: str, subjects: DataFrame, out
 
 
 def read_supply_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    return changelog.resolve(spark, f"{out_dir}/supply_log_log", facts.SUPPLY_LOG_COLUMNS)
+    return changelog.current_rows(spark, f"{out_dir}/supply_log_log", facts.SUPPLY_LOG_COLUMNS)
