@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.operators import marts, quality
-from wardflow.operators.quarantine import (
-    billing_document_quarantine, readable_documents, readable_survey_rows, survey_record_quarantine,
-    unreadable_json)
+from wardflow.operators.quarantine import document_reason, survey_reason
 from wardflow.plans import storage
 from wardflow.plans.warehouse import RunParams, Warehouse
 from wardflow.sources.schemas import BILLING_TABLES
 
+REASON = "_reason"
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                              T.StructField("row_count", T.LongType())])
 
@@ -51,8 +50,8 @@ SURVEY_LEVELS = [
      "tank_cleaning_fact", "water_quality_fact", "task_matrix"],
 ]
 
-# Stored tables laid out by a column their readers filter on: every form fact
-# reads only its own form's folder of the deduplicated submissions.
+# Stored tables whose files hold one form each, so that a form's fact skips
+# the other forms' files by their statistics.
 PARTITIONED = {"dedup_encounters": "encounter_type", "normalize_encounters": "encounter_type"}
 
 # Tables that later steps read back from storage instead of recomputing.
@@ -117,13 +116,35 @@ def _context(spark, data_dir, out_dir, params):
     return BuildContext(spark, Warehouse(spark, data_dir, params), out_dir, params.run_id, [])
 
 
+def _set_aside(ctx: BuildContext, tables: list[str], reason, quarantine: str, kept: list[str],
+               refuse_malformed: bool = False) -> None:
+    """Store raw rows with the reason why they can't be read; staging reads those without one.
+
+    Each document is checked once, whatever reads it later.  The checked rows
+    go to the session's shared scratch folder, not among the tables.  With
+    ``refuse_malformed`` the build stops at malformed JSON before it writes any
+    table of the warehouse.
+    """
+    wh = ctx.warehouse
+    plans = {t: wh.raw(t).withColumn(REASON, reason(t)) for t in tables}
+    scratch = storage.new_run_dir(ctx.spark, "checked")
+    with ThreadPoolExecutor(max_workers=max(1, ctx.parallel_writes)) as pool:
+        paths = dict(zip(plans, pool.map(lambda t: storage.write_table(plans[t], scratch, t, ctx.version), plans)))
+    checked = {t: ctx.spark.read.parquet(path) for t, path in paths.items()}
+    aside = None
+    for t, rows in checked.items():
+        part = rows.where(F.col(REASON).isNotNull()).select(
+            F.lit(t).alias("table_name"), *kept, F.col(REASON).alias("reason"))
+        aside = part if aside is None else aside.unionByName(part)
+        wh.provide("raw:" + t, rows.where(F.col(REASON).isNull()).drop(REASON))
+    if refuse_malformed and not aside.where("reason = 'not_json'").isEmpty():
+        raise ValueError("malformed billing JSON found; no table was replaced")
+    storage.write_table(aside, ctx.out_dir, quarantine, ctx.version)
+
+
 def _quarantine_surveys(ctx: BuildContext) -> None:
     """Write unreadable survey rows aside with their reason; staging reads the rest."""
-    wh = ctx.warehouse
-    raw = {t: wh.raw(t) for t in ("encounters", "subjects")}
-    storage.write_table(survey_record_quarantine(**raw), ctx.out_dir, "survey_record_quarantine", ctx.version)
-    for t, rows in raw.items():
-        wh.provide("raw:" + t, readable_survey_rows(rows, t))
+    _set_aside(ctx, ["encounters", "subjects"], survey_reason, "survey_record_quarantine", [F.col("ID").alias("id")])
 
 
 def _survey_steps(ctx: BuildContext) -> None:
@@ -146,25 +167,10 @@ def survey_star_build(spark: SparkSession, data_dir: str, out_dir: str,
     return ctx.result()
 
 
-def _check_documents(ctx: BuildContext) -> None:
-    """Stop before any table is written if a billing document is not a readable JSON object."""
-    wh = ctx.warehouse
-    bad = None
-    for t in BILLING_TABLES:
-        part = wh.raw(t).where(unreadable_json(F.col("data"))).select("load_id")
-        bad = part if bad is None else bad.unionByName(part)
-    if bad.limit(1).count() > 0:
-        raise ValueError("malformed billing JSON found; no table was replaced")
-
-
-def _quarantine_billing(ctx: BuildContext) -> None:
-    """Write the quarantine table and let staging read only the readable rows."""
-    wh = ctx.warehouse
-    raw = {t: wh.raw(t) for t in BILLING_TABLES}
-    storage.write_table(billing_document_quarantine(raw), ctx.out_dir,
-                        "billing_document_quarantine", ctx.version)
-    for t in BILLING_TABLES:
-        wh.provide("raw:" + t, readable_documents(raw[t], t))
+def _quarantine_billing(ctx: BuildContext, refuse_malformed: bool) -> None:
+    """Write unreadable billing rows aside with their reason; staging reads the rest."""
+    _set_aside(ctx, list(BILLING_TABLES), lambda t: document_reason(F.col("data"), t), "billing_document_quarantine",
+               ["load_id", "loaded_at"], refuse_malformed)
 
 
 def billing_ledger_build(spark: SparkSession, data_dir: str, out_dir: str,
@@ -176,9 +182,7 @@ def billing_ledger_build(spark: SparkSession, data_dir: str, out_dir: str,
     the build before any table is written, unless ``quarantine`` sets it aside too.
     """
     ctx = _context(spark, data_dir, out_dir, params)
-    if not quarantine:
-        _check_documents(ctx)
-    _quarantine_billing(ctx)
+    _quarantine_billing(ctx, refuse_malformed=not quarantine)
     _quarantine_surveys(ctx)
     _billing_steps(ctx)
     return ctx.result()
@@ -210,9 +214,7 @@ def nightly_rebuild(spark: SparkSession, data_dir: str, out_dir: str,
     Independent tables of one level are written concurrently.
     """
     ctx = _context(spark, data_dir, out_dir, params)
-    if not quarantine:
-        _check_documents(ctx)
-    _quarantine_billing(ctx)
+    _quarantine_billing(ctx, refuse_malformed=not quarantine)
     _quarantine_surveys(ctx)
     levels = [SURVEY_LEVELS[0] + BILLING_STAGING, SURVEY_LEVELS[1], SURVEY_LEVELS[2],
               ["user_tenants"], ["monthly_ledger", "roster_coverage"],
