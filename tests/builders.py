@@ -62,5 +62,5 @@ def documents_df(spark, docs):
     rows = []
     for i, d in enumerate(docs):
         data = d if isinstance(d, str) or d is None else json.dumps(d)
-        rows.append((f"load-{i}", data, dt.datetime(2024, 1, 1, 0, 0, i)))
+        rows.append((f"load-{i}", data, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=i)))
     return spark.createDataFrame(rows, DOCUMENT_TABLE)

@@ -123,3 +123,29 @@ def test_demand_analyses_read_demands_once(spark, sf0001):
     for job in (jobs.demands_without_bills, jobs.bill_demand_reconciliation, jobs.demand_settlement):
         leaves = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().collectLeaves()
         assert leaves.size() == 2, job.__name__
+
+
+def test_collections_and_spending_by_tenant(spark):
+    """A ledger whose rows repeat per user and status, as the real one's do."""
+    ledger = spark.createDataFrame([
+        (t, c, 2024, m, DAY(2024, 5, 1), Decimal(due), Decimal(paid), Decimal(due - paid), user) for t, c, m, due, paid, user in [
+            ("t1", "c1", "May", 100, 40, "u1"), ("t1", "c1", "May", 100, 40, "u2"), ("t1", "c2", "May", 100, 110, "u1"),
+            ("t1", "c1", "June", 0, 30, "u1"), ("t2", "c9", "May", 0, 0, None), (None, "c8", "May", 10, 5, None)]],
+        "tenantid string, consumercode string, reporting_year int, reporting_month string, meeting_date date, total_amount_due decimal(24,4), "
+        "total_amount_paid decimal(24,4), total_arrears decimal(24,4), username string")
+    rates = {(r.tenantid, r.reporting_month): (r.total_due, r.total_paid, r.consumers, r.collection_rate)
+             for r in ledger_analytics.tenant_collection_rate(ledger).collect()}
+    assert rates == {("t1", "May"): (200, 150, 2, 0.75), ("t1", "June"): (0, 30, 1, None), ("t2", "May"): (0, 0, 1, None), (None, "May"): (10, 5, 1, 0.5)}
+    assert [(r.consumercode, r.reporting_month, r.total_amount_paid) for r in ledger_analytics.unmatched_payments(ledger).collect()] == [("c1", "June", 30)]
+    expenses = spark.createDataFrame([("t1", DAY(2024, 2, 1), Decimal(60)), ("t1", DAY(2024, 3, 1), Decimal(30)), ("t1", DAY(2023, 3, 1), Decimal(7)),
+                                      (None, DAY(2024, 3, 1), Decimal(1))], "tenantid string, todate date, totalexpenditure decimal(24,4)")
+    ratios = {(r.tenantid, r.year): (r.expenditure, r.collected, r.ratio) for r in ledger_analytics.expense_ratio_by_tenant(expenses, ledger).collect()}
+    assert ratios == {("t1", 2024): (90, 180, 0.5), ("t1", 2023): (7, 0, None), ("t2", 2024): (0, 0, None), (None, 2024): (1, 5, 0.2)}
+
+
+def test_scores_by_district(spark):
+    total = marts.SCORE_COLUMNS["total_score"]
+    scores = spark.createDataFrame([("u1", 5.0), ("u2", 2.0), ("u3", 3.5), ("gone", 1.0)], f"username string, `{total}` double")
+    tenants = spark.createDataFrame([("u1", "north"), ("u2", "north"), ("u3", None)], "username string, district_name string")
+    got = {r.district_name: tuple(r)[1:] for r in survey_analytics.district_scorecard_rollup(scores, tenants).collect()}
+    assert got == {"north": (2, 3.5, 1), None: (2, 2.25, 0)}

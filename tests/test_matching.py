@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import builders as b
 from wardflow.functions.columns import tenant_id
-from wardflow.operators import matching, places, surveys
+from wardflow.operators import ledger_analytics, matching, places, surveys
 
 UTC = dt.timezone.utc
 
@@ -114,3 +114,57 @@ def test_status_history_has_no_gaps(spark):
     got = matching.connection_status_history(docs).orderBy("valid_from").collect()
     assert [(r.status, r.valid_from.second, r.valid_to and r.valid_to.second, r.loads) for r in got] == [
         ("Active", 0, 2, 2), (None, 2, 4, 2), ("Closed", 4, 5, 1), ("Active", 5, None, 1)]
+
+
+def test_drilldown_counts_anew_at_every_level(spark):
+    draw = random.Random(5)
+    where = {f"s{i}": (draw.choice(["d1", "d2", None]), draw.choice(["b1", None]), draw.choice(["g1", "g2"]), f"w{i % 3}") for i in range(12)}
+    subjects = b.subjects_df(spark, [b.subject(s, ward=w, gp=g, block=k, district=d) for s, (d, k, g, w) in where.items()])
+    rows, filed = [], []
+    for i in range(150):
+        subject, user, month, off = draw.choice(list(where)), draw.choice(["u1", "U1", "u2", "u3"]), draw.choice(["May", "Jun"]), draw.randint(0, 9)
+        number = {"May": 5, "Jun": 6}[month]
+        if i % 3:
+            observations = {"Reporting Year": "2024", "Reporting month": month, "For how many days was water not supplied in the ward": off}
+            rows.append(b.encounter(f"e{i}", subject, observations=observations | {"note": i}, user=user))
+        else:
+            rows.append(b.encounter(f"e{i}", subject, "WIMC meeting", {"Date of WIMC meeting": f"2024-{number:02}-09", "note": i}, user=user))
+        filed.append((number, where[subject], user.lower(), {5: 31, 6: 30}[number] - off if i % 3 else None))
+    want = {}
+    for level, name in enumerate(["all", "district", "block", "gp", "ward"]):
+        for month, place, user, days in filed:
+            want.setdefault((month, name, *place[:level], *[None] * (4 - level)), []).append((user, place, days))
+    want = {key: (len(found), len({u for u, _, _ in found}), len({p for _, p, d in found if d is not None}),
+                  (lambda days: round(sum(days) / len(days), 9) if days else None)([d for _, _, d in found if d is not None]))
+            for key, found in want.items()}
+    got = places.service_drilldown(_dedup(spark, rows), subjects).collect()
+    assert len(got) == len(want)
+    assert {(r.month_start.month, *r[1:6]): (*r[6:9], r[9] if r[9] is None else round(r[9], 9)) for r in got} == want
+
+
+def test_households_against_a_plain_search(spark):
+    """Holders and numbers are made up; the chain c00-c29 is linked pair by pair."""
+    draw = random.Random(7)
+    listed = [(f"c{i:02}", f"chain{i}", f" chain{i + 1} ") for i in range(30)] + [(f"c{i:02}", f"chain{i}", None) for i in range(1, 31)]
+    listed += [(f"x{draw.randint(0, 40):02}", draw.choice(["", None, f"h{draw.randint(0, 30)}"]), draw.choice([None, " ", f"m{draw.randint(0, 30)}"]))
+               for _ in range(60)]
+    listed = [(c, h and h.replace("chain", "u"), m and m.replace("chain", "n")) for c, h, m in listed]
+    listed += [(f"c{i:02}", None, f"n{i}") for i in range(1, 31)]
+    docs = [{"id": str(i), "connectionNo": c, "connectionHolders": [{"uuid": h, "mobileNumber": m}]} for i, (c, h, m) in enumerate(listed)]
+    docs += [{"id": "alone", "connectionNo": "z1"}, {"id": "none", "connectionHolders": [{"uuid": "u1"}]}]
+    home = {c: c for c, _, _ in listed} | {"z1": "z1"}
+    for _ in home:
+        for key in (1, 2):
+            least = {}
+            for row in listed:
+                if row[key] and row[key].strip():
+                    least[row[key].strip()] = min(least.get(row[key].strip(), "~"), home[row[0]])
+            for row in listed:
+                if row[key] and row[key].strip():
+                    home[row[0]] = min(home[row[0]], least[row[key].strip()])
+    settlement = spark.createDataFrame([("c03", Decimal(5)), ("c03", Decimal(2)), ("c09", Decimal(1)), (None, Decimal(9))],
+                                       "consumercode string, open_amount decimal(34,4)")
+    got = {r.connectionno: tuple(r)[1:] for r in ledger_analytics.consumer_households(b.documents_df(spark, docs), settlement).collect()}
+    owed = {"c03": 7, "c09": 1}
+    assert home["c30"] == "c00"
+    assert got == {c: (h, sum(o == h for o in home.values()), owed.get(c, 0), sum(v for k, v in owed.items() if home[k] == h)) for c, h in home.items()}

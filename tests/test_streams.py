@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tests.compare import spark_rows
+from wardflow.operators import billing
 from wardflow.plans import jobs
 from wardflow.sources.tables import read_raw
 from wardflow.streaming import changelog
@@ -96,3 +97,27 @@ def test_retried_batch_replaces_its_rows(spark):
         changelog.write_batch(spark.createDataFrame([("a", 2, True), ("b", None, None)], schema), root, 1)
     got = changelog.current_rows(spark, root, ["_k", "v"]).collect()
     assert sorted(tuple(r) for r in got) == [("a", 2), ("c", 1), ("c", 2)]
+
+
+def test_charges_meet_payments_from_two_streams(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-")
+    tables = {t: read_raw(spark, sf0001, t) for t in ("demands", "payments")}
+    files = {t: _split(spark, rows, "loaded_at", 2, os.path.join(work, f"{t}-parts")) for t, rows in tables.items()}
+    for t in tables:
+        os.makedirs(os.path.join(work, t))
+    # Payments of the first half come before any charge, then the stream stops twice.
+    for seen in ({"payments": 1, "demands": 0}, {"payments": 1, "demands": 1}, {"payments": 2, "demands": 2}):
+        for t, upto in seen.items():
+            _feed(files[t], os.path.join(work, t), upto)
+        stream.charge_payment_stream(spark, os.path.join(work, "demands"), os.path.join(work, "payments"), os.path.join(work, "out"),
+                                     os.path.join(work, "state"))
+    got = stream.read_charge_payments(spark, os.path.join(work, "out"))
+    charges = billing.demand_lines(tables["demands"], with_load=True).alias("c")
+    paid = billing.payment_lines(tables["payments"], with_load=True).alias("p")
+    apart = F.abs(F.unix_micros("c.loaded_at") - F.unix_micros("p.loaded_at")) <= 90 * 86_400_000_000
+    pairs = charges.join(paid, F.expr("c.consumercode = p.consumercode and months_between(trunc(paymentdate, 'month'), trunc(demandtodate, 'month')) = 1") & apart)
+    want = {}
+    for r in pairs.select("demandid", "paymentid", "paymentdetailid", F.greatest("c.loaded_at", "p.loaded_at"), "c.consumercode", "demandtodate", "paymentdate").collect():
+        want[r[:3]] = min(want.get(r[:3], r[3:]), r[3:])
+    assert want and {(r.demandid, r.paymentid, r.paymentdetailid): (r.matched_at, r.consumercode, r.demandtodate, r.paymentdate)
+                     for r in got.collect()} == want

@@ -21,6 +21,9 @@ MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
 
 _EPOCH_NTZ = _dt.datetime(1970, 1, 1)
 
+#: Characters that count as white space around typed-in text.
+WHITE = " \t\n\x0b\f\r"
+
 
 def utc_timestamp(text: Column) -> Column:
     """ISO-8601 UTC text (with or without fraction) -> TIMESTAMP; bad text -> NULL."""

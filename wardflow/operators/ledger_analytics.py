@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wardflow.functions.columns import epoch_ms_rounded_ntz, epoch_ms_utc_date
-from wardflow.operators.billing import amount, demand_version_order, _doc, epoch, parse_document
+from wardflow.functions.columns import WHITE, epoch_ms_rounded_ntz, epoch_ms_utc_date
+from wardflow.operators.billing import amount, connection_holders, demand_version_order, _doc, epoch, parse_document
+from wardflow.operators.components import components
 from wardflow.sources import schemas as S
 
 SUM_AMOUNT = "decimal(34,4)"
@@ -326,3 +327,30 @@ def demand_settlement(demands: DataFrame, payment_lines_loaded: DataFrame) -> Da
             .select("demandid", "consumercode", "demandtodate", "charged", "settled",
                     (F.col("charged") - F.col("settled")).cast(SUM_AMOUNT).alias("open_amount"),
                     F.when(F.col("charged") > 0, F.col("settling.day")).alias("settled_on")))
+
+
+def consumer_households(water_connections: DataFrame, settlement: DataFrame) -> DataFrame:
+    """Connections grouped by shared holders or mobile numbers, also through others, and what each group owes.
+
+    Every connection is linked to the smallest one with the same holder or
+    number, so a number that very many share gives one link each, not all pairs.
+    """
+    numbers = (parse_document(water_connections, S.CONNECTION_DDL).select(_doc("connectionNo").alias("connectionno"))
+               .where("connectionno is not null").distinct())
+    holders = connection_holders(water_connections)
+    shared = (holders.where("connectionno is not null").select("connectionno", F.explode(F.array(*(
+        F.struct(F.lit(kind).alias("kind"), F.btrim(F.col(column), F.lit(WHITE)).alias("value"))
+        for kind, column in (("holder", "connectionholderuuid"), ("mobile", "connectionholdermobilenumber"))))).alias("_k"))
+        .select("connectionno", "_k.*").where("value != ''").distinct())
+    first = shared.groupBy("kind", "value").agg(F.min("connectionno").alias("a"))
+    roots = components(shared.join(first, ["kind", "value"]).select("a", F.col("connectionno").alias("b")))
+    zero = F.lit(0).cast(SUM_AMOUNT)
+    owed = settlement.groupBy(F.col("consumercode").alias("connectionno")).agg(F.sum("open_amount").cast(SUM_AMOUNT).alias("open_amount"))
+    members = (numbers.join(roots.select(F.col("node").alias("connectionno"), "root"), "connectionno", "left")
+               .join(owed, "connectionno", "left")
+               .select("connectionno", F.coalesce("root", "connectionno").alias("household_id"), F.coalesce("open_amount", zero).alias("open_amount")))
+    # A household of very many connections is summed in parts and joined back, never sorted in one task.
+    households = members.groupBy("household_id").agg(
+        F.count("*").alias("connections"), F.sum("open_amount").cast(SUM_AMOUNT).alias("household_open_amount"))
+    return members.join(households, "household_id").select(
+        "connectionno", "household_id", "connections", "open_amount", "household_open_amount")

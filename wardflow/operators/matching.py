@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.columns import epoch_ms_rounded_ntz
+from wardflow.functions.columns import WHITE, epoch_ms_rounded_ntz
 from wardflow.operators.billing import _doc, epoch, parse_document, payment_lines
 from wardflow.sources import schemas as S
 
-WHITE = " \t\n\x0b\f\r"
-
 
 def _last_loaded(*ties: str) -> Column:
     return F.struct(F.negative(F.unix_micros("loaded_at")), "load_id", *ties)

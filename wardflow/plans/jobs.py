@@ -23,7 +23,7 @@ from wardflow.operators.billing import bill_lines as _bill_lines
 from wardflow.operators.billing import payment_lines as _payment_lines
 from wardflow.plans import builds as _builds
 from wardflow.plans import storage as _storage
-from wardflow.plans.warehouse import Warehouse
+from wardflow.plans.warehouse import Warehouse, use_utc
 from wardflow.sources.schemas import BILLING_TABLES
 from wardflow.sources.tables import stream_path
 from wardflow.streaming import jobs as _stream
@@ -519,3 +519,23 @@ def ledger_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_travel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' moves between consecutive submissions, marking those too fast to be real."""
     return _sa.user_travel_audit(Warehouse(spark, data_dir).dedup_encounters())
+
+
+def service_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly service figures at every level from the whole area down to the ward."""
+    wh = Warehouse(spark, data_dir)
+    return _places.service_drilldown(wh.dedup_encounters(), wh.raw("subjects"))
+
+
+def consumer_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Water connections grouped into households by shared holders or numbers, and what each household owes."""
+    wh = Warehouse(spark, data_dir)
+    return _la.consumer_households(wh.raw("water_connections"), demand_settlement(spark, data_dir))
+
+
+def charge_payment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges paired with their payments by a stream over the files of both."""
+    out = _storage.new_run_dir(spark, "charge_payment_stream")
+    use_utc(spark)
+    _stream.charge_payment_stream(spark, stream_path(data_dir, "demands"), stream_path(data_dir, "payments"), out, f"{out}/_checkpoint")
+    return _stream.read_charge_payments(spark, out)

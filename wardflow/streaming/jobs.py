@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions import observations as ob
+from wardflow.functions.columns import epoch_ms_utc_date
 from wardflow.operators import billing, dimensions, facts, surveys
 from wardflow.operators.marts import paid_by_month
 from wardflow.operators.surveys import ENCOUNTER_COLUMNS
-from wardflow.sources.schemas import DOCUMENT_TABLE, ENCOUNTERS
+from wardflow.sources.schemas import DEMAND_DDL, DEMAND_DETAIL_DDL, DOCUMENT_TABLE, ENCOUNTERS
 from wardflow.streaming import changelog
 from wardflow.streaming.changelog import KEPT, KEY
 
+PAIR_COLUMNS = ["demandid", "paymentid", "paymentdetailid", "consumercode", "demandtodate", "paymentdate", "matched_at"]
+
 
 def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = None,
                 file_glob: str | None = None) -> DataFrame:
@@ -114,3 +117,37 @@ def supply_log_stream(spark: SparkSession, source: str, subjects: DataFrame, out
 
 def read_supply_log(spark: SparkSession, out_dir: str) -> DataFrame:
     return changelog.current_rows(spark, f"{out_dir}/supply_log_log", facts.SUPPLY_LOG_COLUMNS)
+
+
+def charge_payment_stream(spark: SparkSession, demands: str, payments: str, out_dir: str, checkpoint: str,
+                          max_wait_days: int = 90, max_late_days: int = 30, until_done: bool = True, max_files: int | None = None):
+    """Pair charges with the payments of the month after them while documents of both arrive.
+
+    Either may come first, up to ``max_wait_days`` before the other.  Spark then
+    forgets it, once nothing loaded up to ``max_late_days`` before the newest
+    document can still arrive.
+    """
+    late = f"{max_late_days} days"
+    # A document's lines share its consumer and period, so a document with lines is one charge.
+    charges = (billing.parse_document(read_stream(spark, demands, DOCUMENT_TABLE, max_files), DEMAND_DDL)
+               .where(F.size(F.from_json("_doc.demandDetails", DEMAND_DETAIL_DDL)) > 0)
+               .select(F.col("_doc.id").alias("demandid"), F.col("_doc.consumerCode").alias("consumer"),
+                       epoch_ms_utc_date(billing.epoch(F.col("_doc.taxPeriodTo"))).alias("demandtodate"), F.col("loaded_at").alias("charged_at"))
+               .withColumn("due", F.add_months(F.trunc("demandtodate", "month"), 1)).withWatermark("charged_at", late))
+    paid = (billing.payment_lines(read_stream(spark, payments, DOCUMENT_TABLE, max_files), with_load=True)
+            .select("paymentid", "paymentdetailid", "consumercode", "paymentdate", F.col("loaded_at").alias("paid_at"))
+            .withWatermark("paid_at", late))
+    wait = F.expr(f"interval {max_wait_days} days")
+    pairs = charges.join(paid, (F.col("consumer") == F.col("consumercode")) & (F.col("due") == F.trunc("paymentdate", "month"))
+                         & (F.col("paid_at") >= F.col("charged_at") - wait) & (F.col("paid_at") <= F.col("charged_at") + wait))
+    found = pairs.select(*PAIR_COLUMNS[:-1], F.greatest("charged_at", "paid_at").alias("matched_at"))
+    query = (found.writeStream.outputMode("append")
+             .foreachBatch(lambda df, bid: changelog.write_batch(df, f"{out_dir}/charge_payment_pairs", bid)))
+    return _run(query, checkpoint, until_done)
+
+
+def read_charge_payments(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each pair once, as it was first matched, whatever was loaded again since."""
+    key, rest = PAIR_COLUMNS[:3], PAIR_COLUMNS[3:]
+    first = F.min(F.struct("matched_at", *rest[:-1])).alias("_m")
+    return spark.read.parquet(f"{out_dir}/charge_payment_pairs").groupBy(*key).agg(first).select(*key, *(f"_m.{c}" for c in rest))
