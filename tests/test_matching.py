@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import math
 import random
 from decimal import Decimal
 from statistics import median
@@ -168,3 +170,34 @@ def test_households_against_a_plain_search(spark):
     owed = {"c03": 7, "c09": 1}
     assert home["c30"] == "c00"
     assert got == {c: (h, sum(o == h for o in home.values()), owed.get(c, 0), sum(v for k, v in owed.items() if home[k] == h)) for c, h in home.items()}
+
+
+def _km(a, c):
+    (x, y), (u, v) = ([math.radians(d) for d in p] for p in (a, c))
+    half = math.sin((v - y) / 2) ** 2 + math.cos(y) * math.cos(v) * math.sin((u - x) / 2) ** 2
+    return 2 * 6371 * math.asin(min(1, math.sqrt(half)))
+
+
+def test_nearest_ward_against_all_pairs(spark):
+    """Wards a few hundred metres apart, at a pole and on both sides of the date line; some reports come from far away."""
+    draw = random.Random(11)
+    homes = {f"w{i:02}": (77 + draw.random() / 20, 28 + draw.random() / 20) for i in range(12)}
+    homes |= {"w20": (179.99, 5.0), "w21": (-179.99, 5.0), "w22": (10.0, 89.9), "w23": (-170.0, 89.9)}
+    rows, points = [], []
+    for i in range(240):
+        ward = draw.choice(list(homes))
+        x, y = (h + draw.gauss(0, 0.003) for h in homes[ward])
+        if i % 12 == 0:
+            x, y = draw.uniform(-180, 180), draw.uniform(-90, 90)
+        x, y = max(-180, min(180, x)), max(-90, min(90, y))
+        points.append((f"e{i}", ward, (x, y)))
+        rows.append(b.encounter(f"e{i}", ward, observations={"note": i}) | {"Encounter_location": json.dumps({"x": x, "y": str(y)})})
+    rows += [b.encounter("bad", "w01", observations={"note": "a"}) | {"Encounter_location": '{"x": 200, "y": 1}'}, b.encounter("none", "w01")]
+    subjects = b.subjects_df(spark, [b.subject(w, ward=w) for w in homes])
+    centres = {w: tuple(median(p[axis] for _, v, p in points if v == w) for axis in (0, 1)) for _, w, _ in points}
+    got = {r.id: r for r in places.submission_nearest_ward(_dedup(spark, rows), subjects).collect()}
+    assert set(got) == {i for i, _, _ in points}
+    for name, ward, at in points:
+        r, best = got[name], min((_km(at, c), w != ward, w) for w, c in centres.items())
+        assert r.nearest_ward == best[2] and r.elsewhere == best[1]
+        assert abs(r.nearest_km - best[0]) < 1e-6 and abs(r.own_km - _km(at, centres[ward])) < 1e-6

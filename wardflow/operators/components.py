@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.plans import storage
-
-
-def stored(links: DataFrame) -> DataFrame:
-    """Links written to the shared folder and read back, which also cuts their lineage."""
-    path = storage.new_run_dir(links.sparkSession, "links")
-    links.write.parquet(path)
-    return links.sparkSession.read.schema(links.schema).parquet(path)
+from wardflow.plans.storage import stored
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wardflow.functions.distances import degrees, distance_km
 from wardflow.functions import observations as ob
 from wardflow.functions.columns import month_start, utc_timestamp
 from wardflow.operators.dimensions import GEO
@@ -254,14 +255,6 @@ def roster_unreported_wards(coverage: DataFrame) -> DataFrame:
                         (F.col("unreported") / F.col("rostered")).cast("double")))
 
 
-EARTH_RADIUS_KM = 6371.0
-
-
-def _degrees(text: Column, part: str, limit: int) -> Column:
-    value = F.get_json_object(text, f"$.{part}").try_cast("double")
-    return F.when(F.abs(value) <= limit, value)
-
-
 def user_travel_audit(dedup: DataFrame, max_kmh: float = 120.0) -> DataFrame:
     """Each user's moves between consecutive submissions; too fast ones are implausible.
 
@@ -271,7 +264,7 @@ def user_travel_audit(dedup: DataFrame, max_kmh: float = 120.0) -> DataFrame:
     """
     place = F.col("encounter_location")
     points = (dedup.select("username", F.col("encounter_date_time").alias("at"), "id",
-                           _degrees(place, "x", 180).alias("x"), _degrees(place, "y", 90).alias("y"))
+                           degrees(place, "x", 180).alias("x"), degrees(place, "y", 90).alias("y"))
               .dropna(subset=["username", "at", "x", "y"]).distinct()
               .withColumn("month", F.trunc("at", "month")).withColumn("point", F.struct("at", "id", "x", "y")))
     in_month = Window.partitionBy("username", "month").orderBy("point")
@@ -280,14 +273,11 @@ def user_travel_audit(dedup: DataFrame, max_kmh: float = 120.0) -> DataFrame:
                .select("username", "month", F.lag("last").over(by_month).alias("earlier")))
     moves = (points.withColumn("in_month", F.lag("point").over(in_month)).join(earlier, ["username", "month"])
              .withColumn("before", F.coalesce("in_month", "earlier")).where(F.col("before").isNotNull()))
-    lat, lat_before = F.radians("y"), F.radians("before.y")
-    half = (F.pow(F.sin((lat - lat_before) / 2), 2) + F.cos(lat) * F.cos(lat_before)
-            * F.pow(F.sin(F.radians(F.col("x") - F.col("before.x")) / 2), 2))
     moved = (F.col("x") != F.col("before.x")) | (F.col("y") != F.col("before.y"))
     measured = moves.select(
         "username", F.col("before.id").alias("previous_id"), "id",
         F.col("before.at").alias("previous_date_time"), F.col("at").alias("encounter_date_time"),
-        (2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))).alias("distance_km"),
+        distance_km("before.x", "before.y", "x", "y").alias("distance_km"),
         ((F.unix_micros("at") - F.unix_micros("before.at")) / 3.6e9).alias("hours"), moved.alias("moved"))
     speed = F.try_divide("distance_km", "hours")
     return (measured.withColumn("speed_kmh", speed)

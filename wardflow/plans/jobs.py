@@ -539,3 +539,9 @@ def charge_payment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     _stream.charge_payment_stream(spark, stream_path(data_dir, "demands"), stream_path(data_dir, "payments"), out, f"{out}/_checkpoint")
     return _stream.read_charge_payments(spark, out)
+
+
+def submission_nearest_ward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which ward each submission was really made, by the nearest ward centre."""
+    wh = Warehouse(spark, data_dir)
+    return _places.submission_nearest_ward(wh.dedup_encounters(), wh.raw("subjects"))

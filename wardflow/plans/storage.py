@@ -47,6 +47,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/wardflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str = "step") -> DataFrame:
+    """A step's rows written to the shared folder and read back, which also cuts their lineage."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
