@@ -22,7 +22,7 @@ def test_equals_the_library():
     texts = TEXTS + ["".join(draw.choices(parts, k=draw.randint(1, 40))) for _ in range(3000)]
     encoder, library = byte_pairs.SpeculativeEncoder(PATH), Tokenizer.from_file(PATH)
     ids, starts = encoder.encode(pa.array(texts, pa.string()))
-    data, cuts = encoder.decode(ids, starts)
+    data, cuts = byte_pairs.Decoder(PATH).decode(ids, starts)
     for i, text in enumerate(texts):
         want = library.encode(text or "", add_special_tokens=False).ids
         assert ids[starts[i]:starts[i + 1]].tolist() == want

@@ -25,10 +25,12 @@ from wardflow.llm.texts import binaries, slices
 NEVER = np.int64(1) << 40
 #: Letters of a word from which its merges wait in a queue instead of being looked for in rounds.
 LONG = 200
+#: Bytes of text, or of ids, handled at a time; the checks hold some hundred bytes for each new word.
+PORTION = 2 << 20
 
 
 class SpeculativeEncoder(Encoder):
-    """Encodes words from the vocabulary and merge list alone, and decodes ids."""
+    """Encodes words from the vocabulary and merge list alone."""
 
     def __init__(self, path: str):
         with open(path) as file:
@@ -56,14 +58,6 @@ class SpeculativeEncoder(Encoder):
         for token, number in vocabulary.items():
             self.automaton.add_word(token, number)
         self.automaton.make_automaton()
-        bytes_of = {c: b for b, c in byte_letters().items()}
-        spelled = [b""] * (max([size - 1, *(t["id"] for t in config["added_tokens"])]) + 1)
-        for token, number in vocabulary.items():
-            spelled[number] = bytes(map(bytes_of.__getitem__, token))
-        for token in config["added_tokens"]:
-            spelled[token["id"]] = token["content"].encode()
-        self.token_bytes = np.frombuffer(b"".join(spelled), np.uint8)
-        self.token_starts = np.concatenate(([0], np.cumsum([len(s) for s in spelled])))
         super().__init__(path)
 
     def apart(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray | None = None) -> np.ndarray:
@@ -171,6 +165,23 @@ class SpeculativeEncoder(Encoder):
             ids = ids[np.repeat(begin - cuts, counts) + np.arange(counts.sum())]
         return ids.astype(np.uint32), counts
 
+
+class Decoder:
+    """Turns ids back into bytes; holds nothing but the bytes of each token."""
+
+    def __init__(self, path: str):
+        with open(path) as file:
+            config = json.load(file)
+        vocabulary, added = config["model"]["vocab"], config["added_tokens"]
+        bytes_of = {c: b for b, c in byte_letters().items()}
+        spelled = [b""] * (max([*vocabulary.values(), *(t["id"] for t in added)]) + 1)
+        for token, number in vocabulary.items():
+            spelled[number] = bytes(map(bytes_of.__getitem__, token))
+        for token in added:
+            spelled[token["id"]] = token["content"].encode()
+        self.token_bytes = np.frombuffer(b"".join(spelled), np.uint8)
+        self.token_starts = np.concatenate(([0], np.cumsum([len(s) for s in spelled])))
+
     def decode(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all texts in a row and where each starts, from their ids."""
         data, cuts = gather(self.token_bytes, self.token_starts, ids)
@@ -183,6 +194,12 @@ def speculative_encoder(path: str) -> SpeculativeEncoder:
     return SpeculativeEncoder(path)
 
 
+@lru_cache(maxsize=1)
+def decoder(path: str) -> Decoder:
+    """One decoder a Python worker."""
+    return Decoder(path)
+
+
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id and ``ids`` (little-endian 32-bit integers) of every text.
 
@@ -191,7 +208,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     rows stay; null identifiers are kept; an empty table gives an empty result.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=PORTION):
             ids, starts = speculative_encoder(tokenizer).encode(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), binaries(ids.astype("<u4"), starts)], ["doc_id", "ids"])
 
@@ -201,11 +218,11 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` (as ``encode`` gives it) with ``text``, read back from the ids; bytes that are no UTF-8 become U+FFFD."""
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "ids"):
+        for batch in slices(batches, "ids", PORTION):
             column = batch.column("ids")
             ids = np.frombuffer(b"".join(x or b"" for x in column.to_pylist()), "<u4")
             starts = np.concatenate(([0], np.cumsum([len(x or b"") // 4 for x in column.to_pylist()]))).astype(np.int64)
-            data, cuts = speculative_encoder(tokenizer).decode(ids, starts)
+            data, cuts = decoder(tokenizer).decode(ids, starts)
             texts = [data[a:b].tobytes().decode(errors="replace") for a, b in zip(cuts[:-1], cuts[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), column, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
