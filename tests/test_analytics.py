@@ -149,3 +149,12 @@ def test_scores_by_district(spark):
     tenants = spark.createDataFrame([("u1", "north"), ("u2", "north"), ("u3", None)], "username string, district_name string")
     got = {r.district_name: tuple(r)[1:] for r in survey_analytics.district_scorecard_rollup(scores, tenants).collect()}
     assert got == {"north": (2, 3.5, 1), None: (2, 2.25, 0)}
+
+
+def test_task_grid_marks_forms_by_user_and_day(spark):
+    rows = spark.createDataFrame([("u1", DAY(2024, 3, 9), "WIMC meeting"), ("u1", DAY(2024, 3, 9), "Tank Cleaning"), ("u1", DAY(2024, 3, 9), "Tank Cleaning"),
+                                  ("u1", DAY(2024, 4, 1), "Log book record"), (None, DAY(2024, 3, 9), "Jal Chaupal"), ("u2", None, "Jal Chaupal"),
+                                  ("u3", DAY(2023, 12, 31), "Household survey")], "username string, meeting_date date, encounter_type string")
+    got = {tuple(r)[:4]: "".join(v[0] for v in tuple(r)[4:]) for r in marts.task_matrix(rows).collect()}
+    assert got == {(DAY(2024, 3, 9), "u1", 2024, "Mar"): "YNNNY", (DAY(2024, 4, 1), "u1", 2024, "Apr"): "NNYNN",
+                   (DAY(2024, 3, 9), None, 2024, "Mar"): "NYNNN", (DAY(2023, 12, 31), "u3", 2023, "Dec"): "NNNNN"}
