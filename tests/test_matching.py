@@ -201,3 +201,18 @@ def test_nearest_ward_against_all_pairs(spark):
         r, best = got[name], min((_km(at, c), w != ward, w) for w, c in centres.items())
         assert r.nearest_ward == best[2] and r.elsewhere == best[1]
         assert abs(r.nearest_km - best[0]) < 1e-6 and abs(r.own_km - _km(at, centres[ward])) < 1e-6
+
+
+def test_nearest_of_crowded_centres(spark):
+    """Thousands of centres in a few streets: points among them and far away are each left with the nearest one alone."""
+    draw = random.Random(5)
+    centres = [(77 + draw.random() / 50, 28 + draw.random() / 50) for _ in range(3000)]
+    points = [(77 + draw.random() / 50, 28 + draw.random() / 50) if i % 4 else (draw.uniform(70, 80), draw.uniform(20, 30)) for i in range(400)]
+    to = places._numbered(spark.createDataFrame(centres, "centre_x double, centre_y double"), "centre_x", "centre_y")
+    at = places._numbered(spark.createDataFrame(points, "x double, y double"), "x", "y")
+    where = {r.number: (r.centre_x, r.centre_y) for r in to.collect()}
+    pairs = places.nearest_centres(at, to).collect()
+    found = {r.points: where[r.centres] for r in pairs}
+    assert len(pairs) == len(found) == len(points)
+    for r in at.collect()[::8]:
+        assert _km((r.x, r.y), found[r.number]) == min(_km((r.x, r.y), c) for c in centres)
