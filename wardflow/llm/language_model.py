@@ -38,8 +38,10 @@ SIZE = 15
 COMMON = 62_000
 NOISE = 16
 BATCH = 8192
-#: Bytes of text whose vectors are in memory at a time.
+#: Bytes of text whose symbols are in memory at a time.
 SLICE = 8 << 20
+#: Symbols whose vectors are in memory at a time while texts are scored.
+ROWS = 1 << 17
 #: Scores in memory at a time.
 CELLS = 1 << 18
 
@@ -105,11 +107,18 @@ class Model:
 
     def log_probability(self, before: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         """Natural logarithms: the sum of those of the symbol's class, its group in the class and itself in the group."""
-        guess, out, node = self.predicted(before)[0], np.zeros(len(symbol), np.float32), symbol
         order = np.argsort(self.parents, kind="stable")
         first = np.searchsorted(self.parents[order], np.arange(-1, len(self.parents) + 1))
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order)) - first[self.parents[order] + 1]
+        out = np.zeros(len(symbol), np.float32)
+        for at in range(0, len(symbol), ROWS):
+            self._descend(before[at:at + ROWS], symbol[at:at + ROWS], order, first, place, out[at:at + ROWS])
+        return out
+
+    def _descend(self, before: np.ndarray, node: np.ndarray, order: np.ndarray, first: np.ndarray, place: np.ndarray, out: np.ndarray) -> None:
+        """Add the log-probabilities of all levels to ``out``; the children of a node follow each other in ``order``."""
+        guess = self.predicted(before)[0]
         while len(node) and node[0] >= 0:
             parent = self.parents[node]
             rows = np.argsort(parent.astype(np.uint16) if len(self.parents) <= 1 << 16 else parent, kind="stable")
@@ -121,7 +130,6 @@ class Model:
                 found[start:stop] = self._among(vectors[start:stop], pick[start:stop], among)
             out[rows] += found
             node = parent
-        return out
 
     def _among(self, guess: np.ndarray, pick: np.ndarray, outputs: np.ndarray) -> np.ndarray:
         """Log-probabilities of the picked ones of some outputs, if no others are possible."""
