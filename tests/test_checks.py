@@ -50,6 +50,13 @@ def test_survey_quarantine_reasons(spark):
     assert got == {"json": "not_json", "time": "bad_timestamp", "num": "bad_number"}
 
 
+def test_submissions_are_dealt_out_before_they_are_sorted(spark, sf001):
+    """One large input file or row group must not become one large sort."""
+    kept = jobs.dedup_encounters(spark, sf001)
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "REBALANCE" in plan.rsplit("SortAggregate", 1)[1]
+
+
 def test_check_rules(spark):
     df = spark.createDataFrame([(1, "a"), (None, "a"), (7, None), (3, "b")], "n int, s string")
     nn = {r.column_name: (r.failures, r.passed) for r in quality.check_not_null(df, "t", ["n", "s"]).collect()}
