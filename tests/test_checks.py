@@ -17,6 +17,7 @@ from wardflow.operators import quality, quarantine
 from wardflow.operators.ledger_analytics import approx_consumers_per_tenant
 from wardflow.operators.survey_analytics import approx_supply_days_quantiles
 from wardflow.plans import builds, jobs, storage
+from wardflow.plans.warehouse import Warehouse
 
 
 def test_billing_quarantine_reasons(spark):
@@ -50,6 +51,19 @@ def test_survey_quarantine_reasons(spark):
     assert got == {"json": "not_json", "time": "bad_timestamp", "num": "bad_number"}
 
 
+def test_quarantine_parses_each_text_once(spark, sf0001):
+    """Checking one more field must not mean parsing the whole text once more."""
+    wh = Warehouse(spark, sf0001)
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+
+    assert parses(quarantine.with_survey_reason(wh.raw("encounters"), "encounters")) == 2  # audit, observations
+    assert parses(quarantine.with_document_reason(wh.raw("tenant_expenses"), "tenant_expenses")) == 1
+    for t in ("bills", "payments"):  # the document, and its array as texts and as typed elements
+        assert parses(quarantine.with_document_reason(wh.raw(t), t)) <= 4
+
+
 def test_submissions_are_dealt_out_before_they_are_sorted(spark, sf001):
     """One large input file or row group must not become one large sort."""
     kept = jobs.dedup_encounters(spark, sf001)

@@ -33,6 +33,19 @@ def test_partitioned_table_keeps_empty_text(spark):
     assert {tuple(r) for r in storage.read_table(spark, out, "t").collect()} == set(rows)
 
 
+def test_one_folder_of_a_partitioned_table(spark):
+    out = tempfile.mkdtemp(prefix="versions-")
+    rows = spark.createDataFrame([("", 1), (None, 2), ("a b", 3), ("c/d", 4)], "form string, n int")
+    storage.write_table(rows, out, "t", "v", partition_by="form")
+    stored = storage.read_table(spark, out, "t", keep_folder=True)
+    for form, n in (("a b", 3), ("c/d", 4)):
+        part = storage.in_folder(stored, form)
+        assert [(r.form, r.n) for r in part.collect()] == [(form, n)]
+        assert part.select(F.input_file_name()).distinct().count() == 1
+        assert "PartitionFilters: [isnotnull(_folder" in part._jdf.queryExecution().executedPlan().toString()
+    assert storage.in_folder(rows, "a b").count() == 4
+
+
 def test_upsert_keeps_stored_locations(spark, sf0001):
     out = tempfile.mkdtemp(prefix="upsert-")
     first = builds.location_upsert_build(spark, sf0001, out, "run-8")
